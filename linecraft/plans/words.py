@@ -119,3 +119,15 @@ SELECT path, count(*)::BIGINT AS lines,
 FROM d GROUP BY path"""
 
 WORD_COUNT_JOB_SQL = WORD_COUNTS_SQL
+
+
+def approx_word_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimated counts of every token with at least 0.1% of all tokens, in bounded memory."""
+    from linecraft.operators.sketches import frequent_words
+    return frequent_words(corpus_lines(spark, tables), support=0.001, error=0.0001)
+
+
+def approx_distinct_words(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimated number of distinct tokens (within 2%), with the exact token count."""
+    from linecraft.operators.sketches import distinct_words
+    return distinct_words(corpus_lines(spark, tables))
