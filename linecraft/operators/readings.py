@@ -18,9 +18,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linecraft.functions.dates import lenient_date, strict_int
+from linecraft.functions.dates import lenient_date_match, strict_int
 from linecraft.functions.text import tab_fields
-from linecraft.operators.relational import top_n_per_group
+from linecraft.operators.relational import fence, top_n_per_group
 
 REASONS = ("blank", "bad_date", "missing_field", "bad_temperature", "unknown_code")
 
@@ -31,15 +31,22 @@ def type_readings(lines: DataFrame, line: str = "line") -> DataFrame:
     """Add ``parsed_date``, ``code``, ``raw_temperature`` and ``reason`` to each line.
 
     ``parsed_date`` is the lenient date of field 1 whenever it has one, even if a later test fails;
-    :func:`parse_readings` nulls the typed columns of rejected rows.
+    :func:`parse_readings` nulls the typed columns of rejected rows. Each step is its own
+    projection, so the split and the date pattern run once per line, and the result is fenced so
+    later filters on ``reason`` do not re-run the parse.
     """
-    with_fields = lines.withColumn("_fields", tab_fields(line))
+    split = lines.withColumn("_fields", tab_fields(line))
     f = F.col("_fields")
-    typed = with_fields.withColumns({
-        "parsed_date": lenient_date(F.get(f, 0)),
-        "code": F.get(f, 1),
-        "raw_temperature": strict_int(F.get(f, 2)),
-        "_n": F.size(f),
+    picked = split.withColumns({
+        "_n": F.size(f), "_f1": F.get(f, 0), "code": F.get(f, 1), "_f3": F.get(f, 2)})
+    matched = picked.withColumn("_parts", F.split(lenient_date_match(F.col("_f1")), "-"))
+    p = F.col("_parts")
+    dated = matched.withColumns({
+        "parsed_date": F.date_add(
+            F.add_months(F.make_date(F.get(p, 0).cast("int"), F.lit(1), F.lit(1)),
+                         F.get(p, 1).cast("int") - 1),
+            F.get(p, 2).cast("int") - 1),
+        "raw_temperature": strict_int(F.col("_f3")),
     })
     reason = (
         F.when(F.col("_n") == 0, F.lit("blank"))
@@ -47,7 +54,8 @@ def type_readings(lines: DataFrame, line: str = "line") -> DataFrame:
         .when(F.col("_n") < 3, F.lit("missing_field"))
         .when(F.col("raw_temperature").isNull(), F.lit("bad_temperature"))
     )
-    return typed.withColumn("reason", reason).drop("_fields", "_n")
+    typed = dated.withColumn("reason", reason)
+    return fence(typed.select(*lines.columns, "parsed_date", "code", "raw_temperature", "reason"))
 
 
 def parse_readings(lines: DataFrame, line: str = "line") -> DataFrame:

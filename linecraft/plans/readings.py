@@ -455,6 +455,9 @@ SELECT code, location, date, temperature, readings::BIGINT AS readings FROM sp""
 DAILY_PEAKS_SQL = _PARSE_CTE + """
 SELECT date, temperature, location, readings::BIGINT AS readings FROM dp"""
 
+DAILY_PEAK_TABLE_SQL = _PARSE_CTE + """
+SELECT date, temperature, location FROM dp"""
+
 MONTHLY_TOP_DAYS_PER_STATION_SQL = _PARSE_CTE + """,
 rk AS (SELECT *, row_number() OVER (PARTITION BY code, year(date), month(date)
                                     ORDER BY temperature DESC, date) AS rn FROM sp)
