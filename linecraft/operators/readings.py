@@ -55,7 +55,8 @@ def type_readings(lines: DataFrame, line: str = "line") -> DataFrame:
         .when(F.col("raw_temperature").isNull(), F.lit("bad_temperature"))
     )
     typed = dated.withColumn("reason", reason)
-    return fence(typed.select(*lines.columns, "parsed_date", "code", "raw_temperature", "reason"))
+    typed = typed.select(*lines.columns, "parsed_date", "code", "raw_temperature", "reason")
+    return fence(typed, ["parsed_date", "code", "raw_temperature", "reason"])
 
 
 def parse_readings(lines: DataFrame, line: str = "line") -> DataFrame:

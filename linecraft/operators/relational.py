@@ -52,13 +52,14 @@ def top_n_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
     return df.withColumn(rank, F.row_number().over(w)).filter(F.col(rank) <= n)
 
 
-def fence(df: DataFrame) -> DataFrame:
-    """Compute the frame's columns once, before any later filter or aggregate uses them.
+def fence(df: DataFrame, computed: Sequence[str]) -> DataFrame:
+    """Compute the ``computed`` columns once, before any later filter or aggregate uses them.
 
     Catalyst substitutes a computed column's expression into every filter and aggregate that
     references it, so an expensive parse referenced several times would run several times per
-    row. Passing each row through a one-row generator keeps the columns as plain inputs for
-    everything downstream. The generator runs inside whole-stage code generation and costs no
-    shuffle.
+    row. The computed columns pass through a one-row generator, which keeps them as plain inputs
+    for everything downstream; the other columns pass beside it, so unused ones are still pruned
+    from the scan. The generator runs inside whole-stage code generation and costs no shuffle.
     """
-    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+    others = [c for c in df.columns if c not in computed]
+    return df.select(*others, F.inline(F.array(F.struct(*[F.col(c) for c in computed]))))
