@@ -44,12 +44,29 @@ def direct_pairs(adjacency: DataFrame) -> DataFrame:
     return listings(adjacency).select(a.alias("a"), b.alias("b"))
 
 
-def co_listed_pairs(adjacency: DataFrame, keep_owner: bool = False) -> DataFrame:
+def spread_lines(adjacency: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Hash-partition friend lines on ``(path, offset)`` over ``partitions`` tasks.
+
+    A line of ``d`` friends expands into ``d (d - 1) / 2`` co-listed pairs, so the cost of a task
+    depends on which lines it holds, not on its input bytes. Spreading the lines before the
+    expansion moves only the lines (linear in the input) and balances the quadratic work. The
+    count defaults to ``spark.sql.shuffle.partitions``; it is explicit, so adaptive execution
+    does not merge the small input back into a few tasks.
+    """
+    if partitions is None:
+        partitions = int(adjacency.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return adjacency.repartition(partitions, "path", "offset")
+
+
+def co_listed_pairs(adjacency: DataFrame, keep_owner: bool = False, spread: bool = True) -> DataFrame:
     """``(a, b)`` for every two positions ``i < j`` of one friend list (plus ``owner`` if asked).
 
     Two generators, one after the other: each friend is exploded with its position, then paired
     with the friends after it. Rows stream out of the generator; no array of all pairs is built.
+    Lines are spread over the tasks first (see :func:`spread_lines`).
     """
+    if spread:
+        adjacency = spread_lines(adjacency)
     first = adjacency.select(
         "owner", "friends", F.posexplode("friends").alias("_i", "_x"))
     second = first.select(

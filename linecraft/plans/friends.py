@@ -83,24 +83,30 @@ def friend_distances(spark: SparkSession, tables: str, source: str = "u1") -> Da
 
 
 def run_friend_suggestion_job(spark: SparkSession, input_path: str, output_path: str,
-                              fmt: str = "parquet") -> DataFrame:
+                              fmt: str = "parquet", table_path: str | None = None) -> None:
     """Write ``a-b<TAB>mutual`` lines, ordered by the label's bytes, replacing older output.
 
-    Returns the suggestions as ``(a, b, mutual)``; the text label alone cannot be split back into
-    two names, since names may contain ``-``.
+    With ``table_path``, the suggestions are first stored there as a typed ``(a, b, mutual)``
+    table and the text is written from it, so the pairs are counted once and stay available as
+    two columns: the text label alone cannot be split back, since names may contain ``-``.
     """
     refuse_overlap(output_path, input_path)
     adj = ops.parse_adjacency(visible_lines(read_lines(spark, input_path, fmt)))
     suggestions = ops.suggest_friends(adj)
+    if table_path is not None:
+        refuse_overlap(table_path, input_path)
+        suggestions.write.mode("overwrite").parquet(table_path)
+        suggestions = spark.read.parquet(table_path)
     labelled = suggestions.withColumn("_label", pair_label("a", "b")).orderBy("_label")
     write_kv_text(labelled, "_label", "mutual", output_path, mode="overwrite")
-    return suggestions
 
 
 def friend_suggestion_job(spark: SparkSession, tables: str) -> DataFrame:
-    """Run the suggestion job into a fresh folder; the suggestions it wrote."""
-    out = scratch_folder(spark, "friend-suggestions")
-    return run_friend_suggestion_job(spark, f"{tables.rstrip('/')}/friend_lines.parquet", out)
+    """Run the suggestion job into a fresh folder; the typed suggestions it wrote."""
+    root = scratch_folder(spark, "friend-suggestions")
+    run_friend_suggestion_job(spark, f"{tables.rstrip('/')}/friend_lines.parquet", f"{root}/text",
+                              table_path=f"{root}/pairs")
+    return spark.read.parquet(f"{root}/pairs").select("a", "b", "mutual")
 
 
 # ---------------------------------------------------------------- DuckDB statements
