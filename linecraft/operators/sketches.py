@@ -17,11 +17,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linecraft.functions.text import tokens
+from linecraft.session import cut_lineage
 
 SUMMARY_SCHEMA = "word string, count bigint, slack bigint, n bigint"
 
@@ -71,9 +71,7 @@ def frequent_words(lines: DataFrame, text: str = "line", support: float = 0.001,
     """
     k = int(np.ceil(1.0 / error))
     summaries = lines.select(tokens(text).alias("ws")).mapInPandas(misra_gries(k), SUMMARY_SCHEMA)
-    summaries = summaries.persist(StorageLevel.MEMORY_AND_DISK)
-    fixed = summaries.checkpoint(eager=True)
-    summaries.unpersist()
+    fixed = cut_lineage(summaries)
     totals = fixed.agg(F.sum("slack").alias("d"), F.sum("n").alias("n")).first()
     slack, n = int(totals["d"] or 0), int(totals["n"] or 0)
     low = support / 2.0

@@ -6,13 +6,12 @@ carry a code that the lookup defines exactly; the rest are quarantined with a re
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linecraft.functions.pairs import day_label
 from linecraft.operators import readings as ops
-from linecraft.session import scratch_folder
+from linecraft.session import cut_lineage, scratch_folder
 from linecraft.sources.lines import read_lines, read_table, visible_lines
 from linecraft.sources.lookup import lookup_conflicts, station_lookup
 from linecraft.sources.sinks import read_kv_text, refuse_overlap, write_by_year, write_lines
@@ -315,10 +314,7 @@ def readings_by_year(good: DataFrame) -> DataFrame:
                        "location", "temperature")
     key = [F.col("year"), F.col("month"), F.col("day"), F.col("temperature").desc()]
     ordered = rows.repartitionByRange(*key).sortWithinPartitions(*key)
-    tagged = ordered.withColumn("_id", F.monotonically_increasing_id())
-    tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
-    fixed = tagged.checkpoint(eager=True)
-    tagged.unpersist()
+    fixed = cut_lineage(ordered.withColumn("_id", F.monotonically_increasing_id()))
     fixed = fixed.withColumns({
         "_part": F.shiftright("_id", 33),
         "_idx": F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)),

@@ -47,3 +47,19 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def cut_lineage(df):
+    """Write ``df`` once to the checkpoint folder and return the checkpointed frame.
+
+    An eager checkpoint runs the plan once to count and again to write; persisting first makes
+    the write read the computed partitions instead. The checkpointed frame keeps the plan's
+    partitioning, and its lineage starts at the written files, which survive a lost executor.
+    """
+    from pyspark import StorageLevel
+
+    checkpoint_root(df.sparkSession)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    fixed = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return fixed
