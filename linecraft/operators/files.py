@@ -53,3 +53,19 @@ def redelivered_files(lines: DataFrame) -> DataFrame:
     per_file = _per_line(lines).groupBy("source", "path").agg(
         F.max("copies").alias("copies"), F.count("*").alias("lines"))
     return per_file.filter(F.col("copies") >= 2)
+
+
+def scan_profile(scan: DataFrame) -> DataFrame:
+    """``(path, size, modified, split_start, split_length, rows)`` for every split of a file scan.
+
+    ``scan`` is any file-based DataFrame, such as ``spark.read.text(folder)``. The figures come
+    from the scan's hidden ``_metadata`` column: these are Spark's input splits, the units its
+    tasks read. Empty files have no rows and so do not appear.
+    """
+    m = F.col("_metadata")
+    return scan.select(
+        m["file_path"].alias("path"), m["file_size"].alias("size"),
+        m["file_modification_time"].alias("modified"), m["file_block_start"].alias("split_start"),
+        m["file_block_length"].alias("split_length"),
+    ).groupBy("path", "size", "modified", "split_start", "split_length").agg(
+        F.count("*").alias("rows"))

@@ -86,6 +86,11 @@ def co_listing_counts(adjacency: DataFrame) -> DataFrame:
     return co_listed_pairs(adjacency).groupBy("a", "b").agg(F.count("*").alias("co_listed"))
 
 
+def exclude_pairs(candidates: DataFrame, direct: DataFrame) -> DataFrame:
+    """Candidates ``(a, b, ...)`` whose pair never occurs in ``direct`` ``(a, b)``, either side."""
+    return candidates.join(direct.select("a", "b"), on=["a", "b"], how="left_anti")
+
+
 def pair_stats(adjacency: DataFrame) -> DataFrame:
     """``(a, b, listings, co_listed)`` for every pair that is direct or co-listed.
 

@@ -173,6 +173,20 @@ def monthly_top_days(parsed: DataFrame, lookup: DataFrame, *, rank_by: str, n: i
     return ranked.select("year", "month", "day", "location", "temperature", "rank")
 
 
+def with_calendar_date(df: DataFrame, text: str, date: str = "date") -> DataFrame:
+    """Add the lenient date of a text column and its ``year``, ``month`` and ``day``.
+
+    The text must start with ``y-m-d`` (1 to 4 ASCII digits each, optional leading spaces);
+    what follows is ignored and out-of-range months and days roll over. NULL otherwise.
+    """
+    parts = F.split(lenient_date_match(F.col(text)), "-")
+    parsed = F.date_add(
+        F.add_months(F.make_date(F.get(parts, 0).cast("int"), F.lit(1), F.lit(1)),
+                     F.get(parts, 1).cast("int") - 1),
+        F.get(parts, 2).cast("int") - 1)
+    return with_calendar(fence(df.withColumn(date, parsed), [date]), date)
+
+
 def utc_date(ts: Column | str) -> Column:
     """The UTC calendar date of a timestamp, whatever the session time zone."""
     c = F.col(ts) if isinstance(ts, str) else ts

@@ -8,6 +8,29 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def lookup_join(df: DataFrame, lookup: DataFrame, on: str, missing: str = "error") -> DataFrame:
+    """Many-to-one equi-join of ``df`` to a small ``lookup`` keyed by ``on``.
+
+    Keys compare exactly. ``missing`` says what happens to a row whose key the lookup lacks:
+    ``"error"`` fails the job, ``"drop"`` removes the row and ``"keep"`` keeps it with NULL
+    lookup columns. The lookup must have one row per key. Spark broadcasts it when its estimated
+    size is under the broadcast threshold and shuffles both sides otherwise.
+    """
+    if missing not in ("error", "drop", "keep"):
+        raise ValueError("missing must be 'error', 'drop' or 'keep'")
+    if missing == "drop":
+        return df.join(lookup, on=on, how="inner")
+    marked = lookup.withColumn("_found", F.lit(True))
+    joined = df.join(marked, on=on, how="left")
+    if missing == "error":
+        joined = joined.filter(
+            F.when(F.col("_found").isNull(),
+                   F.raise_error(F.concat(F.lit("no lookup entry for key "),
+                                          F.coalesce(F.col(on).cast("string"), F.lit("NULL")))))
+            .otherwise(F.lit(True)))
+    return joined.drop("_found")
+
+
 def sum_by_key(df: DataFrame, key: str | Sequence[str], value: str | None = None,
                name: str = "total") -> DataFrame:
     """Sum ``value`` per key, or count rows when ``value`` is None.

@@ -13,7 +13,7 @@ from linecraft.functions.pairs import day_label
 from linecraft.operators import readings as ops
 from linecraft.session import cut_lineage, scratch_folder
 from linecraft.sources.lines import read_lines, read_table, visible_lines
-from linecraft.sources.lookup import lookup_conflicts, station_lookup
+from linecraft.sources.lookup import lookup_conflicts, read_lookup_lines, station_lookup
 from linecraft.sources.sinks import read_kv_text, refuse_overlap, write_by_year, write_lines
 
 PARSED_COLUMNS = ["path", "offset", "line", "date", "year", "month", "day", "code",
@@ -34,21 +34,6 @@ def lookup_table(spark: SparkSession, tables: str) -> DataFrame:
     return station_lookup(read_table(spark, tables, "station_lines"))
 
 
-def read_lookup_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Lookup lines with their 1-based position, from a ``(line_no, line)`` table or a text file.
-
-    A text lookup is read whole, one file per task, because last-wins needs the line order that
-    a split scan would lose; a lookup file is small.
-    """
-    if fmt == "parquet":
-        return spark.read.parquet(path)
-    if fmt == "text":
-        whole = spark.read.text(path, wholetext=True)
-        return whole.select(F.posexplode(F.split("value", "\\r?\\n")).alias("pos", "line")).select(
-            (F.col("pos") + 1).cast("int").alias("line_no"), "line")
-    raise ValueError(f"unknown lookup format {fmt!r}")
-
-
 def parsed_readings(spark: SparkSession, tables: str) -> DataFrame:
     return ops.parse_readings(reading_lines(spark, tables))
 

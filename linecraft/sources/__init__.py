@@ -8,7 +8,13 @@ from linecraft.sources.lines import (
     read_text_files,
     visible_lines,
 )
-from linecraft.sources.lookup import lookup_conflicts, parse_lookup_lines, station_lookup
+from linecraft.sources.lookup import (
+    lookup_conflicts,
+    parse_lookup_lines,
+    read_lookup,
+    read_lookup_lines,
+    station_lookup,
+)
 from linecraft.sources.sinks import read_kv_text, write_by_year, write_kv_text, write_lines
 
 __all__ = [
@@ -17,6 +23,8 @@ __all__ = [
     "parse_lookup_lines",
     "read_kv_text",
     "read_line_table",
+    "read_lookup",
+    "read_lookup_lines",
     "read_lines",
     "read_table",
     "read_text_files",

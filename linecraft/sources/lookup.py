@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -59,3 +59,23 @@ def lookup_conflicts(lines: DataFrame, line: str = "line", line_no: str = "line_
         )
         .filter(F.col("definitions") >= 2)
     )
+
+
+def read_lookup_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Lookup lines with their 1-based position, from a ``(line_no, line)`` table or a text file.
+
+    A text lookup is read whole, one file per task, because last-wins needs the line order that
+    a split scan would lose; a lookup file is small.
+    """
+    if fmt == "parquet":
+        return spark.read.parquet(path)
+    if fmt == "text":
+        whole = spark.read.text(path, wholetext=True)
+        return whole.select(F.posexplode(F.split("value", "\\r?\\n")).alias("pos", "line")).select(
+            (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+    raise ValueError(f"unknown lookup format {fmt!r}")
+
+
+def read_lookup(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """``(code, location)`` from a lookup file or table, the later line winning."""
+    return station_lookup(read_lookup_lines(spark, path, fmt))

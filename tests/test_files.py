@@ -32,3 +32,15 @@ def test_against_duckdb(spark, data_root, fn, sql):
     import os
     tables = os.path.join(data_root, "odd")
     assert assert_same_rows(fn(spark, tables), sql, tables) > 0
+
+
+def test_scan_profile_counts_rows_per_split(spark):
+    import os
+    import tempfile
+    from linecraft.operators.files import scan_profile
+    folder = tempfile.mkdtemp()
+    for name, n in (("a.txt", 3), ("b.txt", 5), ("_skip.txt", 2)):
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write("".join(f"line {i}\n" for i in range(n)))
+    got = rows_of(scan_profile(spark.read.text(folder)), "size", "rows")
+    assert got == [(21, 3), (35, 5)]

@@ -209,3 +209,9 @@ def test_job_writes_labels_in_byte_order(spark):
         with open(os.path.join(out, p), encoding="utf-8") as fh:
             text += fh.read().splitlines()
     assert text == ["a-B\t1", "b-a\t1", "é-a\t1"]
+
+
+def test_exclude_pairs_anti_joins_on_both_names(spark):
+    cand = spark.createDataFrame([("c", "b", 2), ("d", "a", 1)], "a string, b string, n bigint")
+    direct = spark.createDataFrame([("c", "b")], "a string, b string")
+    assert rows_of(ops.exclude_pairs(cand, direct)) == [("d", "a", 1)]

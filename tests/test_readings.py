@@ -222,3 +222,29 @@ def test_by_year_against_duckdb_up_to_tie_order(spark, tables):
     got = groups(tuple(r) for r in readings.readings_by_year_job(spark, tables).collect())
     want = groups(duck_rows(readings.READINGS_BY_YEAR_JOB_SQL, tables))
     assert got == want
+
+
+def test_lookup_join_missing_modes(spark):
+    from linecraft.operators.relational import lookup_join
+    df = spark.createDataFrame([("1", 5), ("9", 6)], "code string, t int")
+    lk = lookup(spark)
+    assert rows_of(lookup_join(df, lk, "code", "drop")) == [("1", 5, "Oslo")]
+    assert rows_of(lookup_join(df, lk, "code", "keep"), "code", "location") == [
+        ("1", "Oslo"), ("9", None)]
+    with pytest.raises(Exception, match="no lookup entry"):
+        lookup_join(df, lk, "code", "error").collect()
+
+
+def test_text_lookup_keeps_line_order(spark):
+    from linecraft.sources.lookup import read_lookup
+    folder = tempfile.mkdtemp()
+    with open(os.path.join(folder, "dict.txt"), "w", encoding="utf-8") as fh:
+        fh.write("1 A\n2 B\n\n1 C D")
+    assert rows_of(read_lookup(spark, os.path.join(folder, "dict.txt"), "text")) == [
+        ("1", "C"), ("2", "B")]
+
+
+def test_with_calendar_date(spark):
+    df = spark.createDataFrame([("2021-13-1 x",), ("junk",)], "t string")
+    got = rows_of(ops.with_calendar_date(df, "t"), "t", "date", "year", "month", "day")
+    assert got == [("2021-13-1 x", dt.date(2022, 1, 1), 2022, 1, 1), ("junk", None, None, None, None)]
