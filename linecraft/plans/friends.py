@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from linecraft.functions.pairs import pair_label
 from linecraft.operators import graph as ops

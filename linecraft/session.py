@@ -7,7 +7,6 @@ fresh folder of its own, because on a single machine a local folder is shared by
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -40,15 +39,6 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that a path can be handed to Python's own file functions."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
-
-
 def cut_lineage(df):
     """Write ``df`` once to the checkpoint folder and return the checkpointed frame.
 
