@@ -143,8 +143,10 @@ def suggestions_top_n(suggestions: DataFrame, n: int = 10) -> DataFrame:
     descending, then suggested name ascending.
     """
     s = suggestions.filter(F.col("a") != F.col("b"))
-    both = s.select(F.col("a").alias("person"), F.col("b").alias("suggested"), "mutual").unionByName(
-        s.select(F.col("b").alias("person"), F.col("a").alias("suggested"), "mutual"))
+    # One generator emits both directions, so the suggestions are computed once.
+    sides = F.array(F.struct(F.col("a").alias("person"), F.col("b").alias("suggested")),
+                    F.struct(F.col("b").alias("person"), F.col("a").alias("suggested")))
+    both = s.select(F.explode(sides).alias("_s"), "mutual").select("_s.person", "_s.suggested", "mutual")
     ranked = top_n_per_group(both, ["person"], [F.col("mutual").desc(), F.col("suggested").asc()], n)
     return ranked.select("person", F.col("rank").cast("int").alias("rank"), "suggested", "mutual")
 
