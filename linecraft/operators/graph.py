@@ -122,18 +122,25 @@ def suggestion_mutual_names(adjacency: DataFrame) -> DataFrame:
     """``(a, b, mutual, via)``: each suggestion with the owners of the lines that co-list it.
 
     ``via`` has one entry per co-listing, sorted by UTF-8 bytes, so its size equals ``mutual``.
-    Co-listings are first counted per (pair, owner) and kept only for suggested pairs, so only
-    the owners of suggestions are gathered.
+    Direct listings (with no owner) and co-listings (with their owner) are shuffled once on
+    ``(a, b)``. That partitioning already clusters ``(a, b, owner)``, so the per-owner counts and
+    the per-pair direct-link test, count and owner list all run in the same tasks without
+    another exchange.
     """
-    suggestions = suggest_friends(adjacency).select("a", "b")
-    per_owner = co_listed_pairs(adjacency, keep_owner=True).groupBy("a", "b", "owner").agg(
-        F.count("*").alias("_n"))
-    kept = per_owner.join(suggestions, on=["a", "b"], how="left_semi")
-    return kept.groupBy("a", "b").agg(
+    direct = direct_pairs(adjacency).select(
+        "a", "b", F.lit(None).cast("string").alias("owner"), F.lit(1).alias("_d"))
+    co = co_listed_pairs(adjacency, keep_owner=True).select("a", "b", "owner", F.lit(0).alias("_d"))
+    rows = direct.unionByName(co).repartition("a", "b")
+    per_owner = rows.groupBy("a", "b", "owner").agg(
+        F.sum("_d").alias("_d"), F.sum(1 - F.col("_d")).alias("_n"))
+    per_pair = per_owner.groupBy("a", "b").agg(
+        F.sum("_d").alias("_listings"),
         F.sum("_n").cast("bigint").alias("mutual"),
-        F.array_sort(F.flatten(F.collect_list(F.array_repeat("owner", F.col("_n").cast("int")))))
-        .alias("via"),
+        F.collect_list(F.when(F.col("_n") > 0, F.array_repeat("owner", F.col("_n").cast("int"))))
+        .alias("_via"),
     )
+    return per_pair.filter((F.col("_listings") == 0) & (F.col("mutual") > 0)).select(
+        "a", "b", "mutual", F.array_sort(F.flatten("_via")).alias("via"))
 
 
 def suggestions_top_n(suggestions: DataFrame, n: int = 10) -> DataFrame:
