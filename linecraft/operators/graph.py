@@ -45,17 +45,20 @@ def direct_pairs(adjacency: DataFrame) -> DataFrame:
 
 
 def spread_lines(adjacency: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Hash-partition friend lines on ``(path, offset)`` over ``partitions`` tasks.
+    """Spread friend lines evenly over ``partitions`` tasks.
 
     A line of ``d`` friends expands into ``d (d - 1) / 2`` co-listed pairs, so the cost of a task
     depends on which lines it holds, not on its input bytes. Spreading the lines before the
     expansion moves only the lines (linear in the input) and balances the quadratic work. The
-    count defaults to ``spark.sql.shuffle.partitions``; it is explicit, so adaptive execution
-    does not merge the small input back into a few tasks.
+    spread is round-robin rather than hashed on a key: repeated copies of one line share every
+    key, and a delivery repeated many times would otherwise land in a single task. Spark sorts
+    each input partition before a round-robin shuffle, so a retried task sends every row to the
+    same place again. The count defaults to ``spark.sql.shuffle.partitions``; it is explicit, so
+    adaptive execution does not merge the small input back into a few tasks.
     """
     if partitions is None:
         partitions = int(adjacency.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return adjacency.repartition(partitions, "path", "offset")
+    return adjacency.repartition(partitions)
 
 
 def co_listed_pairs(adjacency: DataFrame, keep_owner: bool = False, spread: bool = True) -> DataFrame:
@@ -122,16 +125,15 @@ def suggestion_mutual_names(adjacency: DataFrame) -> DataFrame:
     """``(a, b, mutual, via)``: each suggestion with the owners of the lines that co-list it.
 
     ``via`` has one entry per co-listing, sorted by UTF-8 bytes, so its size equals ``mutual``.
-    Direct listings (with no owner) and co-listings (with their owner) are shuffled once on
-    ``(a, b)``. That partitioning already clusters ``(a, b, owner)``, so the per-owner counts and
-    the per-pair direct-link test, count and owner list all run in the same tasks without
-    another exchange.
+    Direct listings (with no owner) and co-listings (with their owner) are counted per
+    ``(a, b, owner)`` first, with a partial count before that shuffle, so repeated deliveries of
+    a line collapse where they are read. The second aggregation, on ``(a, b)``, then does the
+    direct-link test, the count and the owner list in one pass.
     """
     direct = direct_pairs(adjacency).select(
         "a", "b", F.lit(None).cast("string").alias("owner"), F.lit(1).alias("_d"))
     co = co_listed_pairs(adjacency, keep_owner=True).select("a", "b", "owner", F.lit(0).alias("_d"))
-    rows = direct.unionByName(co).repartition("a", "b")
-    per_owner = rows.groupBy("a", "b", "owner").agg(
+    per_owner = direct.unionByName(co).groupBy("a", "b", "owner").agg(
         F.sum("_d").alias("_d"), F.sum(1 - F.col("_d")).alias("_n"))
     per_pair = per_owner.groupBy("a", "b").agg(
         F.sum("_d").alias("_listings"),

@@ -43,8 +43,10 @@ def cut_lineage(df):
     """Write ``df`` once to the checkpoint folder and return the checkpointed frame.
 
     An eager checkpoint runs the plan once to count and again to write; persisting first makes
-    the write read the computed partitions instead. The checkpointed frame keeps the plan's
-    partitioning, and its lineage starts at the written files, which survive a lost executor.
+    the write read the computed partitions instead. The lineage of the checkpointed frame starts
+    at the written files, which survive a lost executor. Spark does not carry the plan's
+    partitioning over to the checkpointed frame; use :func:`pinned` for a frame that later joins
+    should reuse without a shuffle.
     """
     from pyspark import StorageLevel
 
@@ -53,3 +55,18 @@ def cut_lineage(df):
     fixed = kept.checkpoint(eager=True)
     kept.unpersist()
     return fixed
+
+
+def pinned(df, partitions: int, *cols):
+    """Checkpoint ``df``, hash-partition it on ``cols`` and keep it cached.
+
+    Joins and aggregations on ``cols`` (with ``partitions`` partitions) reuse the cached
+    partitioning and move only their other side. Its lineage is the checkpoint plus one shuffle,
+    so a cached block lost with an executor is rebuilt from the written files. Call
+    ``unpersist()`` when the frame is no longer needed.
+    """
+    from pyspark import StorageLevel
+
+    kept = cut_lineage(df).repartition(partitions, *cols).persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept

@@ -121,6 +121,9 @@ def test_graph_algorithms_against_brute_force(spark):
         for q in seen:
             comp[q] = (min(seen), len(seen))
     assert rows_of(algos.connected_components(df)) == sorted((p, c, n) for p, (c, n) in comp.items())
+    # Blocks of two arcs split every person with three or more links over several tasks.
+    assert rows_of(algos.connected_components(df, block=2)) == sorted(
+        (p, c, n) for p, (c, n) in comp.items())
     dist, todo = {"h": 0}, deque(["h"])
     while todo:
         x = todo.popleft()
@@ -129,6 +132,7 @@ def test_graph_algorithms_against_brute_force(spark):
                 dist[q] = dist[x] + 1
                 todo.append(q)
     assert rows_of(algos.friend_distances(df, "h")) == sorted(dist.items())
+    assert rows_of(algos.friend_distances(df, "h", block=2)) == sorted(dist.items())
     assert rows_of(algos.friend_distances(df, "nobody")) == []
 
 
