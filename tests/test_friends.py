@@ -100,6 +100,8 @@ def test_graph_algorithms_against_brute_force(spark):
     people, nbr = brute_graph(GRAPH)
     tri = {p: sum(1 for x, y in itertools.combinations(sorted(nbr[p]), 2) if y in nbr[x]) for p in people}
     assert rows_of(algos.triangle_counts(df)) == sorted((p, len(nbr[p]), tri[p]) for p in people)
+    assert rows_of(algos.triangle_counts(df, block=1)) == sorted(
+        (p, len(nbr[p]), tri[p]) for p in people)
     reach = {p: len((nbr[p] | set().union(*[nbr[q] for q in nbr[p]])) - {p}) for p in people}
     assert rows_of(algos.friends_of_friends_reach(df)) == sorted((p, len(nbr[p]), reach[p]) for p in people)
     mutual = Counter()
