@@ -5,12 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linecraft.llm.leaks import leak_report
+from linecraft.llm.quality import quality_report
+from linecraft.llm.toxicity import toxicity_report
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability of good quality."""
+    return quality_report(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability of toxicity, with its toxic passages."""
+    return toxicity_report(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that repeat passages of benchmark items."""
     return leak_report(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

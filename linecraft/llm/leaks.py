@@ -17,16 +17,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
-from linecraft.llm.textblocks import UPPER, map_texts, text_blocks, word_bounds, word_hashes
+from linecraft.llm.textblocks import (
+    ALPHANUMERIC,
+    UPPER,
+    map_texts,
+    text_blocks,
+    word_bounds,
+    word_hashes,
+)
 
 WINDOW = 10
 #: Bytes of benchmark text that one pass over the documents searches for.
 PASS_BYTES = 16 << 20
 TABLE_BITS = 18
 LANE = 512
-WORD_BYTES = np.zeros(256, dtype=bool)
-for _first, _last in ((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF)):
-    WORD_BYTES[_first : _last + 1] = True
 
 
 class SearchStrings:
@@ -56,7 +60,7 @@ def search_strings(items: list[tuple[int, str]], window: int = WINDOW) -> list[S
     column = pa.array([text for _, text in items], type=pa.string())
     for first, end, text, starts in text_blocks(column):
         text = text + UPPER[text]
-        begin, stop, rows = word_bounds(text, starts, WORD_BYTES)
+        begin, stop, rows = word_bounds(text, starts, ALPHANUMERIC)
         words = word_hashes(text, begin, stop)
         for row in range(end - first):
             own = words[rows[row] : rows[row + 1]]
@@ -108,7 +112,7 @@ def _search_column(column: pa.Array, tables: list[SearchStrings]) -> list[pa.Arr
     totals, hit_words, hit_counts, items, item_counts = [], [], [], [], []
     for _, _, text, starts in text_blocks(column):
         text = text + UPPER[text]
-        begin, stop, rows = word_bounds(text, starts, WORD_BYTES)
+        begin, stop, rows = word_bounds(text, starts, ALPHANUMERIC)
         count = np.diff(rows)
         cover = np.zeros(len(begin) + 1, dtype=np.int64)
         pairs = [np.zeros((0, 2), np.int64)]

@@ -19,6 +19,10 @@ from pyspark.sql.types import StructField, StructType
 BLOCK_BYTES = 1 << 20
 UPPER = np.zeros(256, dtype=np.uint8)
 UPPER[ord("A") : ord("Z") + 1] = 32
+#: ASCII letters and digits, and every byte of a character beyond ASCII.
+ALPHANUMERIC = np.zeros(256, dtype=bool)
+for _first, _last in ((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF)):
+    ALPHANUMERIC[_first : _last + 1] = True
 _MIX = np.uint64(0xFF51AFD7ED558CCD)
 _MIX_2 = np.uint64(0xC4CEB9FE1A85EC53)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -48,6 +52,12 @@ def mix(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(32))
 
 
+def row_sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Sums of ``values`` over each row's span ``starts[i]:starts[i + 1]``; empty spans give 0."""
+    sums = np.concatenate([[0], np.cumsum(values)])
+    return sums[starts[1:]] - sums[starts[:-1]]
+
+
 def word_bounds(
     text: np.ndarray, starts: np.ndarray, in_word: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
