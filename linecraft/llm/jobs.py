@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from linecraft.llm.leaks import leak_report
+from linecraft.llm.pieces import piece_report, read_model
 from linecraft.llm.quality import quality_report
+from linecraft.llm.rollups import corpus_totals
+from linecraft.llm.shards import shard_report
 from linecraft.llm.toxicity import toxicity_report
+from linecraft.session import scratch_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -26,3 +32,25 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that repeat passages of benchmark items."""
     return leak_report(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's shard along a Hilbert curve over language, source and length."""
+    return shard_report(_table(spark, folder, "documents"))
+
+
+def tokenizer_file(name: str) -> str:
+    """The path of a tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as subword pieces, with a check that they give the text back."""
+    model = read_model(tokenizer_file("piece_bpe_32k.model"))
+    return piece_report(_table(spark, folder, "documents"), model)
+
+
+def token_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents, tokens and characters by source, language and tokenizer."""
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    return corpus_totals(_table(spark, folder, "documents"), ranks, scratch_folder(spark, "token-totals"))
