@@ -10,6 +10,7 @@ from linecraft.llm.leaks import leak_report
 from linecraft.llm.pieces import piece_report, read_model
 from linecraft.llm.quality import quality_report
 from linecraft.llm.rollups import corpus_totals
+from linecraft.llm.secrets import secret_report
 from linecraft.llm.shards import shard_report
 from linecraft.llm.toxicity import toxicity_report
 from linecraft.session import scratch_folder
@@ -54,3 +55,8 @@ def token_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Documents, tokens and characters by source, language and tokenizer."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
     return corpus_totals(_table(spark, folder, "documents"), ranks, scratch_folder(spark, "token-totals"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document."""
+    return secret_report(_table(spark, folder, "documents"))
