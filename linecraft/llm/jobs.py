@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from linecraft.llm.leaks import leak_report
+from linecraft.llm.near_duplicates import near_duplicates
 from linecraft.llm.pieces import piece_report, read_model
 from linecraft.llm.quality import quality_report
 from linecraft.llm.rollups import corpus_totals
@@ -60,3 +61,8 @@ def token_totals(spark: SparkSession, folder: str) -> DataFrame:
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document."""
     return secret_report(_table(spark, folder, "documents"))
+
+
+def document_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its group of near duplicates."""
+    return near_duplicates(_table(spark, folder, "documents"))
