@@ -10,6 +10,7 @@ from linecraft.llm.leaks import leak_report
 from linecraft.llm.near_duplicates import near_duplicates
 from linecraft.llm.pieces import piece_report, read_model
 from linecraft.llm.quality import quality_report
+from linecraft.llm.repeats import repeat_report
 from linecraft.llm.rollups import corpus_totals
 from linecraft.llm.secrets import secret_report
 from linecraft.llm.shards import shard_report
@@ -66,3 +67,8 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of near duplicates."""
     return near_duplicates(_table(spark, folder, "documents"))
+
+
+def distinct_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that earlier documents have."""
+    return repeat_report(_table(spark, folder, "documents"))
