@@ -33,7 +33,7 @@ from linecraft.llm.textblocks import (
 from linecraft.session import scratch_folder
 
 #: Words that a repeated passage needs to be removed, counted in its units of at least UNIT_WORDS.
-LEAST_WORDS = 12
+LEAST_WORDS = 18
 UNIT_WORDS = 4
 _STOPS = np.zeros(256, dtype=bool)
 _STOPS[[ord(c) for c in ".!?"]] = True
