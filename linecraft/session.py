@@ -70,3 +70,14 @@ def pinned(df, partitions: int, *cols):
     kept = cut_lineage(df).repartition(partitions, *cols).persist(StorageLevel.MEMORY_AND_DISK)
     kept.count()
     return kept
+
+
+def stored(df, name: str):
+    """Write ``df`` once as Parquet under the checkpoint root and return it as read from there.
+
+    Cheaper than :func:`cut_lineage` for large frames: the rows are compressed, never cached, and a
+    reader takes only the columns it needs.
+    """
+    path = scratch_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
