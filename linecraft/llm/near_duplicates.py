@@ -22,15 +22,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
-    BinaryType,
-    IntegerType,
     LongType,
     StructField,
     StructType,
 )
 
 from linecraft.llm.textblocks import UPPER, gram_hashes, map_texts, text_blocks, word_bounds, word_hashes
-from linecraft.session import cut_lineage, scratch_folder
+from linecraft.session import stored
 
 SHINGLE = 5
 #: Least Jaccard similarity of a link, in percent, so that the comparison is in whole numbers.
@@ -112,18 +110,32 @@ def _digest(values: np.ndarray, n: int) -> int:
     return int.from_bytes(made, "little", signed=True)
 
 
+def _sketch(tokens: np.ndarray) -> np.ndarray:
+    """Which counters of the sketch have an odd number of the set's shingles.
+
+    A shingle that only one of two sets has changes one bit, so the sketches never differ in more bits
+    than the sets do in shingles.
+    """
+    counts = np.bincount((tokens % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS)
+    return np.packbits(counts & 1 == 1).view(np.int64)
+
+
 def _prefixes(docs: DataFrame, ranks: np.ndarray, percent: int, shingle: int) -> DataFrame:
-    """``(doc_id, n, member, group, prefix)``: a set's digest, and its prefix once for each batch."""
+    """``(doc_id, n, member, group, prefix, sketch)`` of every row.
+
+    ``member`` is the digest of the set, and ``group`` that of its prefix and size. A batch gives the
+    sketch of a set and the prefix of a group once.
+    """
 
     def compute(column: pa.Array) -> list[pa.Array]:
-        sizes, members, groups, prefixes, seen = [], [], [], [], {}
+        sizes, members, groups, prefixes, sketches, seen = [], [], [], [], [], {}
         for tokens in shingle_sets(column, shingle):
             n = len(tokens)
-            member, prefix = (_digest(tokens, n), None) if n else (None, None)
+            member, prefix, sketch = _digest(tokens, n) if n else None, None, None
             if n and member not in seen:
                 least = -(-percent * n // 100)
                 order = np.lexsort((tokens, ranks[_counter(tokens)]))[: n - least + 1]
-                prefix = np.sort(tokens[order]).view(np.int64)
+                prefix, sketch = np.sort(tokens[order]).view(np.int64), _sketch(tokens)
                 seen[member] = _digest(prefix, n)
                 if (seen[member], n) in seen:
                     prefix = None
@@ -132,15 +144,17 @@ def _prefixes(docs: DataFrame, ranks: np.ndarray, percent: int, shingle: int) ->
             members.append(member)
             groups.append(seen.get(member))
             prefixes.append(prefix)
+            sketches.append(sketch)
         return [
             pa.array(sizes, pa.int64()),
             pa.array(members, pa.int64()),
             pa.array(groups, pa.int64()),
             pa.array(prefixes, pa.list_(pa.int64())),
+            pa.array(sketches, pa.list_(pa.int64())),
         ]
 
     new = [StructField(name, LongType()) for name in ("n", "member", "group")]
-    new.append(StructField("prefix", ArrayType(LongType())))
+    new += [StructField(name, ArrayType(LongType())) for name in ("prefix", "sketch")]
     return map_texts(docs, ["text"], ["doc_id"], StructType(new), compute)
 
 
@@ -184,10 +198,10 @@ def _shared(postings: DataFrame) -> DataFrame:
 
 
 def _sets(docs: DataFrame, wanted: DataFrame, shingle: int) -> DataFrame:
-    """``(member, n, tokens, sketch)`` for the documents whose ids ``wanted`` has.
+    """``(member, tokens)``: the shingles of the documents whose ids ``wanted`` has.
 
-    A fixed number of flags, set by the hash of the ids, picks the texts to cut into shingles again. A
-    text that is picked by chance is dropped by the join.
+    A fixed number of flags, set by the hash of the ids, picks the texts to cut into shingles again, so no
+    text is shuffled. A text that is picked by chance is a set that nothing asks for.
     """
     flag = F.pmod(F.xxhash64("doc_id"), F.lit(1 << FLAG_BITS)).cast("int")
     flags = np.zeros(1 << FLAG_BITS, dtype=bool)
@@ -197,31 +211,39 @@ def _sets(docs: DataFrame, wanted: DataFrame, shingle: int) -> DataFrame:
     def picked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chosen = np.unpackbits(np.frombuffer(packed, dtype=np.uint8)).astype(bool)
         for batch in batches:
-            yield batch.filter(pa.array(chosen[batch.column("flag").to_numpy(zero_copy_only=False)]))
+            texts = batch.column(0).filter(pa.array(chosen[batch.column(1).to_numpy()]))
+            members, tokens = [], []
+            for own in shingle_sets(texts, shingle):
+                members.append(_digest(own, len(own)))
+                tokens.append(own.tobytes())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(members, pa.int64()), pa.array(tokens, pa.binary())], ["member", "tokens"]
+            )
+
+    return docs.select("text", flag.alias("flag")).mapInArrow(picked, "member long, tokens binary")
 
-    def compute(column: pa.Array) -> list[pa.Array]:
-        members, tokens, sketches = [], [], []
-        for own in shingle_sets(column, shingle):
-            members.append(_digest(own, len(own)))
-            tokens.append(own.tobytes())
-            bits = np.bincount((own % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS)
-            sketches.append(np.packbits(bits & 1 == 1).tobytes())
-        return [pa.array(members, pa.int64()), pa.array(tokens, pa.binary()), pa.array(sketches, pa.binary())]
-
-    texts = docs.select("doc_id", "text", flag.alias("flag"))
-    kinds = StructType([StructField("doc_id", docs.schema["doc_id"].dataType), docs.schema["text"], StructField("flag", IntegerType())])
-    new = StructType(
-        [StructField("member", LongType()), StructField("tokens", BinaryType()), StructField("sketch", BinaryType())]
-    )
-    made = map_texts(texts.mapInArrow(picked, kinds), ["text"], ["doc_id"], new, compute)
-    return made.join(wanted.select("doc_id"), "doc_id", "left_semi").drop("doc_id")
 
+def _verified(
+    pairs: DataFrame, members: DataFrame, docs: DataFrame, percent: int, shingle: int
+) -> DataFrame:
+    """The pairs ``(low, high)`` of members whose sets reach the threshold.
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(low, high)`` whose sets reach the threshold."""
-    centre = pairs.select("low", F.col("low").alias("member")).distinct()
-    around = pairs.select("low", F.col("high").alias("member")).unionByName(centre)
-    rows = around.join(sets.select("member", "tokens"), "member")
+    Pairs that their sketches rule out go first, so that few sets have to travel.
+    """
+    own = members.select("member", "n", "sketch")
+    sides = pairs.distinct()
+    for side in ("low", "high"):
+        renamed = own.toDF(side, f"{side}_n", f"{side}_sketch")
+        sides = sides.join(renamed, side)
+    bits = F.zip_with("low_sketch", "high_sketch", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    apart = F.aggregate(bits, F.lit(0), lambda total, one: total + one)
+    # At the threshold the sets differ in (100 - percent) / (100 + percent) of both sizes.
+    near = apart * (100 + percent) <= (F.col("low_n") + F.col("high_n")) * (100 - percent)
+    pairs = stored(sides.filter(near).select("low", "high"), "near-duplicate-pairs")
+    asked = pairs.select(F.explode(F.array("low", "high")).alias("member")).distinct()
+    sets = _sets(docs, members.join(asked, "member").select("doc_id"), shingle)
+    around = pairs.unionByName(pairs.select("low", F.col("low").alias("high")).distinct())
+    rows = around.withColumnRenamed("high", "member").join(sets, "member")
     first = (F.col("low") != F.col("member")).cast("int")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -239,7 +261,9 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                     if 100 * both >= percent * (len(own) + len(values) - both):
                         links.append((low, member))
             lows, highs = zip(*links, strict=True) if links else ((), ())
-            yield pa.RecordBatch.from_arrays([pa.array(lows, pa.int64()), pa.array(highs, pa.int64())], ["low", "high"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(lows, pa.int64()), pa.array(highs, pa.int64())], ["low", "high"]
+            )
 
     ordered = rows.select("low", "member", "tokens", first.alias("first")).repartition("low")
     return ordered.sortWithinPartitions("low", "first").mapInArrow(run, "low long, high long")
@@ -252,7 +276,7 @@ def components(links: DataFrame) -> DataFrame:
     the rest. The links become stars in a number of rounds that grows with the logarithm of the longest
     path.
     """
-    links = cut_lineage(links.filter("low != high").select("low", "high").distinct())
+    links = stored(links.filter("low != high").select("low", "high").distinct(), "component-links")
     while True:
         both = links.unionByName(links.select(F.col("high").alias("low"), F.col("low").alias("high")))
         least = both.groupBy("low").agg(F.least(F.col("low"), F.min("high")).alias("root"))
@@ -262,7 +286,7 @@ def components(links: DataFrame) -> DataFrame:
         pointed = smaller.select(
             F.explode(F.array(F.struct(F.col("to").alias("low"), "high"), F.struct(F.col("to").alias("low"), F.col("low").alias("high")))).alias("link")
         ).select("link.*")
-        after = cut_lineage(pointed.filter("low != high").distinct())
+        after = stored(pointed.filter("low != high").distinct(), "component-links")
         # Stars: every member has one root, and no root is a member of another star.
         loose = after.groupBy("high").count().filter("count > 1").limit(1).count()
         chained = 0 if loose else after.join(after.select(F.col("low").alias("high")).distinct(), "high", "left_semi").limit(1).count()
@@ -281,7 +305,7 @@ def _pair(one: Column, other: Column) -> list[Column]:
     return [F.least(one, other).alias("low"), F.greatest(one, other).alias("high")]
 
 
-def _apart(lists: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _apart(lists: DataFrame, roots: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """Pairs of a list's sets in different components that the sketches cannot rule out.
 
     Lists with one component are left out. A long list is cut into blocks, and each pair of blocks is a
@@ -300,13 +324,13 @@ def _apart(lists: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) ->
         rooted.join(mixed, "token")
         .select("token", "member", "n", "root", block.alias("block"), other.alias("other"))
         .select("token", "member", "n", "root", "block", *_pair(F.col("block"), F.col("other")))
-        .join(sets.select("member", "sketch"), "member")
+        .join(members.select("member", "sketch"), "member")
     )
 
     def pairs(members, sizes, roots, blocks, sketches) -> tuple[np.ndarray, np.ndarray]:
         order = np.argsort(sizes, kind="stable")
         members, sizes, roots, blocks = (a[order] for a in (members, sizes, roots, blocks))
-        sketches = np.frombuffer(b"".join([sketches[i] for i in order]), dtype=np.uint64).reshape(len(order), -1)
+        sketches = sketches[order]
         ends = np.searchsorted(sizes, sizes * 100 // percent, side="right")
         single = blocks.min() == blocks.max()
         ones, others = [], []
@@ -318,7 +342,6 @@ def _apart(lists: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) ->
             if len(near):
                 apart = np.bitwise_count(sketches[near] ^ sketches[i]).sum(axis=1)
                 total = sizes[near] + sizes[i]
-                # At the threshold the sets differ in (100 - percent) / (100 + percent) of both sizes.
                 near = near[apart * (100 + percent) <= total * (100 - percent)]
                 ones.append(np.full(len(near), members[i]))
                 others.append(members[near])
@@ -340,7 +363,7 @@ def _apart(lists: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) ->
     def found(table: pa.Table, cuts: list[int]) -> pa.RecordBatch:
         ones, others = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         values = [table.column(i).to_numpy() for i in range(3, 7)]
-        sketches = table.column(7).to_pylist()
+        sketches = table.column(7).combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
         for start, end in zip(cuts, cuts[1:], strict=False):
             one, other = pairs(*[v[start:end] for v in values], sketches[start:end])
             ones.append(one)
@@ -361,29 +384,31 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle: int = SHIN
     one and one of white space only have no shingles and no links. Repeated rows keep their number.
     Shingles and sets are compared by 64-bit hashes.
     """
-    spark = docs.sparkSession
     # Written once, since every later step reads from it.
-    stored = scratch_folder(spark, "shingle-prefixes")
-    _prefixes(docs, frequency_ranks(docs), percent, shingle).write.parquet(stored)
-    rows = spark.read.parquet(stored)
-    members = rows.filter("n > 0").groupBy("member", "group", "n").agg(F.min("doc_id").alias("doc_id"))
+    rows = stored(_prefixes(docs, frequency_ranks(docs), percent, shingle), "shingle-prefixes")
+    members = stored(
+        rows.filter("n > 0")
+        .groupBy("member", "group", "n")
+        .agg(F.min("doc_id").alias("doc_id"), F.first("sketch", ignorenulls=True).alias("sketch")),
+        "shingle-members",
+    )
     shared = _shared(rows.select(F.explode("prefix").alias("token"), "group"))
     # A group with several members is a list of its own.
     several = members.groupBy("group").agg(F.count("*").alias("rows")).filter("rows > 1")
-    lists = cut_lineage(
-        shared.unionByName(several.select(F.col("group").alias("token"), "group"))
-        .join(members, "group")
-        .select("token", "member", "n", "doc_id")
+    listed = shared.unionByName(several.select(F.col("group").alias("token"), "group"))
+    lists = stored(
+        listed.join(members.select("group", "member", "n"), "group").select("token", "member", "n"),
+        "shingle-lists",
     )
-    sets = cut_lineage(_sets(docs, lists.select("doc_id").distinct(), shingle).dropDuplicates(["member"]))
     order = Window.partitionBy("token").orderBy("n", "member")
     before = lists.select(
         "member", "n", F.lag("member").over(order).alias("other"), F.lag("n").over(order).alias("size")
     )
     near = before.filter(_alike_sizes(F.col("n"), F.col("size"), percent) & (F.col("member") != F.col("other")))
-    links = cut_lineage(_verified(near.select(*_pair(F.col("member"), F.col("other"))).distinct(), sets, percent))
-    rest = _apart(lists.select("token", "member", "n"), components(links), sets, percent)
-    roots = components(links.unionByName(_verified(rest, sets, percent)))
+    pairs = near.select(*_pair(F.col("member"), F.col("other")))
+    links = stored(_verified(pairs, members, docs, percent, shingle), "near-duplicate-links")
+    rest = _apart(lists, components(links), members, percent)
+    roots = components(links.unionByName(_verified(rest, members, docs, percent, shingle)))
     named = members.join(roots, "member", "left").withColumn("root", F.coalesce("root", "member"))
     least = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     component = named.join(least, "root").select("member", "component_id")
