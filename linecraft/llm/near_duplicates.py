@@ -39,6 +39,8 @@ SLICE_BITS = 14
 #: Bits of the flags that tell which sets have a partner, as a power of two.
 FLAG_BITS = 22
 SKETCH_BITS = 1024
+#: Sets of more shingles than SKETCH_BITS also have a sketch of this size.
+WIDE_BITS = 16384
 #: Sets of one list that a task pairs at a time.
 LIST_BLOCK = 4096
 WORD_BYTES = np.ones(256, dtype=bool)
@@ -110,32 +112,33 @@ def _digest(values: np.ndarray, n: int) -> int:
     return int.from_bytes(made, "little", signed=True)
 
 
-def _sketch(tokens: np.ndarray) -> np.ndarray:
+def _sketch(tokens: np.ndarray, bits: int) -> np.ndarray:
     """Which counters of the sketch have an odd number of the set's shingles.
 
     A shingle that only one of two sets has changes one bit, so the sketches never differ in more bits
     than the sets do in shingles.
     """
-    counts = np.bincount((tokens % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS)
+    counts = np.bincount((tokens % np.uint64(bits)).astype(np.int64), minlength=bits)
     return np.packbits(counts & 1 == 1).view(np.int64)
 
 
 def _prefixes(docs: DataFrame, ranks: np.ndarray, percent: int, shingle: int) -> DataFrame:
-    """``(doc_id, n, member, group, prefix, sketch)`` of every row.
+    """``(doc_id, n, member, group, prefix, sketch, wide)`` of every row.
 
     ``member`` is the digest of the set, and ``group`` that of its prefix and size. A batch gives the
     sketch of a set and the prefix of a group once.
     """
 
     def compute(column: pa.Array) -> list[pa.Array]:
-        sizes, members, groups, prefixes, sketches, seen = [], [], [], [], [], {}
+        sizes, members, groups, prefixes, sketches, wides, seen = [], [], [], [], [], [], {}
         for tokens in shingle_sets(column, shingle):
             n = len(tokens)
-            member, prefix, sketch = _digest(tokens, n) if n else None, None, None
+            member, prefix, sketch, wide = _digest(tokens, n) if n else None, None, None, None
             if n and member not in seen:
                 least = -(-percent * n // 100)
                 order = np.lexsort((tokens, ranks[_counter(tokens)]))[: n - least + 1]
-                prefix, sketch = np.sort(tokens[order]).view(np.int64), _sketch(tokens)
+                prefix, sketch = np.sort(tokens[order]).view(np.int64), _sketch(tokens, SKETCH_BITS)
+                wide = _sketch(tokens, WIDE_BITS) if n > SKETCH_BITS else None
                 seen[member] = _digest(prefix, n)
                 if (seen[member], n) in seen:
                     prefix = None
@@ -145,16 +148,18 @@ def _prefixes(docs: DataFrame, ranks: np.ndarray, percent: int, shingle: int) ->
             groups.append(seen.get(member))
             prefixes.append(prefix)
             sketches.append(sketch)
+            wides.append(wide)
         return [
             pa.array(sizes, pa.int64()),
             pa.array(members, pa.int64()),
             pa.array(groups, pa.int64()),
             pa.array(prefixes, pa.list_(pa.int64())),
             pa.array(sketches, pa.list_(pa.int64())),
+            pa.array(wides, pa.list_(pa.int64())),
         ]
 
     new = [StructField(name, LongType()) for name in ("n", "member", "group")]
-    new += [StructField(name, ArrayType(LongType())) for name in ("prefix", "sketch")]
+    new += [StructField(name, ArrayType(LongType())) for name in ("prefix", "sketch", "wide")]
     return map_texts(docs, ["text"], ["doc_id"], StructType(new), compute)
 
 
@@ -230,13 +235,17 @@ def _verified(
 
     Pairs that their sketches rule out go first, so that few sets have to travel.
     """
-    own = members.select("member", "n", "sketch")
+    own = members.select("member", "n", "sketch", "wide")
     sides = pairs.distinct()
     for side in ("low", "high"):
-        renamed = own.toDF(side, f"{side}_n", f"{side}_sketch")
+        renamed = own.toDF(side, f"{side}_n", f"{side}_sketch", f"{side}_wide")
         sides = sides.join(renamed, side)
-    bits = F.zip_with("low_sketch", "high_sketch", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
-    apart = F.aggregate(bits, F.lit(0), lambda total, one: total + one)
+
+    def differing(sketch: str) -> Column:
+        bits = F.zip_with(f"low_{sketch}", f"high_{sketch}", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+        return F.coalesce(F.aggregate(bits, F.lit(0), lambda total, one: total + one), F.lit(0))
+
+    apart = F.greatest(differing("sketch"), differing("wide"))
     # At the threshold the sets differ in (100 - percent) / (100 + percent) of both sizes.
     near = apart * (100 + percent) <= (F.col("low_n") + F.col("high_n")) * (100 - percent)
     pairs = stored(sides.filter(near).select("low", "high"), "near-duplicate-pairs")
@@ -389,7 +398,10 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle: int = SHIN
     members = stored(
         rows.filter("n > 0")
         .groupBy("member", "group", "n")
-        .agg(F.min("doc_id").alias("doc_id"), F.first("sketch", ignorenulls=True).alias("sketch")),
+        .agg(
+            F.min("doc_id").alias("doc_id"),
+            *[F.first(name, ignorenulls=True).alias(name) for name in ("sketch", "wide")],
+        ),
         "shingle-members",
     )
     shared = _shared(rows.select(F.explode("prefix").alias("token"), "group"))
@@ -400,12 +412,15 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle: int = SHIN
         listed.join(members.select("group", "member", "n"), "group").select("token", "member", "n"),
         "shingle-lists",
     )
-    order = Window.partitionBy("token").orderBy("n", "member")
-    before = lists.select(
-        "member", "n", F.lag("member").over(order).alias("other"), F.lag("n").over(order).alias("size")
-    )
-    near = before.filter(_alike_sizes(F.col("n"), F.col("size"), percent) & (F.col("member") != F.col("other")))
-    pairs = near.select(*_pair(F.col("member"), F.col("other")))
+    # Neighbours by size, and two more in an order that is different in every list.
+    by_size = Window.partitionBy("token").orderBy("n", "member")
+    mixed = Window.partitionBy("token").orderBy(F.xxhash64("token", "member"))
+    one = F.struct("member", "n")
+    others = [F.lag(one).over(by_size), F.lag(one).over(mixed), F.lag(one, 2).over(mixed)]
+    near = lists.select("member", "n", F.array(*others).alias("others"))
+    near = near.select("member", "n", F.explode("others").alias("other"))
+    alike = _alike_sizes(F.col("n"), F.col("other.n"), percent) & (F.col("member") != F.col("other.member"))
+    pairs = near.filter(alike).select(*_pair(F.col("member"), F.col("other.member")))
     links = stored(_verified(pairs, members, docs, percent, shingle), "near-duplicate-links")
     rest = _apart(lists, components(links), members, percent)
     roots = components(links.unionByName(_verified(rest, members, docs, percent, shingle)))
