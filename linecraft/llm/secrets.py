@@ -32,6 +32,8 @@ LEAST_RATIO = 12.0
 LEAST_MEAN = 0.5
 #: Documents that the ordinary strings come from, at most.
 SAMPLE_ROWS = 2_000
+#: Pairs that a character's own frequency counts for.
+BACK_OFF = 10.0
 #: Characters that the models tell apart; all others are one more.
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 _SPAN = "array<struct<start:int,rank:int,end:int,form:string,value:string>>"
@@ -52,8 +54,8 @@ def _pair(string: Column, at: Column) -> Column:
 def fit_character_models(strings: DataFrame) -> list[float]:
     """Log-likelihood ratio, random against ordinary, of every character pair.
 
-    ``strings`` has ``string`` and ``label``, 1 for a random string. Pairs are counted with one added
-    to each. Without strings of both labels all ratios are 0, so no string is taken for a secret.
+    ``strings`` has ``string`` and ``label``, 1 for a random string. A rare first
+    character falls back on how frequent the second one is by itself. Without strings of both labels all ratios are 0, so no string is taken for a secret.
     """
     size = len(ALPHABET) + 1
     pairs = strings.filter("length(string) > 1").select(
@@ -63,18 +65,22 @@ def fit_character_models(strings: DataFrame) -> list[float]:
         ).alias("pair"),
     )
     # At most one row for each pair and label.
-    counts = [[1.0] * size * size for _ in range(2)]
-    seen = set()
+    counts = [[0.0] * size * size for _ in range(2)]
     for label, pair, count in pairs.groupBy("label", "pair").count().collect():
         counts[int(label)][pair] += count
-        seen.add(int(label))
-    if len(seen) < 2:
+    if not all(map(sum, counts)):
         return [0.0] * size * size
-    rows = [[sum(table[i : i + size]) for i in range(0, size * size, size)] for table in counts]
-    return [
-        math.log(counts[1][p] / rows[1][p // size]) - math.log(counts[0][p] / rows[0][p // size])
-        for p in range(size * size)
-    ]
+    logs = []
+    for table in counts:
+        after = [sum(table[i : i + size]) for i in range(0, size * size, size)]
+        share = [(sum(table[i::size]) + 1) / (sum(table) + size) for i in range(size)]
+        logs.append(
+            [
+                math.log((table[p] + BACK_OFF * share[p % size]) / (after[p // size] + BACK_OFF))
+                for p in range(size * size)
+            ]
+        )
+    return [random - ordinary for ordinary, random in zip(*logs, strict=True)]
 
 
 def sample_strings(docs: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame:
