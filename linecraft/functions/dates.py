@@ -33,6 +33,11 @@ def lenient_date(text: Column) -> Column:
     return F.date_add(F.add_months(F.make_date(y, F.lit(1), F.lit(1)), m - 1), d - 1)
 
 
+def coldness(temperature: str = "temperature") -> Column:
+    """The negated temperature, so that the least value is the hottest; 64-bit, for the lowest 32-bit one."""
+    return -F.col(temperature).cast("bigint")
+
+
 def strict_int(text: Column) -> Column:
     """A 32-bit integer from an optional sign and ASCII digits; NULL for anything else or overflow."""
     return F.when(text.rlike(SIGNED_DIGITS), text.try_cast("int"))

@@ -12,7 +12,7 @@ A suggestion is a pair co-listed at least once and direct nowhere, scored by its
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linecraft.functions.pairs import unordered_pair
@@ -20,6 +20,10 @@ from linecraft.functions.text import space_fields
 from linecraft.operators.relational import top_n_per_group
 
 
+#: Friends of one line that a row pairs with as many others of it.
+LINE_BLOCK = 512
+
+
 def parse_adjacency(lines: DataFrame, line: str = "line") -> DataFrame:
     """``(path, offset, owner, friends)``; lines without a field give no row.
 
@@ -53,27 +57,40 @@ def spread_lines(adjacency: DataFrame, partitions: int | None = None) -> DataFra
     spread is round-robin rather than hashed on a key: repeated copies of one line share every
     key, and a delivery repeated many times would otherwise land in a single task. Spark sorts
     each input partition before a round-robin shuffle, so a retried task sends every row to the
-    same place again. The count defaults to ``spark.sql.shuffle.partitions``; it is explicit, so
+    same place again. The count defaults to ``spark.sql.shuffle.partitions``, or the tasks of the input
+    if they are more; it is explicit, so
     adaptive execution does not merge the small input back into a few tasks.
     """
     if partitions is None:
-        partitions = int(adjacency.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        shuffled = int(adjacency.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = 0 if adjacency.isStreaming else adjacency.rdd.getNumPartitions()
+        partitions = max(shuffled, tasks)
     return adjacency.repartition(partitions)
 
 
 def co_listed_pairs(adjacency: DataFrame, keep_owner: bool = False, spread: bool = True) -> DataFrame:
     """``(a, b)`` for every two positions ``i < j`` of one friend list (plus ``owner`` if asked).
 
-    Two generators, one after the other: each friend is exploded with its position, then paired
-    with the friends after it. Rows stream out of the generator; no array of all pairs is built.
-    Lines are spread over the tasks first (see :func:`spread_lines`).
+    Every line is cut into blocks of ``LINE_BLOCK`` friends, and each pair of blocks becomes a row that
+    is spread over the tasks by itself (see :func:`spread_lines`), so a long line is the work of many
+    tasks. Then two generators, one after the other: each friend of the first block is paired with the
+    friends after it in the second. No array of all pairs is built.
     """
+    last = F.floor((F.size("friends") - 1) / LINE_BLOCK).cast("int")
+    cut = adjacency.filter(F.size("friends") > 1).select(
+        "owner", "friends", F.explode(F.sequence(F.lit(0), last)).alias("_b"), last.alias("_last"))
+    cut = cut.select("owner", "friends", "_b", F.explode(F.sequence("_b", "_last")).alias("_c"))
+
+    def block(number: str) -> Column:
+        return F.slice("friends", F.col(number) * LINE_BLOCK + 1, F.lit(LINE_BLOCK))
+
+    blocks = cut.select(
+        "owner", block("_b").alias("_left"), block("_c").alias("_right"), (F.col("_b") == F.col("_c")).alias("_own"))
     if spread:
-        adjacency = spread_lines(adjacency)
-    first = adjacency.select(
-        "owner", "friends", F.posexplode("friends").alias("_i", "_x"))
-    second = first.select(
-        "owner", "_x", F.explode(F.slice("friends", F.col("_i") + 2, F.size("friends"))).alias("_y"))
+        blocks = spread_lines(blocks)
+    first = blocks.select("owner", "_right", "_own", F.posexplode("_left").alias("_i", "_x"))
+    start = F.when(F.col("_own"), F.col("_i") + 2).otherwise(1)
+    second = first.select("owner", "_x", F.explode(F.slice("_right", start, F.lit(LINE_BLOCK))).alias("_y"))
     a, b = unordered_pair(F.col("_x"), F.col("_y"))
     cols = [a.alias("a"), b.alias("b")] + ([F.col("owner")] if keep_owner else [])
     return second.select(*cols)

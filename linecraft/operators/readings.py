@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linecraft.functions.dates import lenient_date_match, strict_int
+from linecraft.functions.dates import coldness, lenient_date_match, strict_int
 from linecraft.functions.text import tab_fields
 from linecraft.operators.relational import fence, top_n_per_group
 
@@ -128,7 +128,7 @@ def daily_peaks(station_peaks: DataFrame) -> DataFrame:
     Of several locations at the maximum, the least in UTF-8 byte order wins (an empty location is
     least). Works on station-day rows, so its input is bounded by stations times dates.
     """
-    best = F.min(F.struct((-F.col("temperature")).alias("neg"), F.col("location").alias("loc")))
+    best = F.min(F.struct(coldness().alias("neg"), F.col("location").alias("loc")))
     agg = station_peaks.groupBy("date").agg(best.alias("_best"), F.sum("readings").alias("readings"))
     return agg.select(
         "date",

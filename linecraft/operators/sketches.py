@@ -1,84 +1,39 @@
 """Bounded-memory estimates over corpus tokens.
 
-Frequent words use Misra-Gries summaries, which merge: each task folds its token batches into a
-summary of at most ``k`` counters, subtracting the ``(k+1)``-th largest counter whenever it grows
-past ``k`` and recording that amount as slack. A counter never exceeds the true count, and the
-total slack ``D`` over all tasks is at most ``N / (k + 1)`` for ``N`` tokens. Reporting
-``counter + D`` therefore never underestimates and overestimates by at most ``N / (k + 1)``.
-The bounds are deterministic, so they hold on every run.
-
-Distinct words use Spark's HyperLogLog sketch aggregate (Apache DataSketches), whose binary
-buffer stays cheap at high precision.
+Frequent and distinct words use Spark's sketch aggregates (Apache DataSketches). Each task builds its own
+sketch, and only the sketches are merged.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linecraft.functions.text import tokens
-from linecraft.session import cut_lineage
-
-SUMMARY_SCHEMA = "word string, count bigint, slack bigint, n bigint"
-
 
-def _fold(summary: pd.Series, batch: pd.Series, k: int) -> tuple[pd.Series, int]:
-    merged = summary.add(batch, fill_value=0)
-    if len(merged) <= k:
-        return merged, 0
-    cut = int(merged.nlargest(k + 1).iloc[-1])
-    merged = merged - cut
-    return merged[merged > 0], cut
-
-
-def misra_gries(k: int):
-    """A ``mapInPandas`` function turning token arrays into one summary per task."""
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        slack = 0
-        n = 0
-        for pdf in batches:
-            lists = [np.asarray(x, dtype=object) for x in pdf["ws"] if x is not None and len(x)]
-            if not lists:
-                continue
-            words = pd.Series(np.concatenate(lists))
-            n += len(words)
-            summary, cut = _fold(summary, words.value_counts(), k)
-            slack += cut
-        rows = pd.DataFrame({"word": summary.index.astype(object),
-                             "count": summary.values.astype("int64"),
-                             "slack": np.zeros(len(summary), dtype="int64"),
-                             "n": np.zeros(len(summary), dtype="int64")})
-        totals = pd.DataFrame({"word": [None], "count": [0], "slack": [slack], "n": [n]})
-        yield pd.concat([rows, totals], ignore_index=True)
-    return summarize
+#: Words that Spark's sketch can track.
+MOST_TRACKED = 1_000_000
 
 
 def frequent_words(lines: DataFrame, text: str = "line", support: float = 0.001,
                    error: float = 0.0001) -> DataFrame:
-    """``(word, count)``: every word with at least ``support * N`` occurrences, estimated.
+    """``(word, count)``: every word with at least ``support * N`` of the ``N`` tokens, estimated.
 
-    Estimates are never below the true count and at most ``error * N`` above it, and no word
-    with fewer than ``support / 2 * N`` occurrences is reported: the cut lies midway between
-    ``support * N`` (which every kept word reaches) and ``(support / 2 + error) * N`` (which no
-    left-out word's estimate reaches). Each task keeps ``ceil(1 / error)`` counters; the
-    summaries, not the tokens, are shuffled. Summaries are checkpointed, and only two totals
-    (tokens and slack) reach the driver.
+    Estimates are never below the true count and at most ``error * N`` above it. No word with fewer than
+    ``support / 2 * N`` occurrences is reported: the cut lies midway between the two limits. The
+    sketch tracks at least ``4 / error`` words, whatever the size of the corpus, and never more than
+    MOST_TRACKED; an ``error`` that would need more is only met if the corpus has no more distinct words.
     """
-    k = int(np.ceil(1.0 / error))
-    summaries = lines.select(tokens(text).alias("ws")).mapInPandas(misra_gries(k), SUMMARY_SCHEMA)
-    fixed = cut_lineage(summaries)
-    totals = fixed.agg(F.sum("slack").alias("d"), F.sum("n").alias("n")).first()
-    slack, n = int(totals["d"] or 0), int(totals["n"] or 0)
-    low = support / 2.0
-    cut = (support + low + error) / 2.0 * n
-    per_word = fixed.filter(F.col("word").isNotNull()).groupBy("word").agg(
-        (F.sum("count") + F.lit(slack)).alias("count"))
-    return per_word.filter(F.col("count") >= F.lit(cut))
+    tracked = min(1 << math.ceil(math.log2(4 / error)), MOST_TRACKED)
+    asked = math.ceil(3 / support)
+    words = lines.select(F.explode(tokens(text)).alias("word"))
+    found = words.agg(
+        F.expr(f"approx_top_k(word, {asked}, {tracked})").alias("top"), F.count("*").alias("n"))
+    cut = (support + support / 2 + error) / 2
+    return found.select("n", F.explode("top").alias("t")).filter(F.col("t.count") >= F.col("n") * cut).select(
+        F.col("t.item").alias("word"), F.col("t.count").alias("count"))
 
 
 def distinct_words(lines: DataFrame, text: str = "line", lg_k: int = 16) -> DataFrame:

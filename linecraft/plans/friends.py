@@ -89,11 +89,11 @@ def run_friend_suggestion_job(spark: SparkSession, input_path: str, output_path:
     table and the text is written from it, so the pairs are counted once and stay available as
     two columns: the text label alone cannot be split back, since names may contain ``-``.
     """
-    refuse_overlap(output_path, input_path)
+    refuse_overlap(spark, output_path, input_path)
     adj = ops.parse_adjacency(visible_lines(read_lines(spark, input_path, fmt)))
     suggestions = ops.suggest_friends(adj)
     if table_path is not None:
-        refuse_overlap(table_path, input_path)
+        refuse_overlap(spark, table_path, input_path, output_path)
         suggestions.write.mode("overwrite").parquet(table_path)
         suggestions = spark.read.parquet(table_path)
     labelled = suggestions.withColumn("_label", pair_label("a", "b")).orderBy("_label")

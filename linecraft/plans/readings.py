@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linecraft.functions.dates import coldness
 from linecraft.functions.pairs import day_label
 from linecraft.operators import readings as ops
 from linecraft.session import cut_lineage, scratch_folder
@@ -173,7 +174,7 @@ def monthly_top_days_per_station(spark: SparkSession, tables: str, n: int = 2) -
 def yearly_hottest_day(spark: SparkSession, tables: str) -> DataFrame:
     """Per year, the date with the highest daily peak (the earliest on a tie) and its location."""
     peaks = daily_peaks(spark, tables).withColumn("year", F.year("date"))
-    best = F.min(F.struct((-F.col("temperature")).alias("neg"), "date", "location"))
+    best = F.min(F.struct(coldness().alias("neg"), "date", "location"))
     agg = peaks.groupBy("year").agg(best.alias("b"))
     return agg.select("year", F.col("b.date").alias("date"),
                       (-F.col("b.neg")).cast("int").alias("temperature"),
@@ -205,8 +206,8 @@ def run_monthly_top_days_job(spark: SparkSession, readings_path: str, lookup_pat
     with ``-quarantine`` appended) with their reason. Both outputs are replaced on a rerun.
     """
     quarantine_path = quarantine_path or output_path.rstrip("/") + "-quarantine"
-    refuse_overlap(output_path, readings_path, lookup_path)
-    refuse_overlap(quarantine_path, readings_path, lookup_path)
+    refuse_overlap(spark, output_path, readings_path, lookup_path)
+    refuse_overlap(spark, quarantine_path, readings_path, lookup_path, output_path)
     parsed, lookup = _job_inputs(spark, readings_path, lookup_path, fmt, lookup_fmt)
     located = ops.locate(parsed, lookup)
     rejects = located.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
@@ -225,7 +226,7 @@ def read_top_days_output(spark: SparkSession, output_path: str) -> DataFrame:
     ``position`` is the line's place in the written order.
     """
     kv = read_kv_text(spark, output_path)
-    label = "^([0-9]+)-([0-9]+)-([0-9]+)@(.*)$"
+    label = "(?s)^(-?[0-9]+)-([0-9]+)-([0-9]+)@(.*)$"
     return kv.select(
         F.regexp_extract("key", label, 1).cast("int").alias("year"),
         F.regexp_extract("key", label, 2).cast("int").alias("month"),
@@ -263,11 +264,12 @@ def run_readings_ingest_job(spark: SparkSession, readings_path: str, lookup_path
     rerun. The input is scanned once per output; no intermediate copy of it is kept.
     """
     for out in (good_path, quarantine_path):
-        refuse_overlap(out, readings_path, lookup_path)
+        refuse_overlap(spark, out, readings_path, lookup_path)
+    refuse_overlap(spark, good_path, quarantine_path)
     parsed, lookup = _job_inputs(spark, readings_path, lookup_path, fmt, lookup_fmt)
     located = ops.locate(parsed, lookup)
     good = located.filter(F.col("reason").isNull()).select(*GOOD_COLUMNS)
-    write_by_year(good, good_path, mode="overwrite")
+    write_by_year(good.hint("rebalance", "year"), good_path, mode="overwrite")
     rejects = located.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
     rejects.write.mode("overwrite").parquet(quarantine_path)
 
@@ -295,9 +297,10 @@ def readings_by_year(good: DataFrame) -> DataFrame:
     come from per-task row counts, which needs the sorted rows fixed once: they are checkpointed
     to the session's checkpoint folder, which also cuts the lineage before the write.
     """
+    # The last key splits readings that tie on all others, however many they are.
     rows = good.select("year", F.month("date").alias("month"), F.dayofmonth("date").alias("day"),
-                       "location", "temperature")
-    key = [F.col("year"), F.col("month"), F.col("day"), F.col("temperature").desc()]
+                       "location", "temperature", F.xxhash64(*good.columns).alias("_tie"))
+    key = [F.col("year"), F.col("month"), F.col("day"), F.col("temperature").desc(), F.col("_tie")]
     ordered = rows.repartitionByRange(*key).sortWithinPartitions(*key)
     fixed = cut_lineage(ordered.withColumn("_id", F.monotonically_increasing_id()))
     fixed = fixed.withColumns({
@@ -318,7 +321,7 @@ def run_readings_by_year_job(spark: SparkSession, readings_path: str, lookup_pat
                              output_path: str, fmt: str = "parquet",
                              lookup_fmt: str = "parquet") -> None:
     """Write good readings as one folder per year, each year stored in position order."""
-    refuse_overlap(output_path, readings_path, lookup_path)
+    refuse_overlap(spark, output_path, readings_path, lookup_path)
     parsed, lookup = _job_inputs(spark, readings_path, lookup_path, fmt, lookup_fmt)
     good = ops.good_readings(parsed, lookup)
     write_by_year(readings_by_year(good), output_path, mode="overwrite")

@@ -58,7 +58,7 @@ def run_word_count_job(spark: SparkSession, input_path: str, output_path: str,
     Lines come in word byte order, split over several files by range. Hidden input files are
     skipped. The job refuses to run when ``output_path`` exists or overlaps the input.
     """
-    refuse_overlap(output_path, input_path)
+    refuse_overlap(spark, output_path, input_path)
     counts = ops.word_count(visible_lines(read_lines(spark, input_path, fmt)))
     write_kv_text(counts.orderBy("word"), "word", "count", output_path, mode="errorifexists")
 

@@ -27,15 +27,17 @@ def read_line_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read a file, folder or glob of UTF-8 text files as ``(path, offset, line)``.
+    """Read a file, folder or glob of UTF-8 text files as ``(path, offset, line, arrived_at)``.
 
-    Spark's file listing already skips names starting with ``_`` or ``.``. Text files carry no
-    byte offset per line, so ``offset`` is NULL.
+    Spark's file listing already skips names starting with ``_`` or ``.``. Text files carry no byte
+    offset for a line, so ``offset`` is a number that no other line of the read has. ``arrived_at`` is the
+    file's modification time.
     """
     return spark.read.text(path).select(
         F.col("_metadata.file_path").alias("path"),
-        F.lit(None).cast("bigint").alias("offset"),
+        F.monotonically_increasing_id().alias("offset"),
         F.col("value").alias("line"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
     )
 
 

@@ -14,6 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linecraft.functions.dates import coldness
 from linecraft.operators import readings as ops
 
 PEAK_SCHEMA = "date date, temperature int, location string"
@@ -45,7 +46,7 @@ def read_daily_peaks(spark: SparkSession, table: str) -> DataFrame:
 def batch_peaks(good: DataFrame) -> DataFrame:
     """``(date, temperature, location)``: the peaks of one batch of located readings."""
     station = good.groupBy("date", "location").agg(F.max("temperature").alias("temperature"))
-    best = F.min(F.struct((-F.col("temperature")).alias("neg"), F.col("location").alias("loc")))
+    best = F.min(F.struct(coldness().alias("neg"), F.col("location").alias("loc")))
     return station.groupBy("date").agg(best.alias("_b")).select(
         "date", (-F.col("_b.neg")).cast("int").alias("temperature"), F.col("_b.loc").alias("location"))
 
@@ -64,7 +65,7 @@ def merge_daily_peaks(spark: SparkSession, table: str, good: DataFrame) -> bool:
         | ((F.col("temperature") == F.col("_t")) & (F.col("location") < F.col("_l"))))
     if better.limit(1).count() == 0:
         return False
-    best = F.min(F.struct((-F.col("temperature")).alias("neg"), F.col("location").alias("loc")))
+    best = F.min(F.struct(coldness().alias("neg"), F.col("location").alias("loc")))
     merged = stored.unionByName(incoming).groupBy("date").agg(best.alias("_b")).select(
         "date", (-F.col("_b.neg")).cast("int").alias("temperature"), F.col("_b.loc").alias("location"))
     n = (current_snapshot(spark, table) or 0) + 1
