@@ -3,14 +3,12 @@
 The table keeps one row per date: the highest temperature merged so far and the least location
 (UTF-8 byte order) among readings at it. Merging is a maximum, so merging a batch twice, or
 batches in any grouping, gives the same table. Each merge that changes something writes a new
-snapshot ``snapshot=<n>`` and records it in a small manifest; readers take the newest snapshot.
-The table has one row per calendar date, so a full snapshot stays small whatever the volume of
-readings.
+snapshot ``snapshot=<n>``; readers take the newest one that Spark has marked as complete. The table
+has one row per calendar date, so a full snapshot stays small whatever the volume of readings.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,19 +18,16 @@ from linecraft.operators import readings as ops
 PEAK_SCHEMA = "date date, temperature int, location string"
 
 
-def _manifest(table: str) -> str:
-    return f"{table.rstrip('/')}/_manifest"
+def _snapshot(table: str, number: int | str) -> str:
+    return f"{table.rstrip('/')}/snapshot={number}"
 
 
 def current_snapshot(spark: SparkSession, table: str) -> int | None:
-    """The newest snapshot number of the table, or None for a table never written."""
-    try:
-        row = spark.read.parquet(_manifest(table)).agg(F.max("snapshot")).first()
-    except AnalysisException as exc:
-        if exc.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
-    return None if row is None or row[0] is None else int(row[0])
+    """The newest complete snapshot's number, or None for a table never written."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{_snapshot(table, '*')}/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks) or []
+    numbers = [int(mark.getPath().getParent().getName().split("=")[1]) for mark in found]
+    return max(numbers, default=None)
 
 
 def read_daily_peaks(spark: SparkSession, table: str) -> DataFrame:
@@ -40,38 +35,41 @@ def read_daily_peaks(spark: SparkSession, table: str) -> DataFrame:
     n = current_snapshot(spark, table)
     if n is None:
         return spark.createDataFrame([], PEAK_SCHEMA)
-    return spark.read.parquet(f"{table.rstrip('/')}/snapshot={n}").select("date", "temperature", "location")
+    return spark.read.schema(PEAK_SCHEMA).parquet(_snapshot(table, n))
 
 
-def batch_peaks(good: DataFrame) -> DataFrame:
-    """``(date, temperature, location)``: the peaks of one batch of located readings."""
-    station = good.groupBy("date", "location").agg(F.max("temperature").alias("temperature"))
+def peaks_by(good: DataFrame, *keys: str) -> DataFrame:
+    """The highest temperature per ``keys``, with the least location at it."""
     best = F.min(F.struct(coldness().alias("neg"), F.col("location").alias("loc")))
-    return station.groupBy("date").agg(best.alias("_b")).select(
-        "date", (-F.col("_b.neg")).cast("int").alias("temperature"), F.col("_b.loc").alias("location"))
+    return good.groupBy(*keys).agg(best.alias("_b")).select(
+        *keys, (-F.col("_b.neg")).cast("int").alias("temperature"), F.col("_b.loc").alias("location"))
 
 
 def merge_daily_peaks(spark: SparkSession, table: str, good: DataFrame) -> bool:
     """Merge a batch of located readings into the table; True when the table changed.
 
     A date is inserted when new, and updated when the batch's peak is higher or equal with a
-    lesser location. A batch that changes nothing writes nothing.
+    lesser location. A batch that changes nothing writes nothing. The batch is read once and reduced to
+    one row per date. Those rows and the stored ones are few enough for a single task, which needs no
+    shuffle, and they are kept for the write.
     """
-    stored = read_daily_peaks(spark, table)
-    incoming = batch_peaks(good)
-    cur = stored.select("date", F.col("temperature").alias("_t"), F.col("location").alias("_l"))
-    better = incoming.join(cur, "date", "left").filter(
-        F.col("_t").isNull() | (F.col("temperature") > F.col("_t"))
-        | ((F.col("temperature") == F.col("_t")) & (F.col("location") < F.col("_l"))))
-    if better.limit(1).count() == 0:
-        return False
-    best = F.min(F.struct(coldness().alias("neg"), F.col("location").alias("loc")))
-    merged = stored.unionByName(incoming).groupBy("date").agg(best.alias("_b")).select(
-        "date", (-F.col("_b.neg")).cast("int").alias("temperature"), F.col("_b.loc").alias("location"))
-    n = (current_snapshot(spark, table) or 0) + 1
-    merged.write.mode("overwrite").parquet(f"{table.rstrip('/')}/snapshot={n}")
-    spark.createDataFrame([(n,)], "snapshot int").write.mode("append").parquet(_manifest(table))
-    return True
+    stored = read_daily_peaks(spark, table).withColumn("old", F.struct("temperature", "location"))
+    both = stored.unionByName(peaks_by(good, "date"), allowMissingColumns=True).coalesce(1)
+    old = both.groupBy("date").agg(
+        F.min(F.struct(coldness().alias("neg"), F.col("location").alias("loc"))).alias("best"),
+        F.min("old").alias("old"))
+    merged = old.select(
+        "date", (-F.col("best.neg")).cast("int").alias("temperature"), F.col("best.loc").alias("location"), "old",
+    ).persist()
+    try:
+        same = F.struct("temperature", "location") == F.col("old")
+        if merged.filter(~F.coalesce(same, F.lit(False))).isEmpty():
+            return False
+        n = (current_snapshot(spark, table) or 0) + 1
+        merged.drop("old").write.mode("overwrite").parquet(_snapshot(table, n))
+        return True
+    finally:
+        merged.unpersist()
 
 
 def good_batch(parsed: DataFrame, lookup: DataFrame) -> DataFrame:
