@@ -69,3 +69,22 @@ def scan_profile(scan: DataFrame) -> DataFrame:
         m["file_block_length"].alias("split_length"),
     ).groupBy("path", "size", "modified", "split_start", "split_length").agg(
         F.count("*").alias("rows"))
+
+
+def file_ranges(lines: DataFrame, length: int = 1 << 20) -> DataFrame:
+    """``(source, path, size, range_start, range_length, lines)``: the parts of a file that can be read alone.
+
+    A line belongs to the range that it starts in, so a range inside one long line has none. Lines are
+    counted per range first; the ranges of a file come from its size.
+    """
+    start = (F.col("offset") - F.col("offset") % length).alias("range_start")
+    counted = _per_line(lines).groupBy("source", "path", start).agg(
+        F.count("*").alias("lines"), F.max("end").alias("end"))
+    sizes = counted.groupBy("source", "path").agg(F.max("end").cast("bigint").alias("size"))
+    starts = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("size") - 1, F.lit(length).cast("bigint")))
+    ranges = sizes.select("source", "path", "size", starts.alias("range_start"))
+    joined = ranges.join(counted.drop("end"), ["source", "path", "range_start"], "left")
+    return joined.select(
+        "source", "path", "size", "range_start",
+        F.least(F.lit(length), F.col("size") - F.col("range_start")).cast("bigint").alias("range_length"),
+        F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"))

@@ -15,7 +15,7 @@ decides a line's reason:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linecraft.functions.dates import coldness, lenient_date_match, strict_int
@@ -191,3 +191,17 @@ def utc_date(ts: Column | str) -> Column:
     """The UTC calendar date of a timestamp, whatever the session time zone."""
     c = F.col(ts) if isinstance(ts, str) else ts
     return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(86_400_000_000)).cast("int"))
+
+
+def hot_spells(station_peaks: DataFrame, least: int = 30, days: int = 3) -> DataFrame:
+    """Runs of at least ``days`` consecutive dates on which a station's peak is ``least`` or more.
+
+    Dates of one run lie as far from the first as their number among the station's hot dates, so their
+    difference names the run.
+    """
+    place = F.row_number().over(Window.partitionBy("code").orderBy("date"))
+    hot = station_peaks.filter(F.col("temperature") >= least)
+    runs = hot.withColumn("_run", F.date_sub("date", place)).groupBy("code", "location", "_run").agg(
+        F.min("date").alias("first_date"), F.max("date").alias("last_date"),
+        F.count("*").cast("int").alias("days"), F.max("temperature").alias("temperature"))
+    return runs.filter(F.col("days") >= days).drop("_run")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linecraft.functions.text import tokens
-from linecraft.operators.relational import sum_by_key
+from linecraft.operators.relational import sum_by_key, top_n_per_group
 
 
 def tokenize(df: DataFrame, text: str = "line", word: str = "word") -> DataFrame:
@@ -86,3 +86,18 @@ def file_word_stats(lines: DataFrame, text: str = "line") -> DataFrame:
         (F.sum("bytes") + F.count("*")).alias("bytes"),
         F.count_if(F.col("words") == 0).alias("empty_lines"),
     )
+
+
+def file_keywords(lines: DataFrame, n: int = 10, text: str = "line") -> DataFrame:
+    """``(path, rank, word, count, files, score)``: the ``n`` words that best characterise each file.
+
+    The score is the word's count in the file times the logarithm of all files over those with the
+    word, so a word of every file scores 0.
+    """
+    counts = word_count_by_file(lines, text)
+    spread = counts.groupBy("word").agg(F.count("*").alias("files"))
+    total = lines.filter(F.size(tokens(text)) > 0).agg(F.count_distinct("path")).scalar()
+    score = F.round(F.col("count") * F.log(total / F.col("files")), 6)
+    scored = counts.join(spread, "word").withColumn("score", score)
+    best = top_n_per_group(scored, ["path"], [F.desc("score"), F.asc("word")], n)
+    return best.select("path", F.col("rank").cast("int").alias("rank"), "word", "count", "files", "score")

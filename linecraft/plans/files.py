@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linecraft.operators import files as ops
-from linecraft.sources.lines import read_table
+from linecraft.sources.lines import read_table, visible_lines
 
 LINE_TABLES = ("text_lines", "reading_lines", "friend_lines")
 
@@ -24,6 +24,11 @@ def redelivered_files(spark: SparkSession, tables: str) -> DataFrame:
     return ops.redelivered_files(all_lines(spark, tables))
 
 
+def file_ranges(spark: SparkSession, tables: str) -> DataFrame:
+    """The 1 MiB ranges in which each input file can be read in parallel; hidden files are skipped."""
+    return ops.file_ranges(visible_lines(all_lines(spark, tables)))
+
+
 _LINES_CTE = """WITH l AS (
   SELECT 'text_lines' AS source, path, "offset", line FROM text_lines
   UNION ALL SELECT 'reading_lines', path, "offset", line FROM reading_lines
@@ -42,3 +47,12 @@ FROM pl GROUP BY source, path"""
 REDELIVERED_FILES_SQL = _LINES_CTE + """
 SELECT source, path, max(copies)::BIGINT AS copies, count(*)::BIGINT AS lines
 FROM pl GROUP BY source, path HAVING max(copies) >= 2"""
+
+FILE_RANGES_SQL = _LINES_CTE + """,
+s AS (SELECT source, path, max(e)::BIGINT AS size FROM pl
+      WHERE NOT regexp_matches(path, '(^|/)[_.][^/]*$') GROUP BY ALL),
+r AS (SELECT source, path, size, unnest(range(0, size, 1048576)) AS a FROM s)
+SELECT r.source, r.path, size, a AS range_start, least(1048576, size - a)::BIGINT AS range_length,
+       count(pl."offset")::BIGINT AS lines
+FROM r LEFT JOIN pl ON r.source = pl.source AND r.path = pl.path AND pl."offset" // 1048576 = a // 1048576
+GROUP BY ALL"""

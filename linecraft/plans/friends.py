@@ -9,7 +9,7 @@ from linecraft.operators import graph as ops
 from linecraft.operators import graph_algos as algos
 from linecraft.session import scratch_folder
 from linecraft.sources.lines import read_lines, read_table, visible_lines
-from linecraft.sources.sinks import refuse_overlap, write_kv_text
+from linecraft.sources.sinks import read_written_lines, refuse_overlap, write_kv_text
 
 
 def adjacency(spark: SparkSession, tables: str) -> DataFrame:
@@ -96,7 +96,7 @@ def run_friend_suggestion_job(spark: SparkSession, input_path: str, output_path:
         refuse_overlap(spark, table_path, input_path, output_path)
         suggestions.write.mode("overwrite").parquet(table_path)
         suggestions = spark.read.parquet(table_path)
-    labelled = suggestions.withColumn("_label", pair_label("a", "b")).orderBy("_label")
+    labelled = suggestions.withColumn("_label", pair_label("a", "b")).orderBy("_label", "mutual")
     write_kv_text(labelled, "_label", "mutual", output_path, mode="overwrite")
 
 
@@ -108,6 +108,13 @@ def friend_suggestion_job(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(f"{root}/pairs").select("a", "b", "mutual")
 
 
+def friend_suggestion_job_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Run the suggestion job into a fresh folder and read its text lines with their positions."""
+    out = scratch_folder(spark, "friend-suggestions")
+    run_friend_suggestion_job(spark, f"{tables.rstrip('/')}/friend_lines.parquet", out)
+    return read_written_lines(spark, out)
+
+
 # ---------------------------------------------------------------- DuckDB statements
 
 _ADJ_CTE = """WITH v AS (
@@ -140,6 +147,10 @@ SELECT a, b, co_listed::BIGINT AS co_listed, listings::BIGINT AS listings FROM c
 
 FRIEND_SUGGESTION_JOB_SQL = _ADJ_CTE + "SELECT a, b, mutual::BIGINT AS mutual FROM sug"
 
+FRIEND_SUGGESTION_JOB_LINES_SQL = _ADJ_CTE + """
+SELECT row_number() OVER (ORDER BY a || '-' || b, mutual) AS position,
+       a || '-' || b || chr(9) || mutual AS line FROM sug"""
+
 SUGGESTION_MUTUAL_NAMES_SQL = _ADJ_CTE + """,
 cw AS (SELECT owner, greatest(friends[i], friends[j]) AS a, least(friends[i], friends[j]) AS b
        FROM (SELECT owner, friends, i, unnest(range(i + 1, len(friends) + 1)) AS j FROM pos))

@@ -162,6 +162,11 @@ def daily_peaks(spark: SparkSession, tables: str) -> DataFrame:
     return ops.daily_peaks(daily_station_peaks(spark, tables))
 
 
+def station_hot_spells(spark: SparkSession, tables: str) -> DataFrame:
+    """Each station's spells of three or more dates in a row that reached 30 degrees."""
+    return ops.hot_spells(daily_station_peaks(spark, tables))
+
+
 def monthly_top_days_per_station(spark: SparkSession, tables: str, n: int = 2) -> DataFrame:
     """Per station and month, the ``n`` hottest dates; the earlier date wins a tie."""
     peaks = ops.with_calendar(daily_station_peaks(spark, tables))
@@ -436,6 +441,13 @@ FROM r WHERE why IS NOT NULL GROUP BY path, why"""
 DAILY_STATION_PEAKS_SQL = _PARSE_CTE + """
 SELECT code, location, date, temperature, readings::BIGINT AS readings FROM sp"""
 
+STATION_HOT_SPELLS_SQL = _PARSE_CTE + """,
+hot AS (SELECT *, date - row_number() OVER (PARTITION BY code ORDER BY date)::INTEGER AS run
+        FROM sp WHERE temperature >= 30)
+SELECT code, location, min(date) AS first_date, max(date) AS last_date, count(*)::INTEGER AS days,
+       max(temperature) AS temperature
+FROM hot GROUP BY code, location, run HAVING count(*) >= 3"""
+
 DAILY_PEAKS_SQL = _PARSE_CTE + """
 SELECT date, temperature, location, readings::BIGINT AS readings FROM dp"""
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linecraft.operators import text as ops
 from linecraft.session import scratch_folder
 from linecraft.sources.lines import read_lines, read_table, visible_lines
-from linecraft.sources.sinks import read_kv_text, refuse_overlap, write_kv_text
+from linecraft.sources.sinks import read_kv_text, read_written_lines, refuse_overlap, write_kv_text
 
 
 def corpus_lines(spark: SparkSession, tables: str) -> DataFrame:
@@ -51,6 +51,11 @@ def file_word_stats(spark: SparkSession, tables: str) -> DataFrame:
     return ops.file_word_stats(corpus_lines(spark, tables))
 
 
+def file_keywords(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten words that best characterise each corpus file."""
+    return ops.file_keywords(corpus_lines(spark, tables))
+
+
 def run_word_count_job(spark: SparkSession, input_path: str, output_path: str,
                        fmt: str = "parquet") -> None:
     """Count every token under ``input_path`` and write ``word<TAB>count`` lines to a new folder.
@@ -76,6 +81,13 @@ def word_count_job(spark: SparkSession, tables: str) -> DataFrame:
     return read_word_count_output(spark, out)
 
 
+def word_count_job_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Run the word-count job into a fresh folder and read its text lines with their positions."""
+    out = scratch_folder(spark, "word-count")
+    run_word_count_job(spark, f"{tables.rstrip('/')}/text_lines.parquet", out)
+    return read_written_lines(spark, out)
+
+
 # DuckDB statements of the same results, over the tables registered as views under their names.
 _VISIBLE_TEXT = (
     "WITH v AS (SELECT * FROM text_lines WHERE NOT regexp_matches(path, '(^|/)[_.][^/]*$'))"
@@ -120,6 +132,19 @@ FROM d GROUP BY path"""
 
 WORD_COUNT_JOB_SQL = WORD_COUNTS_SQL
 
+WORD_COUNT_JOB_LINES_SQL = f"""{_VISIBLE_TEXT},
+t AS (SELECT unnest(regexp_extract_all(line, {_TOKEN_RE})) AS word FROM v)
+SELECT row_number() OVER (ORDER BY word) AS position, word || chr(9) || count(*) AS line
+FROM t GROUP BY word"""
+
+FILE_KEYWORDS_SQL = f"""{_VISIBLE_TEXT},
+t AS (SELECT path, unnest(regexp_extract_all(line, {_TOKEN_RE})) AS word FROM v),
+c AS (SELECT path, word, count(*)::BIGINT AS count FROM t GROUP BY path, word),
+f AS (SELECT *, count(*) OVER (PARTITION BY word) AS files FROM c),
+s AS (SELECT *, round(count * ln((SELECT count(DISTINCT path) FROM t) / files), 6) AS score FROM f),
+r AS (SELECT *, row_number() OVER (PARTITION BY path ORDER BY score DESC, word) AS rn FROM s)
+SELECT path, rn::INTEGER AS rank, word, count, files, score FROM r WHERE rn <= 10"""
+
 
 def approx_word_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Estimated counts of every token with at least 0.1% of all tokens, in bounded memory."""
