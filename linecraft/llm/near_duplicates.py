@@ -14,6 +14,7 @@ are verified on the whole sets. Two rounds keep large groups of copies from givi
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -317,20 +318,36 @@ def _pair(one: Column, other: Column) -> list[Column]:
 def _apart(lists: DataFrame, roots: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """Pairs of a list's sets in different components that the sketches cannot rule out.
 
-    Lists with one component are left out. A long list is cut into blocks, and each pair of blocks is a
-    task's work of its own.
+    Sets are left out if all sets of a like size in their list are in their own component. A long list is
+    cut into blocks, and each pair of blocks is a task's work of its own.
     """
-    rooted = lists.join(roots, "member", "left").withColumn("root", F.coalesce("root", "member"))
+    # Sizes that are alike have the same level or neighbouring ones; the margin covers rounding.
+    step = max(math.log(100 / percent), 0.01) * (1 + 1e-9)
+    rooted = (
+        lists.join(roots, "member", "left")
+        .withColumn("root", F.coalesce("root", "member"))
+        .withColumn("level", F.floor(F.log("n") / step).cast("int"))
+    )
+    levels = rooted.groupBy("token", "level").agg(
+        F.min("root").alias("a"), F.max("root").alias("b"), F.count("*").alias("rows")
+    )
+
+    def mixes(one: Column, other: Column) -> Column:
+        return (F.abs(one.level - other.level) <= 1) & ((other.a != one.a) | (other.b != one.a))
+
+    # A list has few levels, however many sets it holds.
     mixed = (
-        rooted.groupBy("token")
-        .agg(F.min("root").alias("a"), F.max("root").alias("b"), F.count("*").alias("rows"))
-        .filter("a != b")
-        .select("token", F.ceil(F.col("rows") / LIST_BLOCK).cast("int").alias("blocks"))
+        levels.groupBy("token")
+        .agg(F.collect_list(F.struct("level", "a", "b", "rows")).alias("all"))
+        .select("token", F.filter("all", lambda one: F.exists("all", lambda other: mixes(one, other))).alias("kept"))
+        .filter(F.size("kept") > 0)
+        .withColumn("rows", F.aggregate("kept", F.lit(0).cast("long"), lambda total, one: total + one.rows))
+        .select("token", F.ceil(F.col("rows") / LIST_BLOCK).cast("int").alias("blocks"), F.explode("kept.level").alias("level"))
     )
     block = F.pmod(F.xxhash64("member"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     rows = (
-        rooted.join(mixed, "token")
+        rooted.join(mixed, ["token", "level"])
         .select("token", "member", "n", "root", block.alias("block"), other.alias("other"))
         .select("token", "member", "n", "root", "block", *_pair(F.col("block"), F.col("other")))
         .join(members.select("member", "sketch"), "member")
