@@ -177,6 +177,28 @@ def suggestions_top_n(suggestions: DataFrame, n: int = 10) -> DataFrame:
     return ranked.select("person", F.col("rank").cast("int").alias("rank"), "suggested", "mutual")
 
 
+def suggestion_backtest(stats: DataFrame, n: int = 10) -> DataFrame:
+    """``(person, links, co_listed, found)``: how many existing links the suggestions would have found.
+
+    ``stats`` has the columns of :func:`pair_stats` and is read twice. A linked person counts as found if
+    they would rank among the first ``n`` suggestions with that one link unknown, which is the case when
+    they come before the present ``n``-th suggestion or there are fewer.
+    """
+    open_pairs = stats.filter((F.col("listings") == 0) & (F.col("co_listed") > 0))
+    best = suggestions_top_n(open_pairs.select("a", "b", F.col("co_listed").alias("mutual")), n)
+    last = best.filter(F.col("rank") == n).select("person", "suggested", "mutual")
+    sides = F.array(F.struct(F.col("a").alias("person"), F.col("b").alias("friend")),
+                    F.struct(F.col("b").alias("person"), F.col("a").alias("friend")))
+    linked = stats.filter((F.col("listings") > 0) & (F.col("a") != F.col("b"))).select(
+        F.inline(sides), "co_listed")
+    ahead = (F.col("mutual").isNull() | (F.col("co_listed") > F.col("mutual"))
+             | ((F.col("co_listed") == F.col("mutual")) & (F.col("friend") < F.col("suggested"))))
+    listed = F.col("co_listed") > 0
+    return linked.join(last, "person", "left").groupBy("person").agg(
+        F.count("*").alias("links"), F.count_if(listed).alias("co_listed"),
+        F.count_if(listed & ahead).alias("found"))
+
+
 def friend_degrees(adjacency: DataFrame) -> DataFrame:
     """Per owner: ``lines``, ``listed`` (friends over all lines), ``distinct_friends`` and
     ``listed_by`` (distinct other owners whose lines list this owner)."""

@@ -205,3 +205,80 @@ def hot_spells(station_peaks: DataFrame, least: int = 30, days: int = 3) -> Data
         F.min("date").alias("first_date"), F.max("date").alias("last_date"),
         F.count("*").cast("int").alias("days"), F.max("temperature").alias("temperature"))
     return runs.filter(F.col("days") >= days).drop("_run")
+
+
+#: Faults that stop a strict run. A line without a valid date is skipped there, whatever else it has.
+BLOCKING = ("blank", "missing_field", "bad_temperature", "unknown_code")
+
+
+def strict_blockers(located: DataFrame) -> DataFrame:
+    """``(path, offset, line, reason, blocking)``: each file's first line that stops a strict run.
+
+    ``blocking`` counts such lines of the file. Repeated deliveries of a line count once.
+    """
+    faults = located.filter(F.col("reason").isin(*BLOCKING))
+    once = faults.groupBy("path", "offset").agg(F.min(F.struct("line", "reason")).alias("_fault"))
+    first = F.min(F.struct("offset", "_fault")).alias("_first")
+    return once.groupBy("path").agg(first, F.count("*").alias("blocking")).select(
+        "path", "_first.offset", "_first._fault.line", "_first._fault.reason", "blocking")
+
+
+def arrival_marks(parsed: DataFrame) -> DataFrame:
+    """``(arrived_at, mark)``: the latest reading date that had arrived before each time of arrival.
+
+    A date after its own arrival counts as the date of arrival, so one impossible date in the future
+    does not move the mark for good. The first arrival has no mark.
+    """
+    day = utc_date("arrived_at")
+    times = accepted(parsed).groupBy("arrived_at").agg(F.max(F.least("date", day)).alias("_latest"))
+    times = times.withColumn("_day", day)
+    # One row per calendar date of arrival, so the window without groups stays small.
+    before = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = times.groupBy("_day").agg(F.max("_latest").alias("_latest"))
+    days = days.select("_day", F.max("_latest").over(before).alias("_earlier"))
+    within = Window.partitionBy("_day").orderBy("arrived_at").rowsBetween(Window.unboundedPreceding, -1)
+    # greatest() skips nulls.
+    return times.withColumn("_same", F.max("_latest").over(within)).join(days, "_day").select(
+        "arrived_at", F.greatest("_same", "_earlier").alias("mark"))
+
+
+def dropped_by_lateness(parsed: DataFrame, days: int = 7) -> DataFrame:
+    """Accepted rows dated more than ``days`` before the mark of their arrival, with that ``mark``.
+
+    No mark lies after the date of arrival, so only rows late by that measure are joined.
+    """
+    late = accepted(parsed).filter(F.datediff(utc_date("arrived_at"), "date") > days)
+    return late.join(arrival_marks(parsed), "arrived_at").filter(F.datediff("mark", "date") > days)
+
+
+def restated_days(parsed: DataFrame, lookup: DataFrame, n: int = 2, close_day: int = 8) -> DataFrame:
+    """What late files changed in the first ``n`` dates of each month.
+
+    A month is published from the rows that arrived before day ``close_day`` of the next month, in UTC.
+    Each row is a date that either result has and the other lacks or gives differently:
+    ``published_temperature`` and ``published_location`` before, ``temperature`` and ``location`` now.
+    Both results come from one pass over the readings.
+    """
+    closes = F.date_add(F.add_months(F.trunc("date", "month"), 1), close_day - 1)
+    in_time = F.when(utc_date("arrived_at") < closes, F.col("temperature"))
+    per_day = accepted(parsed).groupBy("code", "date").agg(
+        F.max("temperature").alias("_all"), F.max(in_time).alias("_in_time"))
+    results = F.array(*[F.struct(F.lit(published).alias("published"), F.col(name).alias("temperature"))
+                        for published, name in ((False, "_all"), (True, "_in_time"))])
+    peaks = (
+        per_day.join(lookup.select("code", "location"), "code")
+        .select("date", "location", F.inline(results))
+        .filter(F.col("temperature").isNotNull())
+        .groupBy("published", "date")
+        .agg(F.min(F.struct(coldness().alias("neg"), "location")).alias("_best"))
+    )
+    top = top_n_per_group(with_calendar(peaks), ["published", "year", "month"], [F.col("day").asc()], n)
+    sides = top.groupBy("year", "month", "day").agg(
+        F.max(F.when(F.col("published"), F.col("_best"))).alias("_old"),
+        F.max(F.when(~F.col("published"), F.col("_best"))).alias("_new"))
+    return sides.filter(~F.col("_old").eqNullSafe(F.col("_new"))).select(
+        "year", "month", "day",
+        (-F.col("_old.neg")).cast("int").alias("published_temperature"),
+        F.col("_old.location").alias("published_location"),
+        (-F.col("_new.neg")).cast("int").alias("temperature"),
+        F.col("_new.location").alias("location"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linecraft.functions.pairs import pair_label
 from linecraft.operators import graph as ops
 from linecraft.operators import graph_algos as algos
-from linecraft.session import scratch_folder
+from linecraft.session import scratch_folder, stored
 from linecraft.sources.lines import read_lines, read_table, visible_lines
 from linecraft.sources.sinks import read_written_lines, refuse_overlap, write_kv_text
 
@@ -81,6 +81,16 @@ def friend_distances(spark: SparkSession, tables: str, source: str = "u1") -> Da
     return algos.friend_distances(adjacency(spark, tables), source)
 
 
+def friend_influence(spark: SparkSession, tables: str) -> DataFrame:
+    """Each person's influence in the directed graph of who lists whom."""
+    return algos.friend_influence(adjacency(spark, tables))
+
+
+def suggestion_backtest(spark: SparkSession, tables: str) -> DataFrame:
+    """How many of each person's links their first ten suggestions would have proposed."""
+    return ops.suggestion_backtest(stored(ops.pair_stats(adjacency(spark, tables)), "pair-stats"))
+
+
 def run_friend_suggestion_job(spark: SparkSession, input_path: str, output_path: str,
                               fmt: str = "parquet", table_path: str | None = None) -> None:
     """Write ``a-b<TAB>mutual`` lines, ordered by the label's bytes, replacing older output.
@@ -164,6 +174,19 @@ rk AS (SELECT *, row_number() OVER (PARTITION BY person ORDER BY mutual DESC, su
        FROM both_)
 SELECT person, rn::INTEGER AS rank, suggested, mutual::BIGINT AS mutual FROM rk WHERE rn <= 10"""
 
+SUGGESTION_BACKTEST_SQL = _ADJ_CTE + """,
+open_ AS (SELECT a AS person, b AS other, mutual FROM sug WHERE a <> b
+          UNION ALL SELECT b, a, mutual FROM sug WHERE a <> b),
+link AS (SELECT src AS person, dst AS friend, coalesce(co_listed, 0) AS c
+         FROM arc LEFT JOIN cc ON cc.a = greatest(src, dst) AND cc.b = least(src, dst)),
+ahead AS (SELECT l.person, l.friend, l.c, count(o.other) AS better
+          FROM link l LEFT JOIN open_ o ON o.person = l.person
+            AND (o.mutual > l.c OR (o.mutual = l.c AND o.other < l.friend))
+          GROUP BY ALL)
+SELECT person, count(*)::BIGINT AS links, count(*) FILTER (WHERE c > 0)::BIGINT AS co_listed,
+       count(*) FILTER (WHERE c > 0 AND better < 10)::BIGINT AS found
+FROM ahead GROUP BY person"""
+
 FRIEND_DEGREES_SQL = _ADJ_CTE + """,
 o AS (SELECT owner, count(*) AS lines, sum(len(friends)) AS listed FROM adj GROUP BY owner),
 d AS (SELECT owner, count(DISTINCT friend) AS distinct_friends FROM lst GROUP BY owner),

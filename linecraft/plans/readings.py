@@ -194,6 +194,22 @@ def monthly_top_days(spark: SparkSession, tables: str, rank_by: str, n: int = 2)
 
 # ---------------------------------------------------------------- file jobs
 
+def strict_mode_blockers(spark: SparkSession, tables: str) -> DataFrame:
+    """Each file's first line that stops a strict monthly run, with the number of such lines."""
+    return ops.strict_blockers(_located(spark, tables))
+
+
+def reading_lines_arrival_order(spark: SparkSession, tables: str) -> DataFrame:
+    """Readings that a seven-day lateness limit drops when files are taken as they arrived."""
+    return ops.dropped_by_lateness(parsed_readings(spark, tables)).select(
+        "path", "offset", "date", "arrived_at", "mark")
+
+
+def monthly_restatement_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Corrections to each month's published two earliest days."""
+    return ops.restated_days(parsed_readings(spark, tables), lookup_table(spark, tables))
+
+
 def _job_inputs(spark, readings_path, lookup_path, fmt, lookup_fmt):
     lines = visible_lines(read_lines(spark, readings_path, fmt))
     lookup = station_lookup(read_lookup_lines(spark, lookup_path, lookup_fmt))
@@ -203,18 +219,24 @@ def _job_inputs(spark, readings_path, lookup_path, fmt, lookup_fmt):
 def run_monthly_top_days_job(spark: SparkSession, readings_path: str, lookup_path: str,
                              output_path: str, *, rank_by: str, n: int = 2,
                              quarantine_path: str | None = None, fmt: str = "parquet",
-                             lookup_fmt: str = "parquet") -> None:
+                             lookup_fmt: str = "parquet", strict: bool = False) -> None:
     """Write each month's top dates as ``year-month-day@location<TAB>temperature`` lines.
 
     ``rank_by="earliest"`` orders lines by date; ``"hottest"`` by year and month, hotter date
     first. Rejected and unknown-code lines go to ``quarantine_path`` (default: the output path
     with ``-quarantine`` appended) with their reason. Both outputs are replaced on a rerun.
+
+    With ``strict``, any fault but a missing date raises a ValueError that names the first such line
+    of the first file, before anything is written.
     """
     quarantine_path = quarantine_path or output_path.rstrip("/") + "-quarantine"
     refuse_overlap(spark, output_path, readings_path, lookup_path)
     refuse_overlap(spark, quarantine_path, readings_path, lookup_path, output_path)
     parsed, lookup = _job_inputs(spark, readings_path, lookup_path, fmt, lookup_fmt)
     located = ops.locate(parsed, lookup)
+    blocker = ops.strict_blockers(located).orderBy("path").first() if strict else None
+    if blocker:
+        raise ValueError(f"{blocker.path}, offset {blocker.offset}: {blocker.reason}: {blocker.line!r}")
     rejects = located.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
     rejects.write.mode("overwrite").parquet(quarantine_path)
     top = ops.monthly_top_days(parsed, lookup, rank_by=rank_by, n=n)
@@ -342,6 +364,14 @@ def readings_by_year_job(spark: SparkSession, tables: str) -> DataFrame:
                        "temperature", "position")
 
 
+def text_ingest(spark: SparkSession, readings_path: str, lookup_path: str) -> DataFrame:
+    """Run the ingest job on plain text files into fresh folders and read the good-row table back."""
+    root = scratch_folder(spark, "readings-text-ingest")
+    run_readings_ingest_job(spark, readings_path, lookup_path, f"{root}/good", f"{root}/quarantine",
+                            fmt="text", lookup_fmt="text")
+    return read_good_readings(spark, f"{root}/good").withColumnRenamed("path", "file").drop("offset")
+
+
 # ---------------------------------------------------------------- DuckDB statements
 # The same results in DuckDB's dialect, over the tables registered as views under their names.
 
@@ -488,3 +518,31 @@ SELECT year(date)::INTEGER AS year, month(date)::INTEGER AS month, day(date)::IN
        row_number() OVER (PARTITION BY year(date) ORDER BY month(date), day(date), temperature DESC)
          AS position
 FROM good"""
+
+STRICT_MODE_BLOCKERS_SQL = _PARSE_CTE + """,
+faults AS (SELECT DISTINCT path, "offset", line, coalesce(reason, 'unknown_code') AS reason
+           FROM p LEFT JOIN lk ON lk.code = p.f2
+           WHERE reason <> 'bad_date' OR (reason IS NULL AND lk.code IS NULL))
+SELECT path, min("offset") AS "offset", arg_min(line, "offset") AS line, arg_min(reason, "offset") AS reason,
+       count(*)::BIGINT AS blocking
+FROM faults GROUP BY path"""
+
+READING_LINES_ARRIVAL_ORDER_SQL = _PARSE_CTE + """
+SELECT path, "offset", date, arrived_at, mark FROM (
+  SELECT *, max(least(date, CAST(timezone('UTC', arrived_at) AS DATE))) OVER (ORDER BY arrived_at
+    RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS mark FROM acc)
+WHERE mark - date > 7"""
+
+MONTHLY_RESTATEMENT_JOB_SQL = _PARSE_CTE + """,
+timely AS (SELECT *, timezone('UTC', arrived_at)
+             < date_trunc('month', date) + INTERVAL 1 MONTH + INTERVAL 7 DAY AS in_time FROM good),
+old AS (SELECT date, max(temperature) AS t, first(location ORDER BY temperature DESC, location) AS l
+        FROM timely WHERE in_time GROUP BY date
+        QUALIFY row_number() OVER (PARTITION BY date_trunc('month', date) ORDER BY date) <= 2),
+new AS (SELECT date, max(temperature) AS t, first(location ORDER BY temperature DESC, location) AS l
+        FROM timely GROUP BY date
+        QUALIFY row_number() OVER (PARTITION BY date_trunc('month', date) ORDER BY date) <= 2)
+SELECT year(date)::INTEGER AS year, month(date)::INTEGER AS month, day(date)::INTEGER AS day,
+       old.t AS published_temperature, old.l AS published_location, new.t AS temperature, new.l AS location
+FROM old FULL JOIN new USING (date)
+WHERE old.t IS DISTINCT FROM new.t OR old.l IS DISTINCT FROM new.l"""
