@@ -26,7 +26,11 @@ def lenient_date(text: Column) -> Column:
     is 2021-03-02, month 13 rolls into the next year and day 0 into the previous month. The year is
     taken literally, so ``112`` is year 112. NULL when the text does not start with such a date.
     """
-    parts = F.split(lenient_date_match(text), "-")
+    return rolled_date(F.split(lenient_date_match(text), "-"))
+
+
+def rolled_date(parts: Column) -> Column:
+    """The date of an array of year, month and day as text, by the rules of :func:`lenient_date`."""
     y = F.get(parts, 0).cast("int")
     m = F.get(parts, 1).cast("int")
     d = F.get(parts, 2).cast("int")

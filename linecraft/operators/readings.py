@@ -18,9 +18,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linecraft.functions.dates import coldness, lenient_date_match, strict_int
+from linecraft.functions.dates import coldness, lenient_date, lenient_date_match, rolled_date, strict_int
 from linecraft.functions.text import tab_fields
-from linecraft.operators.relational import fence, top_n_per_group
+from linecraft.operators.relational import fence, lookup_join, top_n_per_group
 
 REASONS = ("blank", "bad_date", "missing_field", "bad_temperature", "unknown_code")
 
@@ -40,12 +40,8 @@ def type_readings(lines: DataFrame, line: str = "line") -> DataFrame:
     picked = split.withColumns({
         "_n": F.size(f), "_f1": F.get(f, 0), "code": F.get(f, 1), "_f3": F.get(f, 2)})
     matched = picked.withColumn("_parts", F.split(lenient_date_match(F.col("_f1")), "-"))
-    p = F.col("_parts")
     dated = matched.withColumns({
-        "parsed_date": F.date_add(
-            F.add_months(F.make_date(F.get(p, 0).cast("int"), F.lit(1), F.lit(1)),
-                         F.get(p, 1).cast("int") - 1),
-            F.get(p, 2).cast("int") - 1),
+        "parsed_date": rolled_date(F.col("_parts")),
         "raw_temperature": strict_int(F.col("_f3")),
     })
     reason = (
@@ -97,7 +93,7 @@ def locate(parsed: DataFrame, lookup: DataFrame) -> DataFrame:
     row never gives two rows. The lookup side is small (one row per station); Spark broadcasts it
     when its estimated size is under the broadcast threshold and shuffles otherwise.
     """
-    joined = parsed.join(lookup.select("code", "location"), on="code", how="left")
+    joined = lookup_join(parsed, lookup.select("code", "location"), "code", missing="keep")
     reason = F.coalesce(
         F.col("reason"), F.when(F.col("location").isNull(), F.lit("unknown_code"))
     )
@@ -107,7 +103,7 @@ def locate(parsed: DataFrame, lookup: DataFrame) -> DataFrame:
 
 def good_readings(parsed: DataFrame, lookup: DataFrame) -> DataFrame:
     """Accepted rows whose code the lookup knows, with their location."""
-    return accepted(parsed).join(lookup.select("code", "location"), on="code", how="inner")
+    return lookup_join(accepted(parsed), lookup.select("code", "location"), "code", missing="drop")
 
 
 def daily_station_peaks(parsed: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -118,7 +114,7 @@ def daily_station_peaks(parsed: DataFrame, lookup: DataFrame) -> DataFrame:
     per_day = accepted(parsed).groupBy("code", "date").agg(
         F.max("temperature").alias("temperature"), F.count("*").alias("readings")
     )
-    located = per_day.join(lookup.select("code", "location"), on="code", how="inner")
+    located = lookup_join(per_day, lookup.select("code", "location"), "code", missing="drop")
     return located.select("code", "location", "date", "temperature", "readings")
 
 
@@ -179,12 +175,7 @@ def with_calendar_date(df: DataFrame, text: str, date: str = "date") -> DataFram
     The text must start with ``y-m-d`` (1 to 4 ASCII digits each, optional leading spaces);
     what follows is ignored and out-of-range months and days roll over. NULL otherwise.
     """
-    parts = F.split(lenient_date_match(F.col(text)), "-")
-    parsed = F.date_add(
-        F.add_months(F.make_date(F.get(parts, 0).cast("int"), F.lit(1), F.lit(1)),
-                     F.get(parts, 1).cast("int") - 1),
-        F.get(parts, 2).cast("int") - 1)
-    return with_calendar(fence(df.withColumn(date, parsed), [date]), date)
+    return with_calendar(fence(df.withColumn(date, lenient_date(F.col(text))), [date]), date)
 
 
 def utc_date(ts: Column | str) -> Column:
@@ -266,7 +257,7 @@ def restated_days(parsed: DataFrame, lookup: DataFrame, n: int = 2, close_day: i
     results = F.array(*[F.struct(F.lit(published).alias("published"), F.col(name).alias("temperature"))
                         for published, name in ((False, "_all"), (True, "_in_time"))])
     peaks = (
-        per_day.join(lookup.select("code", "location"), "code")
+        lookup_join(per_day, lookup.select("code", "location"), "code", missing="drop")
         .select("date", "location", F.inline(results))
         .filter(F.col("temperature").isNotNull())
         .groupBy("published", "date")

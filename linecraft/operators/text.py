@@ -28,13 +28,13 @@ def line_tokens(lines: DataFrame, text: str = "line") -> DataFrame:
 
 def word_count(lines: DataFrame, text: str = "line") -> DataFrame:
     """``(word, count)``: occurrences of every distinct token; the counts sum to the token total."""
-    words = lines.select(F.explode(tokens(text)).alias("word"))
+    words = tokenize(lines.select(text), text)
     return sum_by_key(words, "word", name="count")
 
 
 def word_count_by_file(lines: DataFrame, text: str = "line") -> DataFrame:
     """``(path, word, count)``: token counts per input file; a second delivery counts again."""
-    words = lines.select("path", F.explode(tokens(text)).alias("word"))
+    words = tokenize(lines.select("path", text), text)
     return sum_by_key(words, ["path", "word"], name="count")
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from linecraft.functions.dates import coldness
 from linecraft.functions.pairs import day_label
 from linecraft.operators import readings as ops
+from linecraft.operators.relational import order_by_key, sort_within_groups
 from linecraft.session import cut_lineage, scratch_folder
 from linecraft.sources.lines import read_lines, read_table, visible_lines
 from linecraft.sources.lookup import lookup_conflicts, read_lookup_lines, station_lookup
@@ -237,11 +238,10 @@ def run_monthly_top_days_job(spark: SparkSession, readings_path: str, lookup_pat
     blocker = ops.strict_blockers(located).orderBy("path").first() if strict else None
     if blocker:
         raise ValueError(f"{blocker.path}, offset {blocker.offset}: {blocker.reason}: {blocker.line!r}")
-    rejects = located.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
-    rejects.write.mode("overwrite").parquet(quarantine_path)
+    _, rejects = ops.split_rejects(located)
+    rejects.select(*QUARANTINE_COLUMNS).write.mode("overwrite").parquet(quarantine_path)
     top = ops.monthly_top_days(parsed, lookup, rank_by=rank_by, n=n)
-    ordered = top.orderBy("year", "month", "day") if rank_by == "earliest" else \
-        top.orderBy("year", "month", "rank")
+    ordered = order_by_key(top, "year", "month", "day" if rank_by == "earliest" else "rank")
     label = F.concat_ws("\t", day_label("year", "month", "day", "location"),
                         F.col("temperature").cast("string"))
     write_lines(ordered, label, output_path, mode="overwrite")
@@ -295,10 +295,9 @@ def run_readings_ingest_job(spark: SparkSession, readings_path: str, lookup_path
     refuse_overlap(spark, good_path, quarantine_path)
     parsed, lookup = _job_inputs(spark, readings_path, lookup_path, fmt, lookup_fmt)
     located = ops.locate(parsed, lookup)
-    good = located.filter(F.col("reason").isNull()).select(*GOOD_COLUMNS)
-    write_by_year(good.hint("rebalance", "year"), good_path, mode="overwrite")
-    rejects = located.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
-    rejects.write.mode("overwrite").parquet(quarantine_path)
+    good, rejects = ops.split_rejects(located)
+    write_by_year(good.select(*GOOD_COLUMNS).hint("rebalance", "year"), good_path, mode="overwrite")
+    rejects.select(*QUARANTINE_COLUMNS).write.mode("overwrite").parquet(quarantine_path)
 
 
 def readings_ingest_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -327,8 +326,7 @@ def readings_by_year(good: DataFrame) -> DataFrame:
     # The last key splits readings that tie on all others, however many they are.
     rows = good.select("year", F.month("date").alias("month"), F.dayofmonth("date").alias("day"),
                        "location", "temperature", F.xxhash64(*good.columns).alias("_tie"))
-    key = [F.col("year"), F.col("month"), F.col("day"), F.col("temperature").desc(), F.col("_tie")]
-    ordered = rows.repartitionByRange(*key).sortWithinPartitions(*key)
+    ordered = sort_within_groups(rows, ["year"], ["month", "day", F.col("temperature").desc(), "_tie"])
     fixed = cut_lineage(ordered.withColumn("_id", F.monotonically_increasing_id()))
     fixed = fixed.withColumns({
         "_part": F.shiftright("_id", 33),
