@@ -2,8 +2,8 @@
 
 Texts are cut into units at line ends and after sentences. Units are compared by a hash of their words, so
 case, punctuation and spacing do not matter. Of equal units the first by document and place
-stays. Later ones are removed where they form a passage of enough words; a short phrase that recurs by
-itself is left alone. Offsets refer to the original text.
+stays, and later ones are removed. A caller can ask for a least number of words, so that short phrases
+that recur by themselves are left alone. Offsets refer to the original text.
 """
 
 from __future__ import annotations
@@ -32,7 +32,8 @@ from linecraft.llm.textblocks import (
 )
 from linecraft.session import scratch_folder
 
-#: Words that a repeated passage needs to be removed, counted in its units of at least UNIT_WORDS.
+#: Words that a repeated passage needs to be removed if the caller names no other minimum, counted in its
+#: units of at least UNIT_WORDS.
 LEAST_WORDS = 18
 UNIT_WORDS = 4
 _STOPS = np.zeros(256, dtype=bool)
@@ -139,7 +140,8 @@ def remove_repeats(docs: DataFrame, carry: list[str], least_words: int = LEAST_W
 
     ``docs`` has whole-number ids in ``doc_id``; the lowest id keeps a passage. Spans are in code points of
     the original text. Null and empty texts become empty. Copies of a row stay alike: a passage that only
-    they share is kept in all of them.
+    they share is kept in all of them. With ``least_words`` 0 every repeated line and sentence goes, however
+    short.
     """
     spark = docs.sparkSession
     new = StructType(
@@ -174,6 +176,6 @@ def remove_repeats(docs: DataFrame, carry: list[str], least_words: int = LEAST_W
 
 
 def repeat_report(docs: DataFrame) -> DataFrame:
-    """Each document's text without repeated passages, and what was taken out."""
-    found = remove_repeats(docs.select("doc_id", "text"), ["doc_id"])
+    """Each document's text without any line or sentence that came before, and what was taken out."""
+    found = remove_repeats(docs.select("doc_id", "text"), ["doc_id"], least_words=0)
     return found.select("doc_id", "text", "removed", F.size("removed").alias("n_removed"))
