@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from linecraft.llm.leaks import leak_report
-from linecraft.llm.near_duplicates import near_duplicates
+from linecraft.llm.near_duplicates import near_duplicate_links
 from linecraft.llm.pieces import piece_report, read_model
 from linecraft.llm.quality import quality_report
 from linecraft.llm.repeats import repeat_report
@@ -65,8 +65,8 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with its group of near duplicates."""
-    return near_duplicates(_table(spark, folder, "documents"))
+    """Every document with its group of near duplicates and its number of links."""
+    return near_duplicate_links(_table(spark, folder, "documents"))
 
 
 def distinct_passages(spark: SparkSession, folder: str) -> DataFrame:

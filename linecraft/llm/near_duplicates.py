@@ -9,6 +9,9 @@ are verified on the whole sets. Two rounds keep large groups of copies from givi
    joins most members of a large group of copies.
 2. Pairs that are still in different components are compared by a sketch whose distance is never
    above the true one. Only pairs that the sketch cannot rule out are verified.
+
+The rounds find every component, but not every link within one. Where the number of links is asked for, all
+pairs of sets within a component are compared, in blocks that give counts instead of pairs.
 """
 
 from __future__ import annotations
@@ -44,6 +47,11 @@ SKETCH_BITS = 1024
 WIDE_BITS = 16384
 #: Sets of one list that a task pairs at a time.
 LIST_BLOCK = 4096
+#: Sets and shingles of one component that are compared at a time.
+COUNT_SETS = 2048
+COUNT_SHINGLES = 1 << 20
+#: Shingles that are counted in one matrix product.
+COUNT_WIDTH = 2048
 WORD_BYTES = np.ones(256, dtype=bool)
 WORD_BYTES[[9, 10, 11, 12, 13, 32]] = False
 
@@ -207,7 +215,8 @@ def _sets(docs: DataFrame, wanted: DataFrame, shingle: int) -> DataFrame:
     """``(member, tokens)``: the shingles of the documents whose ids ``wanted`` has.
 
     A fixed number of flags, set by the hash of the ids, picks the texts to cut into shingles again, so no
-    text is shuffled. A text that is picked by chance is a set that nothing asks for.
+    text is shuffled. A text that is picked by chance is a set that nothing asks for, or a copy of one that is
+    asked for. A task gives each set once.
     """
     flag = F.pmod(F.xxhash64("doc_id"), F.lit(1 << FLAG_BITS)).cast("int")
     flags = np.zeros(1 << FLAG_BITS, dtype=bool)
@@ -216,12 +225,16 @@ def _sets(docs: DataFrame, wanted: DataFrame, shingle: int) -> DataFrame:
 
     def picked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chosen = np.unpackbits(np.frombuffer(packed, dtype=np.uint8)).astype(bool)
+        seen = set()
         for batch in batches:
             texts = batch.column(0).filter(pa.array(chosen[batch.column(1).to_numpy()]))
             members, tokens = [], []
             for own in shingle_sets(texts, shingle):
-                members.append(_digest(own, len(own)))
-                tokens.append(own.tobytes())
+                member = _digest(own, len(own))
+                if member not in seen:
+                    seen.add(member)
+                    members.append(member)
+                    tokens.append(own.tobytes())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(members, pa.int64()), pa.array(tokens, pa.binary())], ["member", "tokens"]
             )
@@ -402,14 +415,98 @@ def _apart(lists: DataFrame, roots: DataFrame, members: DataFrame, percent: int)
     return ordered.sortWithinPartitions("token", "low", "high").mapInArrow(run, "low long, high long").distinct()
 
 
-def near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle: int = SHINGLE) -> DataFrame:
-    """``(doc_id, n_shingles, component_id)`` for every row of ``docs``.
+def _alike_rows(group: pa.Table, percent: int) -> pa.RecordBatch:
+    """``(member, links)``: for each set of two blocks, the rows of the sets in the other that are alike.
 
-    ``component_id`` is the least ``doc_id`` that links lead to, the row's own included. Words are what
-    white space separates, with A-Z lowered. Documents with equal sets are linked. A null text, an empty
-    one and one of white space only have no shingles and no links. Repeated rows keep their number.
-    Shingles and sets are compared by 64-bit hashes.
+    ``group`` has the columns low, high, block, member, copies and tokens. Where both blocks are the same, its
+    sets are compared with each other.
     """
+    members, first = np.unique(group.column("member").to_numpy(), return_index=True)
+    group = group.take(pa.array(first))
+    copies, block = group.column("copies").to_numpy(), group.column("block").to_numpy()
+    sets = [np.frombuffer(t.as_buffer(), dtype=np.uint64) for t in group.column("tokens")]
+    sizes = np.array([len(own) for own in sets])
+    tokens, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+    order = np.argsort(tokens, kind="stable")
+    tokens, owner = tokens[order], owner[order]
+    _, column, count = np.unique(tokens, return_inverse=True, return_counts=True)
+    # A shingle that only one set has is in no intersection.
+    several = count > 1
+    owner, column = owner[several[column]], (np.cumsum(several) - 1)[column[several[column]]]
+    low, high = group.column("low")[0].as_py(), group.column("high")[0].as_py()
+    ones, others = np.flatnonzero(block == low), np.flatnonzero(block == high)
+    both = np.zeros((len(ones), len(others)), dtype=np.int64)
+    for start in range(0, int(several.sum()), COUNT_WIDTH):
+        begin, end = np.searchsorted(column, [start, start + COUNT_WIDTH])
+        has = np.zeros((len(sets), COUNT_WIDTH), dtype=np.float32)
+        has[owner[begin:end], column[begin:end] - start] = 1
+        both += (has[ones] @ has[others].T).astype(np.int64)
+    alike = 100 * both >= percent * (sizes[ones][:, None] + sizes[others] - both)
+    links = np.zeros(len(sets), dtype=np.int64)
+    if low == high:
+        np.fill_diagonal(alike, False)
+    else:
+        links[others] = copies[ones] @ alike
+    links[ones] = alike @ copies[others]
+    return pa.RecordBatch.from_arrays([pa.array(members), pa.array(links)], ["member", "links"])
+
+
+def _link_counts(
+    docs: DataFrame, members: DataFrame, links: DataFrame, roots: DataFrame, percent: int, shingle: int
+) -> DataFrame:
+    """``(member, n_links)``: how many other rows each row of a set is linked to.
+
+    All links are within components. If the verified ``links`` join all sets of a component with each other,
+    they give the counts. All pairs of the other components' sets are compared. A large component is cut into
+    blocks, and each pair of blocks is a task's work of its own.
+    """
+    known = links.distinct().join(roots.withColumnRenamed("member", "low"), "low").groupBy("root").agg(F.count("*").alias("known"))
+    rooted = members.select("member", "n", "doc_id", "copies").join(roots, "member")
+    blocks = F.greatest(F.count("*") / COUNT_SETS, F.sum("n") / COUNT_SHINGLES)
+    groups = rooted.groupBy("root").agg(
+        F.count("*").alias("sets"), F.sum("copies").alias("rows"), F.ceil(blocks).cast("int").alias("blocks")
+    )
+    whole = F.col("known") * 2 == F.col("sets") * (F.col("sets") - 1)
+    placed = stored(
+        rooted.join(groups.join(known, "root").withColumn("whole", whole), "root").select(
+            "root", "member", "doc_id", "copies", "rows", "blocks", "whole"
+        ),
+        "component-sets",
+    )
+    told = placed.filter("whole").select("member", (F.col("rows") - F.col("copies")).alias("links"))
+    asked = placed.filter("not whole")
+    block = F.pmod(F.xxhash64("member"), F.col("blocks")).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    pairs = (
+        asked.join(_sets(docs, asked, shingle), "member")
+        .select("root", "member", "copies", "tokens", block.alias("block"), other.alias("other"))
+        .select("root", *_pair(F.col("block"), F.col("other")), "block", "member", "copies", "tokens")
+    )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            table = pa.Table.from_batches([batch])
+            held = table if held is None else pa.concat_tables([held, table])
+            keys = np.stack([held.column(i).to_numpy() for i in range(3)])
+            cuts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1).tolist()]
+            for start, end in zip(cuts, cuts[1:], strict=False):
+                yield _alike_rows(held.slice(start, end - start), percent)
+            held = held.slice(cuts[-1])
+        if held is not None:
+            yield _alike_rows(held, percent)
+
+    ordered = pairs.repartition("root", "low", "high").sortWithinPartitions("root", "low", "high")
+    counted = ordered.mapInArrow(run, "member long, links long").groupBy("member").agg(F.sum("links").alias("links"))
+    # Rows with an equal set are linked too.
+    number = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
+    return members.join(told.unionByName(counted), "member", "left").select("member", number.alias("n_links"))
+
+
+def _joined(docs: DataFrame, percent: int, shingle: int) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """The rows with their sets, the distinct sets, the verified links and each linked set's root."""
     # Written once, since every later step reads from it.
     rows = stored(_prefixes(docs, frequency_ranks(docs), percent, shingle), "shingle-prefixes")
     members = stored(
@@ -417,6 +514,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle: int = SHIN
         .groupBy("member", "group", "n")
         .agg(
             F.min("doc_id").alias("doc_id"),
+            F.count("*").alias("copies"),
             *[F.first(name, ignorenulls=True).alias(name) for name in ("sketch", "wide")],
         ),
         "shingle-members",
@@ -440,10 +538,41 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle: int = SHIN
     pairs = near.filter(alike).select(*_pair(F.col("member"), F.col("other.member")))
     links = stored(_verified(pairs, members, docs, percent, shingle), "near-duplicate-links")
     rest = _apart(lists, components(links), members, percent)
-    roots = components(links.unionByName(_verified(rest, members, docs, percent, shingle)))
+    links = links.unionByName(stored(_verified(rest, members, docs, percent, shingle), "near-duplicate-links"))
+    return rows, members, links, components(links)
+
+
+def _component_ids(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """``(member, component_id)`` of every set."""
     named = members.join(roots, "member", "left").withColumn("root", F.coalesce("root", "member"))
     least = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    component = named.join(least, "root").select("member", "component_id")
-    return rows.join(component, "member", "left").select(
+    return named.join(least, "root").select("member", "component_id")
+
+
+def near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle: int = SHINGLE) -> DataFrame:
+    """``(doc_id, n_shingles, component_id)`` for every row of ``docs``.
+
+    ``component_id`` is the least ``doc_id`` that links lead to, the row's own included. Words are what
+    white space separates, with A-Z lowered. Documents with equal sets are linked. A null text, an empty
+    one and one of white space only have no shingles and no links. Repeated rows keep their number.
+    Shingles and sets are compared by 64-bit hashes.
+    """
+    rows, members, _, roots = _joined(docs, percent, shingle)
+    return rows.join(_component_ids(members, roots), "member", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
     )
+
+
+def near_duplicate_links(docs: DataFrame, percent: int = PERCENT, shingle: int = SHINGLE) -> DataFrame:
+    """The columns of :func:`near_duplicates` and ``n_links``, the number of other rows that a row is linked to.
+
+    Every pair that reaches the threshold counts, rows with equal sets included.
+    """
+    rows, members, links, roots = _joined(docs, percent, shingle)
+    found = _component_ids(members, roots).join(_link_counts(docs, members, links, roots, percent, shingle), "member")
+    return rows.join(found, "member", "left").select(
+        "doc_id",
+        F.col("n").alias("n_shingles"),
+        F.coalesce("component_id", "doc_id").alias("component_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+    )
