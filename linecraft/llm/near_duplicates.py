@@ -211,6 +211,39 @@ def _shared(postings: DataFrame) -> DataFrame:
     return ordered.mapInArrow(run, "token long, group long")
 
 
+def packed_flags(places: DataFrame) -> bytes:
+    """``1 << FLAG_BITS`` bits, of which those at the values of the only column of ``places`` are set.
+
+    Tasks set the bits and merge them by slices, so that no more than the slices reach the driver.
+    """
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        flags = np.zeros(1 << FLAG_BITS, dtype=bool)
+        for batch in batches:
+            flags[batch.column(0).to_numpy()] = True
+        parts = np.packbits(flags).reshape(-1, (1 << SLICE_BITS) // 8)
+        used = np.flatnonzero(parts.any(axis=1))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(used, pa.int32()), pa.array([parts[i].tobytes() for i in used], pa.binary())], ["slice", "bits"]
+        )
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        merged: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, bits in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                merged[part] = merged.get(part, np.uint8(0)) | np.frombuffer(bits, dtype=np.uint8)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(merged), pa.int32()), pa.array([m.tobytes() for m in merged.values()], pa.binary())],
+            ["slice", "bits"],
+        )
+
+    kinds = "slice int, bits binary"
+    packed = np.zeros((1 << (FLAG_BITS - SLICE_BITS), (1 << SLICE_BITS) // 8), dtype=np.uint8)
+    for part, bits in places.mapInArrow(mark, kinds).repartition("slice").mapInArrow(merge, kinds).collect():
+        packed[part] = np.frombuffer(bits, dtype=np.uint8)
+    return packed.tobytes()
+
+
 def _sets(docs: DataFrame, wanted: DataFrame, shingle: int) -> DataFrame:
     """``(member, tokens)``: the shingles of the documents whose ids ``wanted`` has.
 
@@ -219,9 +252,7 @@ def _sets(docs: DataFrame, wanted: DataFrame, shingle: int) -> DataFrame:
     asked for. A task gives each set once.
     """
     flag = F.pmod(F.xxhash64("doc_id"), F.lit(1 << FLAG_BITS)).cast("int")
-    flags = np.zeros(1 << FLAG_BITS, dtype=bool)
-    flags[[row[0] for row in wanted.select(flag).distinct().toLocalIterator()]] = True
-    packed = np.packbits(flags).tobytes()
+    packed = packed_flags(wanted.select(flag))
 
     def picked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chosen = np.unpackbits(np.frombuffer(packed, dtype=np.uint8)).astype(bool)
