@@ -73,12 +73,14 @@ def hilbert_index(coordinates: list[Column], bits: int = BITS) -> Column:
     return F.aggregate(F.array(*cube), start, forward, lambda at: at["index"])
 
 
-def _ordinal(df: DataFrame, name: str) -> Column:
-    """A number in the column's order; of strings, the first seven bytes count."""
+def _with_ordinal(df: DataFrame, name: str) -> DataFrame:
+    """``df`` with numbers in the order of the column ``name`` in its place; strings count as a whole."""
     if df.schema[name].dataType.simpleString() != "string":
-        return F.col(name).cast("double")
-    head = F.rpad(F.hex(F.substring(F.col(name).cast("binary"), 1, 7)), 14, "0")
-    return F.conv(head, 16, 10).cast("double")
+        return df.withColumn(name, F.col(name).cast("double"))
+    values = df.select(name).filter(F.col(name).isNotNull()).distinct()
+    ordered = values.repartitionByRange(name).sortWithinPartitions(name)
+    numbered = cut_lineage(ordered.withColumn("ordinal", F.monotonically_increasing_id().cast("double")))
+    return df.join(numbered, name, "left").drop(name).withColumnRenamed("ordinal", name)
 
 
 def shard_rows(
@@ -92,23 +94,25 @@ def shard_rows(
     any number of rows, because the order goes on by ``doc_id``.
     """
     text = F.coalesce("text", F.lit(""))
-    values = [_ordinal(docs, name) for name in dimensions]
+    names = [f"dimension{i}" for i in range(len(dimensions))]
+    rows = docs.select(
+        "doc_id",
+        (F.octet_length(text) + 8).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        *[F.col(dimension).alias(name) for dimension, name in zip(dimensions, names, strict=True)],
+    )
+    for name in names:
+        rows = _with_ordinal(rows, name)
+    values = [F.col(name) for name in names]
     shares = [i / (1 << bits) for i in range(1, 1 << bits)]
-    cuts = docs.agg(*[F.percentile_approx(v, shares, 10_000) for v in values]).first()
+    cuts = rows.agg(*[F.percentile_approx(v, shares, 10_000) for v in values]).first()
 
     def level(value: Column, bounds: list[float] | None) -> Column:
         bounds = F.array(*[F.lit(b) for b in sorted(set(bounds or [0.0]))])
         return F.size(F.filter(bounds, lambda bound: bound <= F.coalesce(value, F.lit(float("-inf")))))
 
     curve = hilbert_index([level(v, c) for v, c in zip(values, cuts, strict=True)], bits)
-    narrow = cut_lineage(
-        docs.select(
-            "doc_id",
-            (F.octet_length(text) + 8).cast("long").alias("size"),
-            F.crc32(text.cast("binary")).alias("text_crc32"),
-            curve.alias("curve"),
-        )
-    )
+    narrow = cut_lineage(rows.select("doc_id", "size", "text_crc32", curve.alias("curve")))
     # Places are fixed once: an id holds its partition above bit 33 and the place in it below.
     placed = cut_lineage(
         narrow.repartitionByRange("curve", "doc_id", "text_crc32")
