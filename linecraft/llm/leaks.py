@@ -25,6 +25,7 @@ from linecraft.llm.textblocks import (
     word_bounds,
     word_hashes,
 )
+from linecraft.session import stored
 
 WINDOW = 10
 #: Bytes of benchmark text that one pass over the documents searches for.
@@ -172,13 +173,16 @@ def find_leaks(
     ``items`` the ids of the items that occur, each once and ascending. Words are runs of ASCII
     letters and digits and of all characters beyond ASCII, with A-Z lowered.
 
-    The benchmark is a given query set. It is searched in passes of bounded size, and the passes
-    are steps of one scan, so documents are read once and never shuffled. Null and empty texts
+    The benchmark is searched in passes of bounded size. Each pass is written before the next one
+    starts, so the driver and the tasks hold the items of a pass or two, however many there are.
+    Documents are read once in each pass and never shuffled. Null and empty texts
     have no words and no hits. Benchmark items without an id, a text or words match nothing. An
     empty benchmark gives no hits. Repeated rows are searched one by one.
     """
     found, parts = docs, []
     for k, items in enumerate(_passes(benchmark, pass_bytes)):
+        if k:
+            found = stored(found, "benchmark-pass")
         # The closure carries one pass's items; tables are built once in each task.
         def compute(column: pa.Array, items=items, held={}) -> list[pa.Array]:
             if "tables" not in held:
