@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 # followed by another digit. Anything after the day (a time, junk) is ignored.
 DATE_PREFIX = "^ *[0-9]{1,4}-[0-9]{1,4}-[0-9]{1,4}(?![0-9])"
 
-# A temperature: an optional sign and ASCII digits, nothing else.
-SIGNED_DIGITS = "^[+-]?[0-9]+$"
+# The same date, one space and a time of day from 00:00:00 to 23:59:59, with nothing after it.
+DATE_AND_TIME = "^ *[0-9]{1,4}-[0-9]{1,4}-[0-9]{1,4} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\\z"
+
+# A temperature: an optional sign and ASCII digits, nothing else. ``$`` would also match before a last CR.
+SIGNED_DIGITS = "^[+-]?[0-9]+\\z"
 
 
 def lenient_date_match(text: Column) -> Column:
@@ -37,6 +40,19 @@ def rolled_date(parts: Column) -> Column:
     return F.date_add(F.add_months(F.make_date(y, F.lit(1), F.lit(1)), m - 1), d - 1)
 
 
+def utc_midnight(date: Column | str) -> Column:
+    """The timestamp at which a date starts in UTC, whatever the session time zone."""
+    return F.timestamp_seconds(F.unix_date(date).cast("long") * 86_400)
+
+
+def clock_time(text: Column, date: Column | str) -> Column:
+    """The UTC time of ``date`` at the time of day that ends ``text``; NULL when the text has none."""
+    hours, minutes, seconds = (F.substr(text, F.lit(start), F.lit(2)).cast("int") for start in (-8, -5, -2))
+    midnight = F.unix_date(date).cast("long") * 86_400
+    return F.when(text.rlike(DATE_AND_TIME),
+                  F.timestamp_seconds(midnight + hours * 3600 + minutes * 60 + seconds))
+
+
 def coldness(temperature: str = "temperature") -> Column:
     """The negated temperature, so that the least value is the hottest; 64-bit, for the lowest 32-bit one."""
     return -F.col(temperature).cast("bigint")

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linecraft.functions.text import is_hidden_path
+from linecraft.operators.temporal import DAY, range_of, time_runs
 
 
 def tagged_lines(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -88,3 +89,41 @@ def file_ranges(lines: DataFrame, length: int = 1 << 20) -> DataFrame:
         "source", "path", "size", "range_start",
         F.least(F.lit(length), F.col("size") - F.col("range_start")).cast("bigint").alias("range_length"),
         F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"))
+
+
+def text_file_parts(spark: SparkSession, path: str, length: int = 1 << 20) -> DataFrame:
+    """``(file, size, modified_at, part_start, part_length, lines)`` for the text files under ``path``.
+
+    A scan that cuts files every ``length`` bytes gives the lines that each part's task reads. A part
+    inside one long line has none and is added from the file's size. Empty files have no parts.
+    """
+    # The length of splits is a session setting. A session of its own keeps the caller's as it is.
+    reader = spark.newSession()
+    for setting in ("maxPartitionBytes", "openCostInBytes"):
+        reader.conf.set(f"spark.sql.files.{setting}", str(length))
+    splits = scan_profile(reader.read.text(path, lineSep="\n")).withColumnsRenamed(
+        {"path": "file", "modified": "modified_at"})
+    # The parts up to the next one with a line; a file's first part always has one.
+    following = F.lead("split_start").over(Window.partitionBy("file").orderBy("split_start"))
+    starts = F.sequence(F.col("split_start"), F.coalesce("following", "size") - 1, F.lit(length).cast("long"))
+    parts = splits.withColumn("following", following).withColumn("part_start", F.explode(starts))
+    return parts.select(
+        "file", "size", "modified_at", "part_start",
+        F.least(F.lit(length), F.col("size") - F.col("part_start")).cast("long").alias("part_length"),
+        F.when(F.col("part_start") == F.col("split_start"), F.col("rows")).otherwise(0).alias("lines"))
+
+
+def arrival_bursts(lines: DataFrame, pause: int = 7 * DAY) -> DataFrame:
+    """``(first_arrival, last_arrival, files, lines)``: arrivals without a pause of over ``pause`` seconds.
+
+    Copies of a line count once. Bursts are found on one row per ``pause`` of the calendar, so a late file
+    can join two of them, however many lines they hold.
+    """
+    runs = time_runs(lines, [], "arrived_at", pause).select("range", "run", "first", "last")
+    once = lines.groupBy("path", "offset").agg(F.min("arrived_at").alias("arrived_at"))
+    files = once.groupBy("path", range_of("arrived_at", pause).alias("range")).agg(F.count("*").alias("lines"))
+    placed = files.join(runs, "range").groupBy("run", "path").agg(
+        F.sum("lines").alias("lines"), F.min("first").alias("first"), F.max("last").alias("last"))
+    return placed.groupBy("run").agg(
+        F.min("first").alias("first_arrival"), F.max("last").alias("last_arrival"),
+        F.count("*").alias("files"), F.sum("lines").alias("lines")).drop("run")

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linecraft.functions.dates import coldness, lenient_date, lenient_date_match, rolled_date, strict_int
+from linecraft.functions.dates import clock_time, coldness, lenient_date, lenient_date_match, rolled_date, strict_int
 from linecraft.functions.text import tab_fields
 from linecraft.operators.relational import fence, lookup_join, top_n_per_group
 
@@ -27,9 +27,11 @@ REASONS = ("blank", "bad_date", "missing_field", "bad_temperature", "unknown_cod
 TYPED_COLUMNS = ("date", "year", "month", "day", "code", "temperature")
 
 
-def type_readings(lines: DataFrame, line: str = "line") -> DataFrame:
+def type_readings(lines: DataFrame, line: str = "line", clock: bool = False) -> DataFrame:
     """Add ``parsed_date``, ``code``, ``raw_temperature`` and ``reason`` to each line.
 
+    With ``clock`` also ``time``, the UTC time of a reading whose first field ends with a time of day.
+
     ``parsed_date`` is the lenient date of field 1 whenever it has one, even if a later test fails;
     :func:`parse_readings` nulls the typed columns of rejected rows. Each step is its own
     projection, so the split and the date pattern run once per line, and the result is fenced so
@@ -51,8 +53,11 @@ def type_readings(lines: DataFrame, line: str = "line") -> DataFrame:
         .when(F.col("raw_temperature").isNull(), F.lit("bad_temperature"))
     )
     typed = dated.withColumn("reason", reason)
-    typed = typed.select(*lines.columns, "parsed_date", "code", "raw_temperature", "reason")
-    return fence(typed, ["parsed_date", "code", "raw_temperature", "reason"])
+    made = ["parsed_date", "code", "raw_temperature", "reason"]
+    if clock:
+        typed = typed.withColumn("time", clock_time(F.col("_f1"), "parsed_date"))
+        made.append("time")
+    return fence(typed.select(*lines.columns, *made), made)
 
 
 def parse_readings(lines: DataFrame, line: str = "line") -> DataFrame:

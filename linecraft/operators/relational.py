@@ -75,6 +75,18 @@ def top_n_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
     return df.withColumn(rank, F.row_number().over(w)).filter(F.col(rank) <= n)
 
 
+def multiset_difference(first: DataFrame, second: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``(*columns, first_count, second_count)``: rows that both inputs don't hold equally often.
+
+    Both are counted in one aggregation, which merges repeats before the shuffle. Nulls equal nulls.
+    """
+    sides = [df.select(*columns, F.lit(a).alias("_first"), F.lit(1 - a).alias("_second"))
+             for a, df in ((1, first), (0, second))]
+    counts = sides[0].unionByName(sides[1]).groupBy(*columns).agg(
+        F.sum("_first").alias("first_count"), F.sum("_second").alias("second_count"))
+    return counts.filter(F.col("first_count") != F.col("second_count"))
+
+
 def fence(df: DataFrame, computed: Sequence[str]) -> DataFrame:
     """Compute the ``computed`` columns once, before any later filter or aggregate uses them.
 

@@ -1,8 +1,12 @@
-"""Profiles of the input files behind the three line tables, hidden files included."""
+"""Profiles of the input files behind the line tables: sizes, deliveries, read ranges and arrivals."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linecraft.operators import files as ops
 from linecraft.sources.lines import read_table, visible_lines
@@ -29,6 +33,28 @@ def file_ranges(spark: SparkSession, tables: str) -> DataFrame:
     return ops.file_ranges(visible_lines(all_lines(spark, tables)))
 
 
+def file_arrival_bursts(spark: SparkSession, tables: str) -> DataFrame:
+    """Arrivals of reading files in bursts that quiet weeks separate."""
+    return ops.arrival_bursts(visible_lines(read_table(spark, tables, "reading_lines")))
+
+
+def text_file_splits(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
+    """The 1 MiB parts in which the text files of each folder are read, beside the folder's name."""
+    parts = [ops.text_file_parts(spark, folder).select(F.lit(name).alias("source"), "*")
+             for name, folder in folders.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+FILE_ARRIVAL_BURSTS_SQL = """
+WITH l AS (SELECT DISTINCT path, "offset", arrived_at FROM reading_lines
+           WHERE NOT regexp_matches(path, '(^|/)[_.][^/]*$')),
+b AS (SELECT *, lag(arrived_at) OVER (ORDER BY arrived_at) AS before FROM l),
+r AS (SELECT *, count(*) FILTER (WHERE arrived_at - before > INTERVAL 168 HOUR) OVER (
+        ORDER BY arrived_at RANGE UNBOUNDED PRECEDING) AS run FROM b)
+SELECT min(arrived_at) AS first_arrival, max(arrived_at) AS last_arrival,
+       count(DISTINCT path) AS files, count(*) AS lines
+FROM r GROUP BY run"""
+
 _LINES_CTE = """WITH l AS (
   SELECT 'text_lines' AS source, path, "offset", line FROM text_lines
   UNION ALL SELECT 'reading_lines', path, "offset", line FROM reading_lines

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from linecraft.functions.dates import coldness
 from linecraft.functions.pairs import day_label
 from linecraft.operators import readings as ops
-from linecraft.operators.relational import order_by_key, sort_within_groups
+from linecraft.operators.relational import multiset_difference, order_by_key, sort_within_groups
 from linecraft.session import cut_lineage, scratch_folder
 from linecraft.sources.lines import read_lines, read_table, visible_lines
 from linecraft.sources.lookup import lookup_conflicts, read_lookup_lines, station_lookup
@@ -193,6 +193,11 @@ def monthly_top_days(spark: SparkSession, tables: str, rank_by: str, n: int = 2)
                                 rank_by=rank_by, n=n)
 
 
+def delivery_differences(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Lines that two deliveries of reading files don't hold equally often under a path, with both counts."""
+    return multiset_difference(first, second, ["path", "line"])
+
+
 # ---------------------------------------------------------------- file jobs
 
 def strict_mode_blockers(spark: SparkSession, tables: str) -> DataFrame:

@@ -29,11 +29,12 @@ def read_line_table(spark: SparkSession, path: str) -> DataFrame:
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     """Read a file, folder or glob of UTF-8 text files as ``(path, offset, line, arrived_at)``.
 
+    Only LF ends a line; a CR belongs to the line that it stands in.
     Spark's file listing already skips names starting with ``_`` or ``.``. Text files carry no byte
     offset for a line, so ``offset`` is a number that no other line of the read has. ``arrived_at`` is the
     file's modification time.
     """
-    return spark.read.text(path).select(
+    return spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("path"),
         F.monotonically_increasing_id().alias("offset"),
         F.col("value").alias("line"),

@@ -65,13 +65,13 @@ def read_lookup_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> D
     """Lookup lines with their 1-based position, from a ``(line_no, line)`` table or a text file.
 
     A text lookup is read whole, one file per task, because last-wins needs the line order that
-    a split scan would lose; a lookup file is small.
+    a split scan would lose; a lookup file is small. Only LF ends a line.
     """
     if fmt == "parquet":
         return spark.read.parquet(path)
     if fmt == "text":
         whole = spark.read.text(path, wholetext=True)
-        return whole.select(F.posexplode(F.split("value", "\\r?\\n")).alias("pos", "line")).select(
+        return whole.select(F.posexplode(F.split("value", "\n")).alias("pos", "line")).select(
             (F.col("pos") + 1).cast("int").alias("line_no"), "line")
     raise ValueError(f"unknown lookup format {fmt!r}")
 

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLE_NAMES = ("text_lines", "reading_lines", "station_lines", "friend_lines")
+TABLE_NAMES = ("text_lines", "reading_lines", "station_lines", "friend_lines", "events")
 
 
 def duck_rows(sql: str, tables: str, names=TABLE_NAMES) -> list[tuple]:
@@ -16,6 +16,9 @@ def duck_rows(sql: str, tables: str, names=TABLE_NAMES) -> list[tuple]:
     con.execute("SET TimeZone='UTC'")
     for name in names:
         path = os.path.join(tables, f"{name}.parquet")
+        if not os.path.exists(path):
+            continue
+        path = os.path.join(path, "*.parquet") if os.path.isdir(path) else path
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con.execute(sql).fetchall()
 

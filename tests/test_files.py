@@ -27,6 +27,7 @@ def test_profile_counts_hidden_and_repeated_files(spark):
 @pytest.mark.parametrize("fn,sql", [
     (files.file_profile, files.FILE_PROFILE_SQL),
     (files.redelivered_files, files.REDELIVERED_FILES_SQL),
+    (files.file_arrival_bursts, files.FILE_ARRIVAL_BURSTS_SQL),
 ])
 def test_against_duckdb(spark, data_root, fn, sql):
     import os
@@ -44,3 +45,35 @@ def test_scan_profile_counts_rows_per_split(spark):
             fh.write("".join(f"line {i}\n" for i in range(n)))
     got = rows_of(scan_profile(spark.read.text(folder)), "size", "rows")
     assert got == [(21, 3), (35, 5)]
+
+
+def test_text_file_parts_follow_long_lines(spark):
+    import os
+    import tempfile
+    from linecraft.operators.files import text_file_parts
+    folder = tempfile.mkdtemp()
+    for name, text in (("a.txt", "x" * 350 + "\n" + "y\n" * 60), ("b.txt", "z\n"), ("empty.txt", ""), ("_skip.txt", "x\n")):
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write(text)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    parts = text_file_parts(spark, folder, length=100)
+    got = rows_of(parts.select(parts.file.substr(-5, 5), "size", "part_start", "part_length", "lines"))
+    assert [row[:4] for row in got] == [("a.txt", 471, s, min(100, 471 - s)) for s in range(0, 471, 100)] + [("b.txt", 2, 0, 2)]
+    lines = [row[4] for row in got]
+    assert lines[:3] == [1, 0, 0] and sum(lines[:5]) == 61 and lines[5] == 1
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
+
+
+def test_a_late_file_joins_two_bursts(spark):
+    import datetime as dt
+
+    def day(days, hours=0):
+        return dt.datetime(2024, 1, 1) + dt.timedelta(days=days, hours=hours)
+    rows = (reading_rows("r/a", ["1", "2"], day(0)) * 2 + reading_rows("r/b", ["3"], day(7))
+            + reading_rows("r/c", ["", "4"], day(14, 1)) + reading_rows("r/_d", ["5"], day(10)))
+    tables = write_tables(spark, reading_lines=rows)
+    assert rows_of(files.file_arrival_bursts(spark, tables)) == [
+        (day(0), day(7), 2, 3), (day(14, 1), day(14, 1), 1, 2)]
+    tables = write_tables(spark, reading_lines=rows + reading_rows("r/late", ["6"], day(9)))
+    assert rows_of(files.file_arrival_bursts(spark, tables)) == [(day(0), day(14, 1), 4, 6)]
+    assert_same_rows(files.file_arrival_bursts(spark, tables), files.FILE_ARRIVAL_BURSTS_SQL, tables)

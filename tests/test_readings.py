@@ -248,3 +248,28 @@ def test_with_calendar_date(spark):
     df = spark.createDataFrame([("2021-13-1 x",), ("junk",)], "t string")
     got = rows_of(ops.with_calendar_date(df, "t"), "t", "date", "year", "month", "day")
     assert got == [("2021-13-1 x", dt.date(2022, 1, 1), 2022, 1, 1), ("junk", None, None, None, None)]
+
+
+def test_only_line_feeds_end_lines_of_text_files(spark):
+    folder = tempfile.mkdtemp()
+    for name, text in (("readings", "2021-1-1\t1\t5\r2021-1-2\t1\t6\n2021-1-3\t1\t7\r\n2021-1-4\t1\t8\n"),
+                       ("stations", "1 Os\rlo\n2 Lima\r3 Pune\n")):
+        os.mkdir(f"{folder}/{name}")
+        with open(f"{folder}/{name}/a.txt", "w", encoding="utf-8", newline="") as fh:
+            fh.write(text)
+    readings.run_readings_ingest_job(spark, f"{folder}/readings", f"{folder}/stations", f"{folder}/good",
+                                     f"{folder}/bad", fmt="text", lookup_fmt="text")
+    assert rows_of(readings.read_good_readings(spark, f"{folder}/good"), "date", "location", "temperature") == [
+        (dt.date(2021, 1, 4), "Os\rlo", 8)]
+    assert rows_of(spark.read.parquet(f"{folder}/bad"), "line", "reason") == [
+        ("2021-1-1\t1\t5\r2021-1-2\t1\t6", "bad_temperature"), ("2021-1-3\t1\t7\r", "bad_temperature")]
+
+
+def test_delivery_differences_count_repeats_both_ways(spark):
+    def lines(*rows):
+        return spark.createDataFrame(rows, "path string, line string")
+    first = lines(("a", "x"), ("a", "x"), ("a", "y"), ("b", "x"), ("a", ""), ("a", "only first"))
+    second = lines(("a", "x"), ("a", "y "), ("b", "x"), ("a", ""), ("a", ""), ("a", "y"))
+    expected = [("a", "", 1, 2), ("a", "only first", 1, 0), ("a", "x", 2, 1), ("a", "y ", 0, 1)]
+    assert rows_of(readings.delivery_differences(first, second)) == expected
+    assert rows_of(readings.delivery_differences(second, first)) == [(p, x, b, a) for p, x, a, b in expected]

@@ -124,3 +124,20 @@ def test_stream_counts_equal_batch_counts(spark, tables):
                                       max_files_per_trigger=1)
     want = rows_of(word_count(lines.filter(~F.col("path").rlike("(^|/)[_.][^/]*$"))))
     assert rows_of(wstream.word_count_table(spark, f"{root}/t")) == want
+
+
+def test_dedup_stream_stores_a_redelivered_file_once(spark):
+    root = tempfile.mkdtemp()
+    lk = station_lookup(spark.createDataFrame(station_rows(LOOKUP), "line_no int, line string"))
+
+    def file(name, day):
+        return reading_rows(name, ["2021-7-1\t1\t20", "2021-7-1\t1\t20", "1999-1-1\t2\t3", "bad"], dt.datetime(2021, 8, day))
+    # The first file comes twice in one batch, the second once before and once after a restart.
+    for rows in (file("r/a", 1) * 2 + file("r/b", 3)[:3], file("r/b", 3) + file("r/_h", 3), file("r/b", 3), file("r/c", 9)):
+        deliver(spark, rows, READINGS, f"{root}/src")
+        rstream.run_readings_dedup_stream(spark, f"{root}/src", lk, f"{root}/good", f"{root}/ck")
+    got = rows_of(rstream.read_stream_table(spark, f"{root}/good", rstream.DEDUP_COLUMNS), "path", "offset")
+    assert got == [(f"r/{name}", offset) for name in "abc" for offset in (0, 14, 28)]
+    # The lines of early August are forgotten by now.
+    state = spark.read.format("statestore").load(f"{root}/ck")
+    assert rows_of(state.select("key.path").distinct()) == [("r/c",)]
