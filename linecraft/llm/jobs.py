@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linecraft.llm.alignments import align_tokens
 from linecraft.llm.leaks import leak_report
 from linecraft.llm.near_duplicates import near_duplicate_links
 from linecraft.llm.pieces import piece_report, read_model
@@ -72,3 +73,12 @@ def document_components(spark: SparkSession, folder: str) -> DataFrame:
 def distinct_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages that earlier documents have."""
     return repeat_report(_table(spark, folder, "documents"))
+
+
+def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer correspond in every document."""
+    files = []
+    for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"):
+        with open(tokenizer_file(name), "rb") as file:
+            files.append(file.read())
+    return align_tokens(_table(spark, folder, "documents"), *files)
