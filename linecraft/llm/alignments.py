@@ -13,20 +13,21 @@ Pairs are spread over segments of bounded size. Only a few segments are sent to
 of pairs fits.
 
 Texts are cut at single spaces between characters that are no white space. Neither tokenizer has tokens across such
-a space, so a word is encoded and aligned once in a task, however often it occurs.
+a space, so a word is encoded and aligned once in a block of texts, however often it occurs.
 """
 
 from __future__ import annotations
 
 import hashlib
-import os
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -37,16 +38,20 @@ from linecraft.session import stored
 
 #: Pairs of one hash function, on average.
 SEGMENT_PAIRS = 1 << 20
-#: Segments that every task holds at a time; a pair takes 12 bytes and its bits.
+#: Segments that every task holds at a time; a pair takes 16 bytes and its bits.
 PASS_SEGMENTS = 4
-#: Words that a task remembers.
-KNOWN_WORDS = 200_000
-#: Pairs of a block of documents that are held before they are written.
-HELD_PAIRS = 1 << 20
+#: Links that a task holds before it merges them, 8 bytes each.
+HELD_LINKS = 1 << 22
 #: Tasks that add up one segment before their sums are added.
 BRANCHES = 8
-_LONG_WORD = 256
+#: Groups of more links than this have their repeated ids merged first.
+LARGE_GROUP = 4096
+#: Words that the piece model encodes as one text.
+WORDS_AT_ONCE = 16
 MARKER = "▁"
+#: How a byte-level tokenizer cuts texts before it merges bytes.
+BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_LONG_WORD = 256
 
 
 def spans(lengths: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -65,33 +70,45 @@ def byte_characters() -> dict[str, int]:
     return {chr(b): b for b in own} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
-def word_starts(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Where words begin: at the start of a text, and at single spaces inside it.
+def _word_bounds(text: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of words, and whether a word can stand between others without changing its tokens.
 
-    The characters beside the space are ASCII or have two bytes, so that they are no white space for sure.
+    Words start with a text, and at single spaces inside it. The characters beside the space are ASCII or have two
+    bytes, so that they are no white space for sure.
     """
     plain = (text > 0x20) & (text < 0x7F)
     two_bytes = (text >= 0xC3) & (text <= 0xDF)
-    before, after = np.zeros(len(text), dtype=bool), np.zeros(len(text), dtype=bool)
-    before[1:] = plain[:-1]
-    before[2:] |= two_bytes[:-2] & (text[1:-1] >= 0x80)
+    before, after = np.zeros(len(text) + 1, dtype=bool), np.zeros(len(text), dtype=bool)
+    before[1:] = plain
+    before[2:] |= two_bytes[:-1] & (text[1:] >= 0x80)
     after[:-1] = (plain | two_bytes)[1:]
-    cut = (text == 0x20) & before & after
+    cut = (text == 0x20) & before[:-1] & after
     cut[starts[:-1][starts[1:] > starts[:-1]]] = True
-    return np.flatnonzero(cut)
+    begin = np.flatnonzero(cut)
+    end = np.append(begin[1:], len(text))[: len(begin)]
+    marker = np.frombuffer(MARKER.encode(), np.uint8)
+    marked = np.flatnonzero((text[:-2] == marker[0]) & (text[1:-1] == marker[1]) & (text[2:] == marker[2]))
+    regular = after[begin] & before[end]
+    regular[np.searchsorted(begin, marked, side="right") - 1] = False
+    return begin, end, regular
 
 
 @dataclass
-class Words:
-    """What is known of each distinct word; entry 0 of ``first`` is 0."""
-
-    number: dict[int, int] = field(default_factory=dict)
-    #: Per word: tokens of both kinds, groups, links, and 1 if both tokenizers keep its bytes.
-    figures: np.ndarray = field(default_factory=lambda: np.zeros((0, 5), dtype=np.int64))
-    groups: list[bytes] = field(default_factory=list)
-    first: np.ndarray = field(default_factory=lambda: np.zeros(1, dtype=np.int64))
-    pairs: np.ndarray = field(default_factory=lambda: np.zeros(0, dtype=np.int64))
-    links: np.ndarray = field(default_factory=lambda: np.zeros(0, dtype=np.int64))
+class AlignedWords:
+    """The distinct words of a block of texts. What belongs to word ``i`` is at ``first[i]`` to ``first[i + 1]``."""
+
+    #: The word at every place of the block, and where each text's words begin.
+    numbers: np.ndarray
+    rows: np.ndarray
+    #: Per word: tokens of both kinds, groups, links, and 1 if a tokenizer changes its bytes.
+    figures: np.ndarray
+    #: Linked pairs, and how often each.
+    pairs: np.ndarray
+    links: np.ndarray
+    first_pair: np.ndarray
+    #: Both kinds of tokens in the order of the groups; see :meth:`Aligner.labels`.
+    labels: np.ndarray
+    first_label: np.ndarray
 
 
 class Aligner:
@@ -102,118 +119,133 @@ class Aligner:
     """
 
     def __init__(self, one: bytes, other: bytes):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.one = Tokenizer.from_buffer(one)
-        self.one.encode_special_tokens = True
+        characters = byte_characters()
+        vocabulary = Tokenizer.from_buffer(one).get_vocab(with_added_tokens=False)
+        tokens = {bytes(characters[c] for c in piece): i for piece, i in vocabulary.items() if not piece.startswith("<|")}
+        # The ids of a byte-level vocabulary are in the order of its merges.
+        self.one = tiktoken.Encoding("one", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=tokens, special_tokens={})
+        self.one_lengths = np.zeros(max(tokens.values()) + 1, dtype=np.int64)
+        self.one_lengths[list(tokens.values())] = [len(token) for token in tokens]
         self.other = sentencepiece.SentencePieceProcessor(model_proto=other)
         self.size = self.other.get_piece_size()
-        characters = byte_characters()
-        self.one_bytes = [b""] * self.one.get_vocab_size()
-        for piece, i in self.one.get_vocab().items():
-            self.one_bytes[i] = bytes(characters.get(c, 0) for c in piece)
         pieces = [self.other.id_to_piece(i) for i in range(self.size)]
         self.other_bytes = [
             bytes([int(piece[3:5], 16)]) if self.other.is_byte(i) else piece.replace(MARKER, " ").encode()
             for i, piece in enumerate(pieces)
         ]
+        self.other_lengths = np.array([len(token) for token in self.other_bytes])
         # A piece that goes on after a space could be cut by a word's end.
         self.by_words = not any(MARKER in piece.lstrip(MARKER) for piece in pieces)
-        self.words = Words()
-
-    def cut(self, text: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The number of every word of a block of texts, and where each text's words begin."""
-        if len(self.words.groups) > KNOWN_WORDS:
-            self.words = Words()
-        begin = word_starts(text, starts) if self.by_words else np.unique(starts[:-1][starts[1:] > starts[:-1]])
-        end = np.append(begin[1:], len(text))
-        short = end - begin <= _LONG_WORD
-        hashes = np.zeros(len(begin), dtype=np.uint64)
+        # What a token adds to a label: its id and a separator, padded to one width.
+        names = [f"{i}{end}" for end in ",|" for i in range(len(self.one_lengths))]
+        names += [f"{i}{end}" for end in ",;" for i in range(self.size)]
+        self.name_lengths = np.array([len(name) for name in names])
+        self.names = np.array(names, dtype="S").view(np.uint8).reshape(len(names), -1)
+
+    def encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, bool]:
+        """The ids of joined words, and whether they stand for the same bytes; a text starts with a space."""
+        text = b"".join(words)
+        # The time of the piece model grows faster than the length of a text.
+        parts = [b"".join(words[i : i + WORDS_AT_ONCE]).decode()[1:] for i in range(0, len(words), WORDS_AT_ONCE)]
+        others = list(chain.from_iterable(self.other.encode(parts, num_threads=1)))
+        same = b"".join([self.other_bytes[i] for i in others]) == text
+        return np.array(self.one.encode_ordinary(text.decode()), dtype=np.int64), np.array(others, dtype=np.int64), same
+
+    def align(self, text: np.ndarray, starts: np.ndarray) -> AlignedWords:
+        """Align the distinct words of a block of texts, each of which is empty or starts with a space."""
+        if self.by_words:
+            begin, end, regular = _word_bounds(text, starts)
+        else:
+            begin = starts[:-1][starts[1:] > starts[:-1]]
+            end, regular = np.append(begin[1:], len(text))[: len(begin)], np.zeros(len(begin), dtype=bool)
+        hashes, short = np.zeros(len(begin), dtype=np.uint64), end - begin <= _LONG_WORD
         hashes[short] = word_hashes(text, begin[short], end[short])
         for i in np.flatnonzero(~short):
             digest = hashlib.blake2b(text[begin[i] : end[i]].tobytes(), digest_size=8).digest()
             hashes[i] = int.from_bytes(digest, "little")
-        unique, first, inverse = np.unique(hashes, return_index=True, return_inverse=True)
-        number = self.words.number
-        new = [i for i, key in enumerate(unique.tolist()) if key not in number]
-        if new:
-            number.update(zip(unique[new].tolist(), range(len(number), len(number) + len(new)), strict=True))
-            self.learn([text[begin[i] : end[i]].tobytes() for i in first[new]])
-        numbers = np.array([number[key] for key in unique.tolist()], dtype=np.int64)
-        return numbers[inverse], np.searchsorted(begin, starts)
-
-    def learn(self, words: list[bytes]) -> None:
-        """Align new words; each starts with a space, which ``other`` puts before a text itself."""
-        texts = [word.decode() for word in words]
-        ones = [encoded.ids for encoded in self.one.encode_batch(texts, add_special_tokens=False)]
-        others = self.other.encode([text[1:] for text in texts], num_threads=1)
-        kept = np.array([
-            b"".join([self.one_bytes[i] for i in a]) == word == b"".join([self.other_bytes[i] for i in b])
-            for word, a, b in zip(words, ones, others, strict=True)
-        ])
-        ones = [ids if ok else [] for ids, ok in zip(ones, kept, strict=True)]
-        others = [ids if ok else [] for ids, ok in zip(others, kept, strict=True)]
-        sides = []
-        for ids, table in ((ones, self.one_bytes), (others, self.other_bytes)):
-            flat = [i for own in ids for i in own]
-            sides.append((np.array(flat, dtype=np.int64), np.cumsum([len(table[i]) for i in flat], dtype=np.int64)))
-        (a, a_ends), (b, b_ends) = sides
-        # Both sides cover the same bytes, so the ends of all words can be compared at once.
-        ends = np.intersect1d(a_ends, b_ends)
-        word_ends = np.cumsum([len(word) if ok else 0 for word, ok in zip(words, kept, strict=True)])
-        group_word = np.searchsorted(word_ends, ends)
-        a_group, b_group = np.searchsorted(ends, a_ends), np.searchsorted(ends, b_ends)
-        links = np.bincount(a_group, minlength=len(ends)) * np.bincount(b_group, minlength=len(ends))
-        figures = np.stack([
-            [len(ids) for ids in ones], [len(ids) for ids in others], np.bincount(group_word, minlength=len(words)),
-            np.bincount(group_word, weights=links, minlength=len(words)).astype(np.int64), kept,
-        ], axis=1)
-
-        # Distinct ids of each group, since a long run of one character gives few ids many times.
-        width = max(len(self.one_bytes), self.size)
-        a_ids, a_times = np.unique(a_group * width + a, return_counts=True)
-        b_ids, b_times = np.unique(b_group * width + b, return_counts=True)
-        own = np.bincount(b_ids // width, minlength=len(ends))
-        partners = own[a_ids // width]
-        left = np.repeat(np.arange(len(a_ids)), partners)
-        right = spans(partners, (np.cumsum(own) - own)[a_ids // width])
-        pairs = (a_ids[left] % width) * self.size + b_ids[right] % width
-        times = a_times[left] * b_times[right]
-        keys, place = np.unique(
-            np.stack([group_word[a_ids[left] // width], pairs]), axis=1, return_inverse=True)
-        weights = np.bincount(place, weights=times, minlength=keys.shape[1]).astype(np.int64)
-
-        known = self.words
-        known.figures = np.concatenate([known.figures, figures])
-        known.pairs = np.concatenate([known.pairs, keys[1]])
-        known.links = np.concatenate([known.links, weights])
-        more = np.cumsum(np.bincount(keys[0], minlength=len(words)))
-        known.first = np.concatenate([known.first, known.first[-1] + more])
-        known.groups += self.labels(a, a_group, b, b_group, group_word, len(words))
-
-    @staticmethod
-    def labels(a, a_group, b, b_group, group_word, words: int) -> list[bytes]:
-        """For each word its groups as ``a1,a2|b1;a3|b2``."""
-        sides = [[[] for _ in group_word] for _ in range(2)]
-        for side, ids, groups in ((sides[0], a, a_group), (sides[1], b, b_group)):
-            for i, group in zip(ids.tolist(), groups.tolist(), strict=True):
-                side[group].append(str(i))
-        made: list[list[str]] = [[] for _ in range(words)]
-        for word, one, other in zip(group_word.tolist(), *sides, strict=True):
-            made[word].append(f"{','.join(one)}|{','.join(other)}")
-        return [";".join(groups).encode() for groups in made]
-
-    def document_pairs(self, numbers: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of a block of texts, and how many of the texts link each."""
-        known = self.words
-        texts = np.repeat(np.arange(len(rows) - 1), np.diff(rows))
-        broken = row_sums(1 - known.figures[numbers, 4], rows) > 0
-        use = ~broken[texts]
-        both = np.unique(texts[use] * len(known.groups) + numbers[use])
-        text, word = both // len(known.groups), both % len(known.groups)
-        lengths = known.first[word + 1] - known.first[word]
-        pairs, place = np.unique(known.pairs[spans(lengths, known.first[word])], return_inverse=True)
-        in_texts = np.unique(np.repeat(text, lengths) * max(len(pairs), 1) + place)
-        return pairs, np.bincount(in_texts % max(len(pairs), 1), minlength=len(pairs))
+        _, sample, numbers = np.unique(hashes, return_index=True, return_inverse=True)
+
+        # Regular words come first and are encoded as one text.
+        order = np.argsort(~regular[sample], kind="stable")
+        numbers, sample = np.argsort(order)[numbers], sample[order]
+        data, together = text.tobytes(), int(regular[sample].sum())
+        words = [data[i:j] for i, j in zip(begin[sample].tolist(), end[sample].tolist(), strict=True)]
+        broken = np.zeros(len(words), dtype=bool)
+        ones, others, same = self.encode(words[:together]) if together else (*[np.zeros(0, np.int64)] * 2, True)
+        sides = [(ones, others)]
+        if not same:
+            sides, together = [], 0
+        for i in range(together, len(words)):
+            one, other, same = self.encode([words[i]])
+            broken[i] = not same
+            if same:
+                sides.append((one, other))
+        one, other = (np.concatenate([side[k] for side in sides] or [np.zeros(0, np.int64)]) for k in (0, 1))
+        sizes = np.where(broken, 0, (end - begin)[sample])
+        return AlignedWords(numbers, np.searchsorted(begin, starts), *self.link(one, other, sizes, broken))
+
+    def link(self, one: np.ndarray, other: np.ndarray, sizes: np.ndarray, broken: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The other fields of :class:`AlignedWords`, for words of ``sizes`` bytes whose tokens follow each other."""
+        word_ends = np.cumsum(sizes)
+        one_ends, other_ends = np.cumsum(self.one_lengths[one]), np.cumsum(self.other_lengths[other])
+        at = np.zeros((2, int(sizes.sum()) + 1), dtype=np.int64)
+        at[0, one_ends] = at[1, other_ends] = 1
+        both = at[0] & at[1]
+        # Tokens that end where the others do close their group.
+        passed = np.cumsum(both)
+        groups = [passed[ends] - both[ends] for ends in (one_ends, other_ends)]
+        group_word = np.searchsorted(word_ends, np.flatnonzero(both))
+        counts = [np.bincount(own, minlength=len(group_word)) for own in groups]
+
+        def per_word(values: np.ndarray | None = None) -> np.ndarray:
+            return np.bincount(group_word, weights=values, minlength=len(sizes)).astype(np.int64)
+
+        figures = np.stack([per_word(counts[0]), per_word(counts[1]), per_word(), per_word(counts[0] * counts[1]), broken], axis=1)
+
+        # A token's label ends its side of the group if the next token is in another group.
+        labels = []
+        for ids, own, base, size in ((one, groups[0], 0, len(self.one_lengths)), (other, groups[1], 2 * len(self.one_lengths), self.size)):
+            last = np.append(own[1:] != own[:-1], True)[: len(own)]
+            labels.append(base + ids + last * size)
+        order = np.argsort(np.concatenate([2 * groups[0], 2 * groups[1] + 1]), kind="stable")
+        labels = np.concatenate(labels)[order]
+
+        # Long runs of one character give large groups of few distinct ids.
+        links = [np.ones(len(ids), dtype=np.int64) for ids in (one, other)]
+        ids = [one, other]
+        if (counts[0] * counts[1] > LARGE_GROUP).any():
+            width = max(len(self.one_lengths), self.size)
+            for k in (0, 1):
+                keys, links[k] = np.unique(groups[k] * width + ids[k], return_counts=True)
+                groups[k], ids[k] = keys // width, keys % width
+            counts = [np.bincount(own, minlength=len(group_word)) for own in groups]
+        partners = counts[1][groups[0]]
+        left, right = np.repeat(np.arange(len(ids[0])), partners), spans(partners, (np.cumsum(counts[1]) - counts[1])[groups[0]])
+        first_pair = np.concatenate([[0], np.cumsum(per_word(counts[0] * counts[1]))])
+        first_label = np.concatenate([[0], np.cumsum(figures[:, 0] + figures[:, 1])])
+        return (figures, ids[0][left] * self.size + ids[1][right], links[0][left] * links[1][right], first_pair,
+                labels, first_label)
+
+    def labels(self, words: AlignedWords) -> list[memoryview]:
+        """For each text its groups as ``a1,a2|b1;a3|b2``."""
+        first = words.first_label
+        lengths = (first[1:] - first[:-1])[words.numbers]
+        tokens = words.labels[spans(lengths, first[words.numbers])]
+        made = memoryview(self.names[tokens][np.arange(self.names.shape[1]) < self.name_lengths[tokens][:, None]].tobytes())
+        ends = np.concatenate([[0], np.cumsum(self.name_lengths[tokens])])
+        cuts = ends[np.concatenate([[0], np.cumsum(lengths)])[words.rows]].tolist()
+        return [made[low : max(high - 1, low)] for low, high in zip(cuts, cuts[1:], strict=False)]
+
+
+def linked_in_texts(words: AlignedWords) -> np.ndarray:
+    """The pairs that the texts of a block link, once for each text."""
+    texts = np.repeat(np.arange(len(words.rows) - 1), np.diff(words.rows))
+    use = ~(row_sums(words.figures[words.numbers, 4], words.rows) > 0)[texts]
+    number, first = words.numbers[use], words.first_pair
+    lengths = first[number + 1] - first[number]
+    keys = (np.repeat(texts[use], lengths) << 40) + words.pairs[spans(lengths, first[number])]
+    keys.sort()
+    return keys[np.append(keys[1:] != keys[:-1], True)[: len(keys)]] & ((1 << 40) - 1)
 
 
 def _with_space(docs: DataFrame) -> DataFrame:
@@ -229,24 +261,22 @@ def _linked_pairs(docs: DataFrame, one: bytes, other: bytes) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(one, other)
-        held: list[tuple[np.ndarray, np.ndarray]] = []
-
-        def merged() -> tuple[np.ndarray, np.ndarray]:
-            pairs, place = np.unique(np.concatenate([h[0] for h in held]), return_inverse=True)
-            return pairs, np.bincount(place, weights=np.concatenate([h[1] for h in held])).astype(np.int64)
+        held: list[np.ndarray] = []
 
-        def row(pairs: np.ndarray, documents: np.ndarray) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array([pairs]), pa.array([documents])], ["pairs", "documents"])
+        def merged() -> pa.RecordBatch:
+            links = np.sort(np.concatenate(held))
+            ends = np.flatnonzero(np.append(links[1:] != links[:-1], True)[: len(links)])
+            arrays = [pa.array([links[ends]]), pa.array([np.diff(ends, prepend=-1)])]
+            return pa.RecordBatch.from_arrays(arrays, ["pairs", "documents"])
 
         for batch in batches:
             for _, _, text, starts in text_blocks(batch.column(0)):
-                held.append(aligner.document_pairs(*aligner.cut(text, starts)))
-                if sum(len(h[0]) for h in held) > HELD_PAIRS:
-                    held = [merged()]
-                    if len(held[0][0]) > HELD_PAIRS // 2:
-                        yield row(*held.pop())
+                held.append(linked_in_texts(aligner.align(text, starts)))
+                if sum(map(len, held)) > HELD_LINKS:
+                    yield merged()
+                    held = []
         if held:
-            yield row(*merged())
+            yield merged()
 
     return _with_space(docs).select("spaced").mapInArrow(run, "pairs array<long>, documents array<long>")
 
@@ -359,31 +389,21 @@ def _looked_up(docs: DataFrame, one: bytes, other: bytes, table: list, best: np.
                 found[asked] = np.where(own[places] == pairs[asked], documents[places], 0)
             return found
 
-        per_word, known = np.zeros((0, 2), dtype=np.int64), None
         for batch in batches:
             columns: list[list[np.ndarray]] = [[] for _ in sums + figures]
             digests: list[str] = []
             for _, _, text, starts in text_blocks(batch.column(1)):
-                numbers, rows = aligner.cut(text, starts)
-                words = aligner.words
-                if words is not known:
-                    per_word, known = np.zeros((0, 2), dtype=np.int64), words
-                if len(per_word) < len(words.groups):
-                    first = words.first[len(per_word) :]
-                    pairs, links = words.pairs[first[0] :], words.links[first[0] :]
-                    found = counts(pairs)
-                    highest = (found > 0) & (found == best[pairs // aligner.size])
-                    more = [row_sums(values, first - first[0]) for values in (links * highest, links * found)]
-                    per_word = np.concatenate([per_word, np.stack(more, axis=1)])
-                kept = row_sums(1 - words.figures[numbers, 4], rows) == 0
-                values = [*per_word.T, *(words.figures.T[: len(figures)])]
+                words = aligner.align(text, starts)
+                found = counts(words.pairs)
+                highest = (found > 0) & (found == best[words.pairs // aligner.size])
+                values = [row_sums(words.links * chosen, words.first_pair) for chosen in (highest, found)]
+                values += list(words.figures.T[: len(figures)])
+                kept = row_sums(words.figures[words.numbers, 4], words.rows) == 0
                 for column, value in zip(columns, values, strict=True):
-                    column.append(row_sums(value[numbers], rows) * kept)
+                    column.append(row_sums(value[words.numbers], words.rows) * kept)
                 if whole:
-                    own = numbers.tolist()
-                    for ok, low, high in zip(kept.tolist(), rows[:-1].tolist(), rows[1:].tolist(), strict=True):
-                        label = b";".join([words.groups[i] for i in own[low:high]]) if ok else b""
-                        digests.append(hashlib.sha256(label).hexdigest() if label else "")
+                    digests += [hashlib.sha256(label).hexdigest() if ok and len(label) else ""
+                                for ok, label in zip(kept.tolist(), aligner.labels(words), strict=True)]
             if batch.num_rows:
                 arrays = [batch.column(0), batch.column(2), *[pa.array(np.concatenate(c)) for c in columns]]
                 yield pa.RecordBatch.from_arrays(arrays + [pa.array(digests, pa.string())] * whole, names)

@@ -15,6 +15,7 @@ from linecraft.llm.repeats import repeat_report
 from linecraft.llm.rollups import corpus_totals
 from linecraft.llm.secrets import secret_report
 from linecraft.llm.shards import shard_report
+from linecraft.llm.signatures import signature_duplicates
 from linecraft.llm.toxicity import toxicity_report
 from linecraft.session import scratch_folder
 
@@ -82,3 +83,8 @@ def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
         with open(tokenizer_file(name), "rb") as file:
             files.append(file.read())
     return align_tokens(_table(spark, folder, "documents"), *files)
+
+
+def signature_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its group of near duplicates, found by signatures, and whether it stays."""
+    return signature_duplicates(_table(spark, folder, "documents"))

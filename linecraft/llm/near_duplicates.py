@@ -116,7 +116,7 @@ def frequency_ranks(docs: DataFrame) -> np.ndarray:
     return ranks.ravel()
 
 
-def _digest(values: np.ndarray, n: int) -> int:
+def set_digest(values: np.ndarray, n: int) -> int:
     made = hashlib.blake2b(values.tobytes(), digest_size=8, salt=str(n).encode()[:16]).digest()
     return int.from_bytes(made, "little", signed=True)
 
@@ -142,13 +142,13 @@ def _prefixes(docs: DataFrame, ranks: np.ndarray, percent: int, shingle: int) ->
         sizes, members, groups, prefixes, sketches, wides, seen = [], [], [], [], [], [], {}
         for tokens in shingle_sets(column, shingle):
             n = len(tokens)
-            member, prefix, sketch, wide = _digest(tokens, n) if n else None, None, None, None
+            member, prefix, sketch, wide = set_digest(tokens, n) if n else None, None, None, None
             if n and member not in seen:
                 least = -(-percent * n // 100)
                 order = np.lexsort((tokens, ranks[_counter(tokens)]))[: n - least + 1]
                 prefix, sketch = np.sort(tokens[order]).view(np.int64), _sketch(tokens, SKETCH_BITS)
                 wide = _sketch(tokens, WIDE_BITS) if n > SKETCH_BITS else None
-                seen[member] = _digest(prefix, n)
+                seen[member] = set_digest(prefix, n)
                 if (seen[member], n) in seen:
                     prefix = None
                 seen[seen[member], n] = True
@@ -172,7 +172,7 @@ def _prefixes(docs: DataFrame, ranks: np.ndarray, percent: int, shingle: int) ->
     return map_texts(docs, ["text"], ["doc_id"], StructType(new), compute)
 
 
-def _shared(postings: DataFrame) -> DataFrame:
+def shared_rows(postings: DataFrame) -> DataFrame:
     """The distinct rows ``(token, group)`` of tokens that two groups or more have.
 
     Rows arrive sorted, so a row is kept if a neighbour has its token. Only the last row of a batch is
@@ -261,7 +261,7 @@ def _sets(docs: DataFrame, wanted: DataFrame, shingle: int) -> DataFrame:
             texts = batch.column(0).filter(pa.array(chosen[batch.column(1).to_numpy()]))
             members, tokens = [], []
             for own in shingle_sets(texts, shingle):
-                member = _digest(own, len(own))
+                member = set_digest(own, len(own))
                 if member not in seen:
                     seen.add(member)
                     members.append(member)
@@ -293,7 +293,15 @@ def _verified(
     apart = F.greatest(differing("sketch"), differing("wide"))
     # At the threshold the sets differ in (100 - percent) / (100 + percent) of both sizes.
     near = apart * (100 + percent) <= (F.col("low_n") + F.col("high_n")) * (100 - percent)
-    pairs = stored(sides.filter(near).select("low", "high"), "near-duplicate-pairs")
+    return confirmed_pairs(sides.filter(near).select("low", "high"), members, docs, percent, shingle)
+
+
+def confirmed_pairs(pairs: DataFrame, members: DataFrame, docs: DataFrame, percent: int, shingle: int) -> DataFrame:
+    """The pairs ``(low, high)`` of members whose whole sets reach the threshold.
+
+    ``members`` has ``member`` and the ``doc_id`` of a document with that set.
+    """
+    pairs = stored(pairs, "near-duplicate-pairs")
     asked = pairs.select(F.explode(F.array("low", "high")).alias("member")).distinct()
     sets = _sets(docs, members.join(asked, "member").select("doc_id"), shingle)
     around = pairs.unionByName(pairs.select("low", F.col("low").alias("high")).distinct())
@@ -351,11 +359,11 @@ def components(links: DataFrame) -> DataFrame:
     return links.select(F.col("high").alias("member"), F.col("low").alias("root")).unionByName(own)
 
 
-def _alike_sizes(one: Column, other: Column, percent: int) -> Column:
+def alike_sizes(one: Column, other: Column, percent: int) -> Column:
     return F.least(one, other) * 100 >= F.greatest(one, other) * percent
 
 
-def _pair(one: Column, other: Column) -> list[Column]:
+def pair_of(one: Column, other: Column) -> list[Column]:
     return [F.least(one, other).alias("low"), F.greatest(one, other).alias("high")]
 
 
@@ -393,7 +401,7 @@ def _apart(lists: DataFrame, roots: DataFrame, members: DataFrame, percent: int)
     rows = (
         rooted.join(mixed, ["token", "level"])
         .select("token", "member", "n", "root", block.alias("block"), other.alias("other"))
-        .select("token", "member", "n", "root", "block", *_pair(F.col("block"), F.col("other")))
+        .select("token", "member", "n", "root", "block", *pair_of(F.col("block"), F.col("other")))
         .join(members.select("member", "sketch"), "member")
     )
 
@@ -511,7 +519,7 @@ def _link_counts(
     pairs = (
         asked.join(_sets(docs, asked, shingle), "member")
         .select("root", "member", "copies", "tokens", block.alias("block"), other.alias("other"))
-        .select("root", *_pair(F.col("block"), F.col("other")), "block", "member", "copies", "tokens")
+        .select("root", *pair_of(F.col("block"), F.col("other")), "block", "member", "copies", "tokens")
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -550,7 +558,7 @@ def _joined(docs: DataFrame, percent: int, shingle: int) -> tuple[DataFrame, Dat
         ),
         "shingle-members",
     )
-    shared = _shared(rows.select(F.explode("prefix").alias("token"), "group"))
+    shared = shared_rows(rows.select(F.explode("prefix").alias("token"), "group"))
     # A group with several members is a list of its own.
     several = members.groupBy("group").agg(F.count("*").alias("rows")).filter("rows > 1")
     listed = shared.unionByName(several.select(F.col("group").alias("token"), "group"))
@@ -565,8 +573,8 @@ def _joined(docs: DataFrame, percent: int, shingle: int) -> tuple[DataFrame, Dat
     others = [F.lag(one).over(by_size), F.lag(one).over(mixed), F.lag(one, 2).over(mixed)]
     near = lists.select("member", "n", F.array(*others).alias("others"))
     near = near.select("member", "n", F.explode("others").alias("other"))
-    alike = _alike_sizes(F.col("n"), F.col("other.n"), percent) & (F.col("member") != F.col("other.member"))
-    pairs = near.filter(alike).select(*_pair(F.col("member"), F.col("other.member")))
+    alike = alike_sizes(F.col("n"), F.col("other.n"), percent) & (F.col("member") != F.col("other.member"))
+    pairs = near.filter(alike).select(*pair_of(F.col("member"), F.col("other.member")))
     links = stored(_verified(pairs, members, docs, percent, shingle), "near-duplicate-links")
     rest = _apart(lists, components(links), members, percent)
     links = links.unionByName(stored(_verified(rest, members, docs, percent, shingle), "near-duplicate-links"))
