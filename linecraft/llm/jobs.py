@@ -12,7 +12,7 @@ from linecraft.llm.near_duplicates import near_duplicate_links
 from linecraft.llm.pieces import piece_report, read_model
 from linecraft.llm.quality import quality_report
 from linecraft.llm.repeats import repeat_report
-from linecraft.llm.rollups import corpus_totals
+from linecraft.llm.rollups import committed_totals
 from linecraft.llm.secrets import secret_report
 from linecraft.llm.shards import shard_report
 from linecraft.llm.signatures import signature_duplicates
@@ -55,10 +55,9 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return piece_report(_table(spark, folder, "documents"), model)
 
 
-def token_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents, tokens and characters by source, language and tokenizer."""
-    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    return corpus_totals(_table(spark, folder, "documents"), ranks, scratch_folder(spark, "token-totals"))
+def token_totals(spark: SparkSession, batches: list[tuple[str, DataFrame]]) -> DataFrame:
+    """Documents, tokens and characters by source, language and tokenizer after named batches of changes."""
+    return committed_totals(batches, tokenizer_file("byte_bpe_50k.tiktoken"), scratch_folder(spark, "token-totals"))
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:

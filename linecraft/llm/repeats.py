@@ -1,8 +1,8 @@
 """Removal of passages that other documents have already, by hashes of lines and sentences.
 
-Texts are cut into units at line ends and after sentences. Units are compared by a hash of their words, so
-case, punctuation and spacing do not matter. Of equal units the first by document and place
-stays, and later ones are removed. A caller can ask for a least number of words, so that short phrases
+Texts are cut into units at line ends and after sentences. Units are compared by a hash of their words and the
+signs before and between them. Case, spacing and the signs at the end do not matter. Of equal units the first by document
+and place stays, and later ones are removed. A caller can ask for a least number of words, so that short phrases
 that recur by themselves are left alone. Offsets refer to the original text.
 """
 
@@ -32,39 +32,48 @@ from linecraft.llm.textblocks import (
 )
 from linecraft.session import scratch_folder
 
-#: Words that a repeated passage needs to be removed if the caller names no other minimum, counted in its
-#: units of at least UNIT_WORDS.
-LEAST_WORDS = 18
+#: Units of fewer words don't count towards the least number of words of a passage.
 UNIT_WORDS = 4
 _STOPS = np.zeros(256, dtype=bool)
 _STOPS[[ord(c) for c in ".!?"]] = True
 _SPACES = np.zeros(256, dtype=bool)
 _SPACES[[9, 10, 11, 12, 13, 32]] = True
+_SIGNS = ~(ALPHANUMERIC | _SPACES)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 def cut_units(column: pa.Array):
     """For each block: first row, rows of the units, their starts, ends, words and hashes.
 
-    Starts and ends are in bytes of the row's text, from the first word to the start of the next unit.
-    Rows of the units are counted within the block.
+    Starts and ends are in bytes of the row's text, from the first word or sign to the start of the next unit. A line
+    without words belongs to the unit before it. Rows of the units are counted within the block.
     """
     for first, end, text, starts in text_blocks(column):
         lowered = text + UPPER[text]
-        begin, stop, rows = word_bounds(lowered, starts, ALPHANUMERIC)
-        if not len(begin):
+        words, signs = (word_bounds(lowered, starts, kind)[:2] for kind in (ALPHANUMERIC, _SIGNS))
+        if not len(words[0]):
             continue
-        words = word_hashes(lowered, begin, stop)
+        begin, stop = (np.concatenate(sides) for sides in zip(words, signs, strict=True))
+        order = np.argsort(begin, kind="stable")
+        begin, stop, is_word = begin[order], stop[order], order < len(words[0])
         space = np.append(_SPACES[text], True)
         ends = (_STOPS[text] & space[1:]) | (text == 10)
         passed = np.concatenate([[0], np.cumsum(ends)])[begin]
-        owner = np.repeat(np.arange(end - first), np.diff(rows))
-        new = np.ones(len(begin), dtype=bool)
-        new[1:] = (passed[1:] != passed[:-1]) | (owner[1:] != owner[:-1])
-        opens = np.flatnonzero(new)
-        count = np.diff(np.append(opens, len(begin)))
-        place = np.arange(len(begin)) - np.repeat(opens, count)
-        hashes = mix(np.add.reduceat(mix(words + place.astype(np.uint64) * _STEP), opens))
+        owner = np.searchsorted(starts, begin, side="right") - 1
+
+        def opened(passed: np.ndarray, owner: np.ndarray) -> np.ndarray:
+            return np.flatnonzero(np.append(True, (passed[1:] != passed[:-1]) | (owner[1:] != owner[:-1])))
+
+        # What follows the last word of a unit is left out, and so is a unit without words.
+        opens = opened(passed, owner)
+        last = np.maximum.reduceat(np.where(is_word, np.arange(len(begin)), -1), opens)
+        kept = np.arange(len(begin)) <= np.repeat(last, np.diff(np.append(opens, len(begin))))
+        begin, stop, is_word, passed, owner = (a[kept] for a in (begin, stop, is_word, passed, owner))
+        opens = opened(passed, owner)
+        place = np.arange(len(begin)) - np.repeat(opens, np.diff(np.append(opens, len(begin))))
+        parts = word_hashes(lowered, begin, stop)
+        hashes = mix(np.add.reduceat(mix(parts + place.astype(np.uint64) * _STEP), opens))
+        count = np.add.reduceat(is_word.astype(np.int64), opens)
         row = owner[opens]
         low = begin[opens]
         high = np.append(low[1:], len(text))
@@ -135,7 +144,7 @@ def _cut(column: pa.Array, repeats: pa.Array, least_words: int) -> list[pa.Array
     return [pa.array(texts, pa.string()), pa.array(spans, kind)]
 
 
-def remove_repeats(docs: DataFrame, carry: list[str], least_words: int = LEAST_WORDS) -> DataFrame:
+def remove_repeats(docs: DataFrame, carry: list[str], least_words: int = 0) -> DataFrame:
     """``carry`` columns with ``text``, shortened, and ``removed``, the spans taken out of it.
 
     ``docs`` has whole-number ids in ``doc_id``; the lowest id keeps a passage. Spans are in code points of
@@ -177,5 +186,5 @@ def remove_repeats(docs: DataFrame, carry: list[str], least_words: int = LEAST_W
 
 def repeat_report(docs: DataFrame) -> DataFrame:
     """Each document's text without any line or sentence that came before, and what was taken out."""
-    found = remove_repeats(docs.select("doc_id", "text"), ["doc_id"], least_words=0)
+    found = remove_repeats(docs.select("doc_id", "text"), ["doc_id"])
     return found.select("doc_id", "text", "removed", F.size("removed").alias("n_removed"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import uuid
 
 import pyarrow as pa
@@ -63,32 +64,35 @@ def change_totals(changes: DataFrame, ranks: dict[bytes, int], tokenizer: str) -
 
 
 class RollupStore:
-    """Signed totals by batch in a folder that all executors reach.
+    """Signed totals by batch and tokenizer in a folder that all executors reach.
 
     Each try to commit a batch writes a folder of its own, and a try counts once Spark has marked it
     as complete. If several tries of a batch are complete, all have the same totals and the first by
-    name counts. So a commit can be repeated after any failure, and nothing is deleted or renamed.
+    name counts. So a commit can be repeated after any failure, and nothing is deleted or renamed. Every
+    tokenizer has batches of its own, so a new one can count what others have counted.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder.rstrip("/")
 
-    def _committed(self) -> dict[str, str]:
-        """The folder that counts, for each committed batch."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/*/*/_SUCCESS")
+    def _committed(self) -> dict[tuple[str, str], str]:
+        """The folder that counts, for each committed batch of a tokenizer."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/*/*/*/_SUCCESS")
         files = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path) or []
-        found: dict[str, str] = {}
+        found: dict[tuple[str, str], str] = {}
         for attempt in sorted(str(file.getPath().getParent()) for file in files):
-            found.setdefault(attempt.rsplit("/", 2)[1], attempt)
+            tokenizer, batch = attempt.rsplit("/", 3)[1:3]
+            found.setdefault((tokenizer, batch), attempt)
         return found
 
-    def commit(self, batch: str, totals: DataFrame) -> bool:
-        """Store the totals of ``batch``; False, and no work, if it is already stored."""
-        if not batch.replace("-", "").replace("_", "").isalnum():
-            raise ValueError("a batch name has only letters, digits, '-' and '_'")
-        if batch in self._committed():
+    def commit(self, batch: str, changes: DataFrame, ranks: dict[bytes, int], tokenizer: str) -> bool:
+        """Count and store the ``changes`` of ``batch``; False, and no work, if ``tokenizer`` has it already."""
+        for name in (batch, tokenizer):
+            if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", name, re.ASCII):
+                raise ValueError("a name starts with a letter or digit and goes on with those, '-', '_' and '.'")
+        if (tokenizer, batch) in self._committed():
             return False
-        totals.write.parquet(f"{self.folder}/{batch}/{uuid.uuid4().hex}")
+        change_totals(changes, ranks, tokenizer).write.parquet(f"{self.folder}/{tokenizer}/{batch}/{uuid.uuid4().hex}")
         return True
 
     def totals(self) -> DataFrame:
@@ -100,9 +104,13 @@ class RollupStore:
         return sums.filter("documents != 0 or tokens != 0 or characters != 0")
 
 
-def corpus_totals(docs: DataFrame, ranks_path: str, folder: str) -> DataFrame:
-    """Commit all documents as the first batch of a store in ``folder`` and return its totals."""
-    store = RollupStore(docs.sparkSession, folder)
-    changes = docs.select("source", "lang", "text", F.lit(1).alias("sign"))
-    store.commit("documents", change_totals(changes, read_ranks(ranks_path), os.path.basename(ranks_path)))
+def committed_totals(batches: list[tuple[str, DataFrame]], ranks_path: str, folder: str) -> DataFrame:
+    """Commit ``(name, changes)`` batches to the store in ``folder`` and return its totals.
+
+    The tokenizer goes by the name of its rank file.
+    """
+    store = RollupStore(batches[0][1].sparkSession, folder)
+    ranks = read_ranks(ranks_path)
+    for name, changes in batches:
+        store.commit(name, changes, ranks, os.path.basename(ranks_path))
     return store.totals()

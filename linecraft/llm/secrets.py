@@ -45,10 +45,9 @@ def _code(character: Column) -> Column:
     return F.coalesce(F.get(table, F.ascii(character)), F.lit(len(ALPHABET)))
 
 
-def _pair(string: Column, at: Column) -> Column:
-    """The number of the character pair that starts at ``at``, from 0."""
-    first, second = F.substring(string, at, F.lit(1)), F.substring(string, at + 1, F.lit(1))
-    return _code(first) * (len(ALPHABET) + 1) + _code(second)
+def _codes(string: Column) -> Column:
+    """The codes of all characters. The string is cut once, since a look at one character reads all before it."""
+    return F.transform(F.split(string, ""), _code)
 
 
 def fit_character_models(strings: DataFrame) -> list[float]:
@@ -58,11 +57,12 @@ def fit_character_models(strings: DataFrame) -> list[float]:
     character falls back on how frequent the second one is by itself. Without strings of both labels all ratios are 0, so no string is taken for a secret.
     """
     size = len(ALPHABET) + 1
+    codes = _codes(F.col("string"))
     pairs = strings.filter("length(string) > 1").select(
         "label",
-        F.explode(
-            F.transform(F.sequence(F.lit(1), F.length("string") - 1), lambda at: _pair(F.col("string"), at))
-        ).alias("pair"),
+        F.explode(F.zip_with(
+            F.slice(codes, 1, F.size(codes) - 1), F.slice(codes, 2, F.size(codes) - 1), lambda a, b: a * size + b
+        )).alias("pair"),
     )
     # At most one row for each pair and label.
     counts = [[0.0] * size * size for _ in range(2)]
@@ -140,10 +140,16 @@ def find_secrets(docs: DataFrame, ratios: list[float]) -> DataFrame:
     table = F.array(*[F.lit(r) for r in ratios])
 
     def random(span: Column) -> Column:
+        # The first character has no pair before it, which gives a place outside the table.
+        start = F.struct(F.lit(0.0).alias("total"), F.lit(-1).alias("before"))
         ratio = F.aggregate(
-            F.sequence(F.lit(1), F.length(span["value"]) - 1),
-            F.lit(0.0),
-            lambda total, at: total + F.get(table, _pair(span["value"], at)),
+            _codes(span["value"]),
+            start,
+            lambda done, code: F.struct(
+                (done["total"] + F.coalesce(F.get(table, done["before"] * (len(ALPHABET) + 1) + code), F.lit(0.0))).alias("total"),
+                code.alias("before"),
+            ),
+            lambda done: done["total"],
         )
         return (ratio >= LEAST_RATIO) & (ratio >= LEAST_MEAN * F.length(span["value"]))
 

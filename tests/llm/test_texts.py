@@ -10,7 +10,7 @@ import pytest
 from linecraft.llm.fingerprints import fingerprint
 from linecraft.llm.leaks import find_leaks
 from linecraft.llm.pieces import decode_pieces, encode_pieces, read_model
-from linecraft.llm.rollups import RollupStore, change_totals, read_ranks
+from linecraft.llm.rollups import RollupStore, read_ranks
 from linecraft.session import scratch_folder
 
 SCHEMA = "doc_id long, text string"
@@ -83,11 +83,13 @@ def test_token_totals_follow_changes_and_repeated_batches(spark):
     store = RollupStore(spark, scratch_folder(spark, "totals-test"))
     assert store.totals().count() == 0
     kinds = "source string, lang string, text string, sign int"
-    first = change_totals(spark.createDataFrame([("a", "en", "one two", 1), (None, "en", None, 1), ("b", "en", "x", 1)], kinds), ranks, "v1")
-    revised = change_totals(spark.createDataFrame([("a", "en", "one two", -1), ("a", "en", "one", 1), ("b", "en", "x", -1)], kinds), ranks, "v1")
-    assert store.commit("day-1", first) and store.commit("day-2", revised)
-    assert not store.commit("day-2", revised)
-    got = {r.source: (r.documents, r.tokens, r.characters) for r in store.totals().collect()}
-    assert got == {"a": (1, 1, 3), None: (1, 0, 0)}
+    first = spark.createDataFrame([("a", "en", "one two", 1), (None, "en", None, 1), ("b", "en", "x", 1)], kinds)
+    revised = spark.createDataFrame([("a", "en", "one two", -1), ("a", "en", "one", 1), ("b", "en", "x", -1)], kinds)
+    assert store.commit("day-1", first, ranks, "v1") and store.commit("day-2", revised, ranks, "v1")
+    assert not store.commit("day-2", revised, ranks, "v1")
+    # Another tokenizer counts the same batch for itself.
+    assert store.commit("day-1", first, ranks, "v2")
+    got = {(r.tokenizer, r.source): (r.documents, r.tokens, r.characters) for r in store.totals().collect()}
+    assert got == {("v1", "a"): (1, 1, 3), ("v1", None): (1, 0, 0), ("v2", "a"): (1, 2, 7), ("v2", None): (1, 0, 0), ("v2", "b"): (1, 1, 1)}
     with pytest.raises(ValueError):
-        store.commit("../day", first)
+        store.commit("../day", first, ranks, "v1")
