@@ -18,33 +18,54 @@ from linecraft.llm.near_duplicates import near_duplicates
 from linecraft.llm.pieces import encode_pieces, read_model
 from linecraft.llm.secrets import find_secrets, fit_character_models, redact, sample_strings
 from linecraft.llm.toxicity import THRESHOLD, find_passages, fit_toxicity
-from linecraft.session import scratch_folder
+from linecraft.session import scratch_folder, stored
+
+
+def renamed(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """``docs`` with names of its own for all columns but ``doc_id`` and ``text``, and the names to undo that.
+
+    So no column of the input clashes with one that a stage makes.
+    """
+    names = {f"column_{i}": name for i, name in enumerate(docs.columns) if name not in ("doc_id", "text")}
+    return docs.withColumnsRenamed({name: made for made, name in names.items()}), names
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity is below the threshold."""
     model = fit_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return find_passages(docs, model, docs.columns).filter(F.col("toxicity") < THRESHOLD).select(*docs.columns)
+    rows, names = renamed(docs)
+    kept = find_passages(rows, model, rows.columns).filter(F.col("toxicity") < THRESHOLD)
+    return kept.select(*rows.columns).withColumnsRenamed(names)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the least id of each group of near duplicates."""
-    dropped = near_duplicates(docs).filter("component_id != doc_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """The document with the least id of each group of near duplicates, once if its row is repeated."""
+    stays = F.bool_and(F.col("component_id") == F.col("doc_id")).alias("stays")
+    found = near_duplicates(docs).filter("doc_id is not null").groupBy("doc_id").agg(stays, F.count("*").alias("rows"))
+    odd = stored(found.filter("not stays or rows > 1"), "corpus-duplicates")
+    single = docs.join(odd, "doc_id", "left_anti")
+    repeated = docs.join(odd.filter("stays"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return single.select(*docs.columns).unionByName(repeated.select(*docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a passage of any benchmark item."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return find_leaks(docs, benchmark, docs.columns).filter(F.size("hit_words") == 0).select(*docs.columns)
+    rows, names = renamed(docs)
+    clean = find_leaks(rows, benchmark, rows.columns).filter(F.size("hit_words") == 0)
+    return clean.select(*rows.columns).withColumnsRenamed(names)
 
 
 def replace_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with a mark in the place of each secret and ``n_chars`` to match."""
-    found = find_secrets(docs, fit_character_models(sample_strings(docs)))
+    """All documents, with a mark in the place of each secret and ``n_chars``, if there is one, to match."""
+    rows, names = renamed(docs)
+    found = find_secrets(rows, fit_character_models(sample_strings(rows)))
     clean = found.withColumn("text", redact(F.col("text"), F.col("secrets")))
-    changed = F.when(F.size("secrets") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
-    return clean.withColumn("n_chars", changed).select(*docs.columns)
+    for made, name in names.items():
+        if name == "n_chars":
+            changed = F.when(F.size("secrets") > 0, F.length("text").cast("long")).otherwise(F.col(made))
+            clean = clean.withColumn(made, changed)
+    return clean.select(*rows.columns).withColumnsRenamed(names)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
