@@ -121,7 +121,7 @@ def set_digest(values: np.ndarray, n: int) -> int:
     return int.from_bytes(made, "little", signed=True)
 
 
-def _sketch(tokens: np.ndarray, bits: int) -> np.ndarray:
+def parity_sketch(tokens: np.ndarray, bits: int) -> np.ndarray:
     """Which counters of the sketch have an odd number of the set's shingles.
 
     A shingle that only one of two sets has changes one bit, so the sketches never differ in more bits
@@ -146,8 +146,8 @@ def _prefixes(docs: DataFrame, ranks: np.ndarray, percent: int, shingle: int) ->
             if n and member not in seen:
                 least = -(-percent * n // 100)
                 order = np.lexsort((tokens, ranks[_counter(tokens)]))[: n - least + 1]
-                prefix, sketch = np.sort(tokens[order]).view(np.int64), _sketch(tokens, SKETCH_BITS)
-                wide = _sketch(tokens, WIDE_BITS) if n > SKETCH_BITS else None
+                prefix, sketch = np.sort(tokens[order]).view(np.int64), parity_sketch(tokens, SKETCH_BITS)
+                wide = parity_sketch(tokens, WIDE_BITS) if n > SKETCH_BITS else None
                 seen[member] = set_digest(prefix, n)
                 if (seen[member], n) in seen:
                     prefix = None

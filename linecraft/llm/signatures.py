@@ -6,7 +6,9 @@ signatures agree in all places of a band.
 
 Signatures of candidates are compared one batch of places at a time. After each batch, the places that agree so
 far give the posterior probability that the similarity reaches the threshold. A pair goes once that is
-below the chosen miss probability, mostly after the first batch. Pairs that stay are verified on the whole sets.
+below the chosen miss probability, mostly after the first batch. Pairs whose sketches differ in more bits than linked
+sets can differ in shingles go too, so that large groups of copies just below the threshold don't give all their pairs.
+Pairs that stay are verified on the whole sets.
 
 Copies share all their bands, so a bucket can hold any share of the documents. Its pairs are not all
 listed: neighbours in a bucket are linked first, which joins most copies to one component. Then only members outside a
@@ -25,10 +27,12 @@ from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, Stru
 
 from linecraft.llm.near_duplicates import (
     SHINGLE,
+    SKETCH_BITS,
     alike_sizes,
     components,
     confirmed_pairs,
     pair_of,
+    parity_sketch,
     set_digest,
     shared_rows,
     shingle_sets,
@@ -42,6 +46,8 @@ PERCENT = 85
 BANDS = 28
 BAND_PLACES = 5
 PLACES = BANDS * BAND_PLACES
+#: Bytes of a signature with one byte for each place, and the set's sketch behind them.
+WIDTH = PLACES + SKETCH_BITS // 8
 #: Places that are compared before a pair's posterior probability is looked at again.
 BATCH = 28
 #: A pair is dropped once its probability of being a link is below this.
@@ -113,6 +119,17 @@ def undecided(ones: np.ndarray, others: np.ndarray, bounds: list[tuple[int, int]
     return left
 
 
+def possible_links(ones: np.ndarray, others: np.ndarray, sizes: np.ndarray, percent: int, bounds: list[tuple[int, int]]) -> np.ndarray:
+    """The pairs that neither signatures nor sketches rule out; ``sizes`` are those of both sets together.
+
+    Sketches never differ in more bits than the sets do in shingles, so they rule out no link.
+    """
+    left = undecided(ones, others, bounds)
+    one = ones[:, PLACES:] if len(ones) == 1 else ones[left, PLACES:]
+    apart = np.bitwise_count(one ^ others[left, PLACES:]).sum(axis=1, dtype=np.int64)
+    return left[apart * (100 + percent) <= sizes[left] * (100 - percent)]
+
+
 def _signed(docs: DataFrame, shingle: int) -> DataFrame:
     """``(doc_id, n, member, signature, bands)``; a batch gives the signature and bands of each set once."""
 
@@ -127,8 +144,8 @@ def _signed(docs: DataFrame, shingle: int) -> DataFrame:
             members.append(member)
         kept, bands = np.full(len(sizes), None), np.full(len(sizes), None)
         least = signatures(new)
-        for row, signature, keys in zip(places.values(), least.astype(np.uint8), band_keys(least), strict=True):
-            kept[row], bands[row] = signature.tobytes(), keys
+        for row, tokens, signature, keys in zip(places.values(), new, least.astype(np.uint8), band_keys(least), strict=True):
+            kept[row], bands[row] = signature.tobytes() + parity_sketch(tokens, SKETCH_BITS).tobytes(), keys
         return [pa.array(sizes, pa.int64()), pa.array(members, pa.int64()), pa.array(kept, pa.binary()),
                 pa.array(bands, pa.list_(pa.int64()))]
 
@@ -137,23 +154,24 @@ def _signed(docs: DataFrame, shingle: int) -> DataFrame:
     return map_texts(docs, ["text"], ["doc_id"], StructType(new), compute)
 
 
-def _likely(pairs: DataFrame, members: DataFrame, bounds: list[tuple[int, int]]) -> DataFrame:
-    """The pairs ``(low, high)`` that their signatures don't rule out."""
+def _likely(pairs: DataFrame, members: DataFrame, percent: int, bounds: list[tuple[int, int]]) -> DataFrame:
+    """The pairs ``(low, high)`` that signatures and sketches don't rule out."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                sides = [np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(-1, PLACES) for i in (2, 3)]
-                stays = pa.array(undecided(*sides, bounds))
+                sides = [np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(-1, WIDTH) for i in (2, 3)]
+                stays = pa.array(possible_links(*sides, batch.column(4).to_numpy(), percent, bounds))
                 yield pa.RecordBatch.from_arrays([batch.column(i).take(stays) for i in (0, 1)], ["low", "high"])
 
     for side in ("low", "high"):
-        pairs = pairs.join(members.select(F.col("member").alias(side), F.col("signature").alias(f"{side}_signature")), side)
-    return pairs.select("low", "high", "low_signature", "high_signature").mapInArrow(run, "low long, high long")
+        pairs = pairs.join(members.select("member", "n", "signature").toDF(side, f"{side}_n", f"{side}_signature"), side)
+    sizes = F.col("low_n") + F.col("high_n")
+    return pairs.select("low", "high", "low_signature", "high_signature", sizes.alias("n")).mapInArrow(run, "low long, high long")
 
 
 def _across(buckets: DataFrame, roots: DataFrame, members: DataFrame, percent: int, bounds: list[tuple[int, int]]) -> DataFrame:
-    """Pairs of a bucket's members in different components that their signatures don't rule out.
+    """Pairs of a bucket's members in different components that signatures and sketches don't rule out.
 
     One side of a pair is always outside the bucket's largest component. Both sides are cut into blocks, and each
     pair of blocks is a piece of work of its own.
@@ -176,12 +194,12 @@ def _across(buckets: DataFrame, roots: DataFrame, members: DataFrame, percent: i
 
     def compared(table: pa.Table) -> np.ndarray:
         side, n, root, member = (table.column(name).to_numpy() for name in ("side", "n", "root", "member"))
-        signature = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8).reshape(-1, PLACES)
+        signature = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8).reshape(-1, WIDTH)
         found = [np.zeros((2, 0), dtype=np.int64)]
         inside = np.flatnonzero(side == 0)
         for i in np.flatnonzero(side == 1):
             near = inside[(root[inside] != root[i]) & (np.minimum(n[inside], n[i]) * 100 >= np.maximum(n[inside], n[i]) * percent)]
-            near = near[undecided(signature[i : i + 1], signature[near], bounds)]
+            near = near[possible_links(signature[i : i + 1], signature[near], n[near] + n[i], percent, bounds)]
             found.append(np.sort(np.stack([np.full(len(near), member[i]), member[near]]), axis=0))
         return np.concatenate(found, axis=1)
 
@@ -238,7 +256,7 @@ def signature_duplicates(docs: DataFrame, percent: int = PERCENT, shingle: int =
     near = buckets.select("member", "n", others.alias("others")).select("member", "n", F.explode("others").alias("other"))
     alike = alike_sizes(F.col("n"), F.col("other.n"), percent)
     first = stored(near.filter(alike).select(*pair_of(F.col("member"), F.col("other.member"))).distinct(), "signature-pairs")
-    links = stored(confirmed_pairs(_likely(first, members, bounds), members, docs, percent, shingle), "signature-links")
+    links = stored(confirmed_pairs(_likely(first, members, percent, bounds), members, docs, percent, shingle), "signature-links")
 
     rest = _across(buckets, components(links), members, percent, bounds).distinct().join(first, ["low", "high"], "left_anti")
     links = links.unionByName(stored(confirmed_pairs(rest, members, docs, percent, shingle), "signature-links"))
