@@ -31,7 +31,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from linecraft.llm.textblocks import UPPER, gram_hashes, map_texts, text_blocks, word_bounds, word_hashes
+from linecraft.llm.textblocks import UPPER, gram_hashes, map_texts, mix, text_blocks, word_bounds, word_hashes
 from linecraft.session import stored
 
 SHINGLE = 5
@@ -45,6 +45,8 @@ FLAG_BITS = 22
 SKETCH_BITS = 1024
 #: Sets of more shingles than SKETCH_BITS also have a sketch of this size.
 WIDE_BITS = 16384
+#: Groups of one list that a task holds to compare it with other lists.
+LIST_ROWS = 1 << 16
 #: Sets of one list that a task pairs at a time.
 LIST_BLOCK = 4096
 #: Sets and shingles of one component that are compared at a time.
@@ -173,42 +175,46 @@ def _prefixes(docs: DataFrame, ranks: np.ndarray, percent: int, shingle: int) ->
 
 
 def shared_rows(postings: DataFrame) -> DataFrame:
-    """The distinct rows ``(token, group)`` of tokens that two groups or more have.
+    """``(token, group)``: for each token that two groups or more have, a list of these groups.
 
-    Rows arrive sorted, so a row is kept if a neighbour has its token. Only the last row of a batch is
-    held until the next one, and a token can have any number of rows.
+    Sets that are alike share many tokens, and so give the same list many times. A list is therefore named by a
+    digest of its groups in place of its token, and equal lists become one. Rows arrive sorted, so a list is complete
+    once the next token begins. A list that is longer than LIST_ROWS keeps its token and is passed on in parts.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token, group = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        before = None  # the token of the row before the held one
-
-        def found(last: bool) -> pa.RecordBatch:
-            nonlocal token, group, before
-            same = token[1:] == token[:-1]
-            keep = np.zeros(len(token), dtype=bool)
-            keep[1:] |= same
-            keep[:-1] |= same
-            keep[:1] |= token[:1] == before if before is not None else False
-            done = len(token) if last else len(token) - 1
-            rows = [pa.array(a[:done][keep[:done]]) for a in (token, group)]
-            before = token[done - 1] if done else before
-            token, group = token[done:], group[done:]
+        passed_on = None  # the token of a long list
+
+        def lists(token: np.ndarray, group: np.ndarray) -> pa.RecordBatch:
+            starts = np.flatnonzero(np.append(True, token[1:] != token[:-1])[: len(token)])
+            sizes = np.diff(np.append(starts, len(token)))
+            sums = np.add.reduceat(mix(group.view(np.uint64)), starts) if len(starts) else np.zeros(0, np.uint64)
+            names = mix(sums + sizes.astype(np.uint64)).view(np.int64)
+            long = token[starts] == passed_on if passed_on is not None else np.zeros(len(starts), dtype=bool)
+            names[long] = token[starts][long]
+            keep = np.repeat((sizes > 1) | long, sizes)
+            rows = [pa.array(np.repeat(names, sizes)[keep]), pa.array(group[keep])]
             return pa.RecordBatch.from_arrays(rows, ["token", "group"])
 
         for batch in batches:
             if batch.num_rows:
                 token = np.concatenate([token, batch.column(0).to_numpy(zero_copy_only=False)])
                 group = np.concatenate([group, batch.column(1).to_numpy(zero_copy_only=False)])
-                new = np.ones(len(token), dtype=bool)
-                new[1:] = (token[1:] != token[:-1]) | (group[1:] != group[:-1])
+                new = np.append(True, (token[1:] != token[:-1]) | (group[1:] != group[:-1]))
                 token, group = token[new], group[new]
-                yield found(last=False)
-        if len(token):
-            yield found(last=True)
+                last = int(np.searchsorted(token, token[-1]))
+                yield lists(token[:last], group[:last])
+                token, group = token[last:], group[last:]
+                if len(token) > LIST_ROWS:
+                    passed_on = token[0]
+                    yield lists(token, group)
+                    token, group = token[:0], group[:0]
+        yield lists(token, group)
 
     ordered = postings.repartition("token").sortWithinPartitions("token", "group")
-    return ordered.mapInArrow(run, "token long, group long")
+    # Equal rows meet by group, as a join with the groups' members needs them.
+    return ordered.mapInArrow(run, "token long, group long").repartition("group").distinct()
 
 
 def packed_flags(places: DataFrame) -> bytes:

@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+from linecraft.llm import near_duplicates
 from linecraft.llm import signatures as sig
 from linecraft.llm.signatures import signature_duplicates
 
@@ -88,3 +89,24 @@ def test_signatures_estimate_the_similarity():
     common, one, other = (rng.integers(0, 1 << 63, n).astype(np.uint64) * np.uint64(2) for n in (600, 200, 200))
     least = sig.signatures([np.concatenate([common, one]), np.concatenate([common, other])] + [common[:1]])
     assert abs((least[0] == least[1]).mean() - 0.6) < 0.15
+
+
+@pytest.mark.parametrize("longest", [2, 3, 1 << 16])
+def test_equal_lists_become_one(spark, monkeypatch, longest):
+    monkeypatch.setattr(near_duplicates, "LIST_ROWS", longest)
+    groups = {1: [5, 6], 2: [5, 6], 3: [7], 4: [5, 6, 7], 5: [], 6: [9, 8, 7, 6, 5, 4, 3], 7: [5, 6]}
+    rows = [(token, group) for token, own in groups.items() for group in own + own[:1]]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
+    try:
+        found = near_duplicates.shared_rows(spark.createDataFrame(rows, "token long, group long")).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    lists = {}
+    for token, group in found:
+        lists.setdefault(token, []).append(group)
+    assert len(found) == len(set(found))
+    whole = sorted(map(sorted, lists.values()))
+    if longest > 7:
+        assert whole == [[3, 4, 5, 6, 7, 8, 9], [5, 6], [5, 6, 7]]
+    else:  # long lists keep their tokens, and all their rows
+        assert {tuple(own) for own in whole} == {(3, 4, 5, 6, 7, 8, 9), (5, 6), (5, 6, 7)}
