@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linecraft.functions.text import tokens
+from linecraft.functions.text import token_counts, tokens
 from linecraft.operators.relational import sum_by_key, top_n_per_group
 
 
@@ -101,3 +101,17 @@ def file_keywords(lines: DataFrame, n: int = 10, text: str = "line") -> DataFram
     scored = counts.join(spread, "word").withColumn("score", score)
     best = top_n_per_group(scored, ["path"], [F.desc("score"), F.asc("word")], n)
     return best.select("path", F.col("rank").cast("int").alias("rank"), "word", "count", "files", "score")
+
+
+def inverted_index(lines: DataFrame, text: str = "line") -> DataFrame:
+    """``(word, path, offsets, count)``: in which lines of which files each word stands, and how often.
+
+    Copies of a line count once. Each line gives one row per distinct word, and each task merges the lines of
+    a file before the shuffle, so a frequent word costs about one row per file.
+    """
+    counted = token_counts(text)
+    words = lines.select("path", "offset", counted.alias("words")).filter("words is not null")
+    found = words.select("path", "offset", F.inline("words")).groupBy("word", "path").agg(
+        F.sort_array(F.collect_set(F.struct("offset", "n"))).alias("lines"))
+    total = F.aggregate("lines", F.lit(0).cast("long"), lambda count, line: count + line["n"])
+    return found.select("word", "path", F.col("lines.offset").alias("offsets"), total.alias("count"))

@@ -69,6 +69,11 @@ def triangle_counts(spark: SparkSession, tables: str) -> DataFrame:
     return algos.triangle_counts(adjacency(spark, tables))
 
 
+def close_friend_circles(spark: SparkSession, tables: str) -> DataFrame:
+    """Circles of people whose every link is backed by two common friends inside the circle."""
+    return algos.close_circles(adjacency(spark, tables))
+
+
 def friends_of_friends_reach(spark: SparkSession, tables: str) -> DataFrame:
     return algos.friends_of_friends_reach(adjacency(spark, tables))
 

@@ -88,6 +88,29 @@ def word_count_job_lines(spark: SparkSession, tables: str) -> DataFrame:
     return read_written_lines(spark, out)
 
 
+def run_inverted_index_job(spark: SparkSession, input_path: str, index_path: str, fmt: str = "parquet") -> None:
+    """Store in which lines of which files each word stands, ordered by word and path.
+
+    A frequent word may fill several files. The index is replaced on a rerun.
+    """
+    refuse_overlap(spark, index_path, input_path)
+    index = ops.inverted_index(visible_lines(read_lines(spark, input_path, fmt)))
+    ordered = index.repartitionByRange("word", "path").sortWithinPartitions("word", "path")
+    ordered.write.mode("overwrite").parquet(index_path)
+
+
+def find_word(spark: SparkSession, index_path: str, word: str) -> DataFrame:
+    """``(path, offsets, count)`` of one word; only parts of the index whose range holds it are read."""
+    return spark.read.parquet(index_path).filter(F.col("word") == word).select("path", "offsets", "count")
+
+
+def inverted_index_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Run the index job into a fresh folder and read the index back."""
+    out = scratch_folder(spark, "inverted-index")
+    run_inverted_index_job(spark, f"{tables.rstrip('/')}/text_lines.parquet", out)
+    return spark.read.parquet(out)
+
+
 # DuckDB statements of the same results, over the tables registered as views under their names.
 _VISIBLE_TEXT = (
     "WITH v AS (SELECT * FROM text_lines WHERE NOT regexp_matches(path, '(^|/)[_.][^/]*$'))"
@@ -156,3 +179,10 @@ def approx_distinct_words(spark: SparkSession, tables: str) -> DataFrame:
     """Estimated number of distinct tokens (within 2%), with the exact token count."""
     from linecraft.operators.sketches import distinct_words
     return distinct_words(corpus_lines(spark, tables))
+
+
+INVERTED_INDEX_JOB_SQL = f"""{_VISIBLE_TEXT},
+t AS (SELECT path, "offset", unnest(regexp_extract_all(line, {_TOKEN_RE})) AS word
+      FROM (SELECT DISTINCT path, "offset", line FROM v))
+SELECT word, path, list_sort(list(DISTINCT "offset")) AS offsets, count(*)::BIGINT AS count
+FROM t GROUP BY word, path"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import random
 from collections import Counter, defaultdict, deque
 
 import pytest
@@ -221,3 +222,45 @@ def test_exclude_pairs_anti_joins_on_both_names(spark):
     cand = spark.createDataFrame([("c", "b", 2), ("d", "a", 1)], "a string, b string, n bigint")
     direct = spark.createDataFrame([("c", "b")], "a string, b string")
     assert rows_of(ops.exclude_pairs(cand, direct)) == [("d", "a", 1)]
+
+
+def plain_circles(edges):
+    """Remove links with fewer than two common friends one at a time, then walk the rest."""
+    near = defaultdict(set)
+    for a, b in edges:
+        near[a].add(b)
+        near[b].add(a)
+    changed = True
+    while changed:
+        changed = False
+        for a in list(near):
+            for b in list(near[a]):
+                if len(near[a] & near[b]) < 2:
+                    near[a].discard(b)
+                    near[b].discard(a)
+                    changed = True
+    result, seen = [], set()
+    for start in sorted((p for p in near if near[p]), key=str.encode):
+        if start not in seen:
+            circle, queue = {start}, [start]
+            while queue:
+                new = near[queue.pop()] - circle
+                circle |= new
+                queue += new
+            seen |= circle
+            result += [(p, start, len(circle), len(near[p])) for p in circle]
+    return sorted(result)
+
+
+def test_close_circles_equal_plain_peeling(spark, tables):
+    rng = random.Random(3)
+    # Four people who all know each other, twice, joined by a bridge; a chain that falls apart round by round.
+    edges = [(a + b, a + c) for a in "xy" for b, c in ("12", "13", "14", "23", "24", "34")] + [("x1", "y1"), ("x2", "y1")]
+    edges += [(f"z{i}", f"z{i + k}") for i in range(9) for k in (1, 2)]
+    edges += [(f"r{rng.randrange(25)}", f"r{rng.randrange(25)}") for _ in range(110)]
+    edges = [(a, b) for a, b in edges if a != b]
+    lists = write_tables(spark, friend_lines=file_rows("f", [f"{a} {b}" for a, b in edges] + ["x1 x1 x2", "lone", ""]))
+    got = rows_of(friends.close_friend_circles(spark, lists))
+    assert got == plain_circles(edges) and len({row[1] for row in got}) >= 3
+    links = duck_rows(friends._ADJ_CTE + "SELECT a, b FROM e", tables)
+    assert rows_of(friends.close_friend_circles(spark, tables)) == plain_circles(links)

@@ -118,3 +118,19 @@ def test_partition_count_does_not_change_counts(spark, tables):
     a = rows_of(ops.word_count(lines))
     b = rows_of(ops.word_count(lines.repartition(7, F.col("offset"))))
     assert a == b
+
+
+def test_index_finds_each_line_under_its_words(spark):
+    find_word = words.find_word
+    rows = file_rows("c/a.txt", ["b a b", "", "a\tb", "c"]) * 2 + file_rows("c/b.txt", ["a"]) + file_rows("c/_h.txt", ["a"])
+    tables, index = write_tables(spark, text_lines=rows), tempfile.mkdtemp()
+    words.run_inverted_index_job(spark, f"{tables}/text_lines.parquet", index)
+    assert rows_of(find_word(spark, index, "a")) == [("c/a.txt", [0, 7], 2), ("c/b.txt", [0], 1)]
+    assert rows_of(find_word(spark, index, "b")) == [("c/a.txt", [0, 7], 3)]
+    assert rows_of(find_word(spark, index, "")) == []
+    plan = find_word(spark, index, "a")._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(word,a)" in plan
+
+
+def test_index_equals_sql(spark, tables):
+    assert assert_same_rows(words.inverted_index_job(spark, tables), words.INVERTED_INDEX_JOB_SQL, tables) > 0
