@@ -1,7 +1,8 @@
 """Bounded-memory estimates over corpus tokens.
 
 Frequent and distinct words use Spark's sketch aggregates (Apache DataSketches). Each task builds its own
-sketch, and only the sketches are merged.
+sketch. The sketches are merged in two steps, first in branches and then to one, so that no task
+reads the sketches of all others.
 """
 
 from __future__ import annotations
@@ -15,6 +16,14 @@ from linecraft.functions.text import tokens
 
 #: Words that Spark's sketch can track.
 MOST_TRACKED = 1_000_000
+#: Tasks that merge the first sketches.
+BRANCHES = 64
+
+
+def _branched(lines: DataFrame, text: str) -> DataFrame:
+    """``(word, branch)`` for every token; all tokens of a scan's task have one branch."""
+    branch = F.pmod(F.spark_partition_id(), F.lit(BRANCHES))
+    return lines.select(branch.alias("branch"), F.explode(tokens(text)).alias("word"))
 
 
 def frequent_words(lines: DataFrame, text: str = "line", support: float = 0.001,
@@ -28,9 +37,11 @@ def frequent_words(lines: DataFrame, text: str = "line", support: float = 0.001,
     """
     tracked = min(1 << math.ceil(math.log2(4 / error)), MOST_TRACKED)
     asked = math.ceil(3 / support)
-    words = lines.select(F.explode(tokens(text)).alias("word"))
-    found = words.agg(
-        F.expr(f"approx_top_k(word, {asked}, {tracked})").alias("top"), F.count("*").alias("n"))
+    branches = _branched(lines, text).groupBy("branch").agg(
+        F.expr(f"approx_top_k_accumulate(word, {tracked})").alias("sketch"), F.count("*").alias("n"))
+    # Without any token there are no sketches, which the merge needs.
+    merged = branches.groupBy(F.lit("all")).agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("n").alias("n"))
+    found = merged.select(F.expr(f"approx_top_k_estimate(sketch, {asked})").alias("top"), "n")
     cut = (support + support / 2 + error) / 2
     return found.select("n", F.explode("top").alias("t")).filter(F.col("t.count") >= F.col("n") * cut).select(
         F.col("t.item").alias("word"), F.col("t.count").alias("count"))
@@ -42,8 +53,9 @@ def distinct_words(lines: DataFrame, text: str = "line", lg_k: int = 16) -> Data
     With ``2^16`` buckets the relative standard error is about 0.4%, so a 2% error is about five
     standard errors. Each task builds its own sketch; only the sketches are merged.
     """
-    words = lines.select(F.explode(tokens(text)).alias("word"))
-    return words.agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_k)).cast("bigint").alias("distinct_words"),
-        F.count("*").alias("tokens"),
+    branches = _branched(lines, text).groupBy("branch").agg(
+        F.hll_sketch_agg("word", lg_k).alias("sketch"), F.count("*").alias("n"))
+    return branches.agg(
+        F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("sketch")), F.lit(0)).cast("bigint").alias("distinct_words"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"),
     )

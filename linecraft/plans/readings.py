@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from linecraft.functions.dates import coldness
 from linecraft.functions.pairs import day_label
 from linecraft.operators import readings as ops
-from linecraft.operators.relational import multiset_difference, order_by_key, sort_within_groups
+from linecraft.operators.relational import lookup_join, multiset_difference, order_by_key, sort_within_groups
 from linecraft.session import cut_lineage, scratch_folder
 from linecraft.sources.lines import read_lines, read_table, visible_lines
 from linecraft.sources.lookup import lookup_conflicts, read_lookup_lines, station_lookup
@@ -64,7 +64,7 @@ def station_lookup_conflicts(spark: SparkSession, tables: str) -> DataFrame:
 def readings_with_location(spark: SparkSession, tables: str) -> DataFrame:
     """Accepted readings with the lookup's location, NULL where the code is unknown."""
     acc = ops.accepted(parsed_readings(spark, tables))
-    joined = acc.join(lookup_table(spark, tables), on="code", how="left")
+    joined = lookup_join(acc, lookup_table(spark, tables), "code", missing="keep")
     return joined.select("path", "offset", "date", "code", "temperature", "location")
 
 
@@ -115,7 +115,7 @@ def station_coverage(spark: SparkSession, tables: str) -> DataFrame:
         F.min("date").alias("first_date"), F.max("date").alias("last_date"),
         F.count("*").alias("days"), F.sum("n").alias("readings"))
     known = lookup_table(spark, tables).select("code", F.lit(True).alias("_known"))
-    joined = per_code.join(known, on="code", how="left")
+    joined = lookup_join(per_code, known, "code", missing="keep")
     return joined.select(
         "code", "first_date", "last_date", "days",
         (F.datediff("last_date", "first_date") + 1).cast("int").alias("span_days"),
@@ -132,7 +132,7 @@ def monthly_reading_counts(spark: SparkSession, tables: str) -> DataFrame:
     """
     typed = ops.type_readings(reading_lines(spark, tables))
     dated = typed.filter(F.col("parsed_date").isNotNull())
-    located = dated.join(lookup_table(spark, tables), on="code", how="left")
+    located = lookup_join(dated, lookup_table(spark, tables), "code", missing="keep")
     reason = F.coalesce(F.col("reason"), F.when(F.col("location").isNull(), "unknown_code"))
     r = located.select(F.year("parsed_date").alias("year"), F.month("parsed_date").alias("month"),
                        reason.alias("reason"))

@@ -45,3 +45,9 @@ def test_distinct_words_within_two_percent(spark):
     got = sketches.distinct_words(lines).first()
     assert got["tokens"] == sum(true.values())
     assert abs(got["distinct_words"] - len(true)) <= 0.02 * len(true)
+
+
+def test_no_words(spark):
+    nothing = spark.createDataFrame([("a", 0, " ")], "path string, offset bigint, line string")
+    assert rows_of(sketches.frequent_words(nothing)) == []
+    assert rows_of(sketches.distinct_words(nothing)) == [(0, 0)]
