@@ -19,7 +19,7 @@ def run_word_count_stream(spark: SparkSession, source: str, table: str, checkpoi
     """
     lines = visible_lines(line_stream(spark, source, max_files_per_trigger=max_files_per_trigger))
     counts = word_count(lines)
-    writer = counts.writeStream.outputMode("update").foreachBatch(batch_writer(table))
+    writer = counts.writeStream.outputMode("update").foreachBatch(batch_writer(table, ["word"], ["count"]))
     run_available(writer, checkpoint)
 
 

@@ -16,6 +16,7 @@ from linecraft.streaming import friends as fstream
 from linecraft.streaming import merge
 from linecraft.streaming import readings as rstream
 from linecraft.streaming import words as wstream
+from linecraft.streaming.log import batch_writer, last_merge, latest
 from tests.builders import file_rows, reading_rows, rows_of, station_rows
 
 
@@ -141,3 +142,17 @@ def test_dedup_stream_stores_a_redelivered_file_once(spark):
     # The lines of early August are forgotten by now.
     state = spark.read.format("statestore").load(f"{root}/ck")
     assert rows_of(state.select("key.path").distinct()) == [("r/c",)]
+
+
+def test_readers_of_a_merged_log_skip_its_older_batches(spark):
+    root = tempfile.mkdtemp()
+    write = batch_writer(f"{root}/log", ["word"], ["count"], every=3)
+    for number in range(8):
+        rows = [("often", number), (f"only in {number}", 1)]
+        write(spark.createDataFrame(rows, "word string, count bigint"), number)
+    write(spark.createDataFrame([("often", 7), ("only in 7", 2)], "word string, count bigint"), 7)  # a replay
+    assert last_merge(spark, f"{root}/log") == 5
+    expected = sorted([("often", 7), ("only in 7", 2)] + [(f"only in {n}", 1) for n in range(7)])
+    now = latest(spark, f"{root}/log", ["word"], ["count"])
+    assert rows_of(now) == expected
+    assert "batch_id" in now._jdf.queryExecution().toString().split("PartitionFilters: [")[1].split("]")[0]
