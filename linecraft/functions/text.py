@@ -21,18 +21,16 @@ def tokens(line: Column | str) -> Column:
     return F.array_remove(F.split(c, _TOKEN_SPLIT), "")
 
 
-def token_counts(line: Column | str) -> Column:
-    """The distinct tokens of a line in byte order, as ``(word, n)`` with their number.
+def run_lengths(words: str) -> Column:
+    """Each run of equal elements in an array column, as ``(word, n)`` with its length.
 
-    Equal tokens are neighbours once sorted, so the time grows with the line and not with its square.
+    This takes a stored column and no expression, which would be worked out again for every element.
     """
-    ordered = F.sort_array(tokens(line))
-    starts = F.filter(F.sequence(F.lit(1), F.size(ordered)),
-                      lambda i: (i == 1) | (F.get(ordered, i - 1) != F.get(ordered, i - 2)))
-    ends = F.concat(F.slice(starts, 2, F.size(ordered)), F.array(F.size(ordered) + 1))
-    counted = F.zip_with(starts, ends, lambda start, end: F.struct(
-        F.get(ordered, start - 1).alias("word"), (end - start).alias("n")))
-    return F.when(F.size(ordered) > 0, counted)
+    size = F.size(words)
+    starts = F.filter(F.sequence(F.lit(1), size), lambda i: (i == 1) | (F.get(words, i - 1) != F.get(words, i - 2)))
+    ends = F.concat(F.slice(starts, F.lit(2), size), F.array(size + 1))
+    return F.zip_with(starts, ends, lambda start, end: F.struct(
+        F.get(words, start - 1).alias("word"), (end - start).alias("n")))
 
 
 def fields(line: Column | str, separator: str) -> Column:

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linecraft.functions.text import token_counts, tokens
-from linecraft.operators.relational import sum_by_key, top_n_per_group
+from linecraft.functions.text import run_lengths, tokens
+from linecraft.operators.relational import fence, sum_by_key, top_n_per_group
 
 
 def tokenize(df: DataFrame, text: str = "line", word: str = "word") -> DataFrame:
@@ -109,9 +109,9 @@ def inverted_index(lines: DataFrame, text: str = "line") -> DataFrame:
     Copies of a line count once. Each line gives one row per distinct word, and each task merges the lines of
     a file before the shuffle, so a frequent word costs about one row per file.
     """
-    counted = token_counts(text)
-    words = lines.select("path", "offset", counted.alias("words")).filter("words is not null")
-    found = words.select("path", "offset", F.inline("words")).groupBy("word", "path").agg(
+    ordered = fence(lines.select("path", "offset", F.sort_array(tokens(text)).alias("words")), ["words"])
+    filled = ordered.filter(F.size("words") > 0)
+    found = filled.select("path", "offset", F.inline(run_lengths("words"))).groupBy("word", "path").agg(
         F.sort_array(F.collect_set(F.struct("offset", "n"))).alias("lines"))
     total = F.aggregate("lines", F.lit(0).cast("long"), lambda count, line: count + line["n"])
     return found.select("word", "path", F.col("lines.offset").alias("offsets"), total.alias("count"))
