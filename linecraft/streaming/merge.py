@@ -9,7 +9,7 @@ has one row per calendar date, so a full snapshot stays small whatever the volum
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linecraft.functions.dates import coldness
@@ -72,6 +72,30 @@ def merge_daily_peaks(spark: SparkSession, table: str, good: DataFrame) -> bool:
         merged.unpersist()
 
 
+def merge_batches(spark: SparkSession, table: str, good: DataFrame, batch: str) -> bool:
+    """Merge many batches of located readings in ascending order of ``batch``; True when the table changed.
+
+    The result is that of :func:`merge_daily_peaks` on one batch after the other, in one pass however many there
+    are. The inserts and updates of every batch are kept in ``changes=<n>`` beside the new snapshot ``n``.
+    """
+    best = F.struct(coldness().alias("neg"), F.col("location").alias("loc"))
+    stored = read_daily_peaks(spark, table)
+    earlier = Window.partitionBy("date").orderBy(F.col(batch).asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    rows = stored.unionByName(peaks_by(good, batch, "date"), allowMissingColumns=True).withColumn(
+        "_before", F.min(best).over(earlier))
+    changes = rows.filter(F.col(batch).isNotNull() & (F.col("_before").isNull() | (best < F.col("_before"))))
+    n = (current_snapshot(spark, table) or 0) + 1
+    kept = f"{table.rstrip('/')}/changes={n}"
+    changes.select(batch, "date", "temperature", "location").write.mode("overwrite").parquet(kept)
+    changed = spark.read.parquet(kept)
+    if changed.isEmpty():
+        return False
+    merged = peaks_by(stored.unionByName(changed.drop(batch)), "date")
+    merged.coalesce(1).write.mode("overwrite").parquet(_snapshot(table, n))
+    return True
+
+
 def good_batch(parsed: DataFrame, lookup: DataFrame) -> DataFrame:
     """Located good readings of a parsed batch."""
     return ops.good_readings(parsed, lookup)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 import tempfile
 
 from pyspark.sql import functions as F
@@ -116,6 +117,31 @@ def test_daily_peak_merge_is_idempotent(spark):
     assert merge.current_snapshot(spark, table) == 2
 
 
+def test_many_batches_merge_in_one_pass_as_one_by_one(spark):
+    rng = random.Random(5)
+    rows = [(dt.date(2021, 8, rng.randint(1, 20)), dt.date(2021, 7, rng.randint(1, 9)), rng.randint(0, 9), rng.choice("ABC"))
+            for _ in range(300)]
+    good = spark.createDataFrame(rows, "arrived date, date date, temperature int, location string")
+    root, jobs = tempfile.mkdtemp(), spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("merge", "")
+    for arrived in (good.filter("arrived <= '2021-08-09'"), good.filter("arrived > '2021-08-09'")):
+        assert merge.merge_batches(spark, f"{root}/t", arrived, "arrived")
+    assert not merge.merge_batches(spark, f"{root}/t", good, "arrived")
+    assert len(jobs.getJobIdsForGroup("merge")) < 60  # they don't grow with the batches
+    best, changes = {}, []
+    for arrived in sorted({row[0] for row in rows}):
+        own = {}
+        for _, date, temperature, location in (row for row in rows if row[0] == arrived):
+            own[date] = min(own.get(date, (1, "")), (-temperature, location))
+        for date, peak in own.items():
+            if date not in best or peak < best[date]:
+                best[date] = peak
+                changes.append((arrived, date, -peak[0], peak[1]))
+    assert rows_of(merge.read_daily_peaks(spark, f"{root}/t")) == sorted((d, -t, where) for d, (t, where) in best.items())
+    kept = spark.read.parquet(f"{root}/t/changes=1", f"{root}/t/changes=2")
+    assert rows_of(kept) == sorted(changes)
+
+
 def test_stream_counts_equal_batch_counts(spark, tables):
     root = tempfile.mkdtemp()
     lines = spark.read.parquet(os.path.join(tables, "text_lines.parquet"))
