@@ -12,7 +12,9 @@ A suggestion is a pair co-listed at least once and direct nowhere, scored by its
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linecraft.functions.pairs import unordered_pair
@@ -22,6 +24,8 @@ from linecraft.operators.relational import top_n_per_group
 
 #: Friends of one line that a row pairs with as many others of it.
 LINE_BLOCK = 512
+#: Pairs that one task counts.
+PAIRS_PER_TASK = 1_000_000
 
 
 def parse_adjacency(lines: DataFrame, line: str = "line") -> DataFrame:
@@ -68,32 +72,58 @@ def spread_lines(adjacency: DataFrame, partitions: int | None = None) -> DataFra
     return adjacency.repartition(partitions)
 
 
-def co_listed_pairs(adjacency: DataFrame, keep_owner: bool = False, spread: bool = True) -> DataFrame:
-    """``(a, b)`` for every two positions ``i < j`` of one friend list (plus ``owner`` if asked).
+def co_listed_groups(adjacency: DataFrame, both: bool = False) -> DataFrame:
+    """``(a, others, owner)``: each friend of a line with the friends of it that sort before them.
+
+    Every two positions of one friend list are in one group exactly once; a repeated friend has itself among
+    the others. With ``both``, the others are all friends of the line, ``a`` included.
 
     Every line is cut into blocks of ``LINE_BLOCK`` friends, and each pair of blocks becomes a row that
-    is spread over the tasks by itself (see :func:`spread_lines`), so a long line is the work of many
-    tasks. Then two generators, one after the other: each friend of the first block is paired with the
-    friends after it in the second. No array of all pairs is built.
+    is spread over the tasks by itself (see :func:`spread_lines`), so a long line is the work of many tasks.
     """
     last = F.floor((F.size("friends") - 1) / LINE_BLOCK).cast("int")
     cut = adjacency.filter(F.size("friends") > 1).select(
-        "owner", "friends", F.explode(F.sequence(F.lit(0), last)).alias("_b"), last.alias("_last"))
-    cut = cut.select("owner", "friends", "_b", F.explode(F.sequence("_b", "_last")).alias("_c"))
+        "owner", F.sort_array("friends").alias("friends"), last.alias("_last"),
+        F.explode(F.sequence(F.lit(0), last)).alias("_c"))
+    cut = cut.select("owner", "friends", "_c", F.explode(F.sequence(F.lit(0), "_last" if both else "_c")).alias("_b"))
 
     def block(number: str) -> Column:
         return F.slice("friends", F.col(number) * LINE_BLOCK + 1, F.lit(LINE_BLOCK))
 
-    blocks = cut.select(
-        "owner", block("_b").alias("_left"), block("_c").alias("_right"), (F.col("_b") == F.col("_c")).alias("_own"))
-    if spread:
-        blocks = spread_lines(blocks)
-    first = blocks.select("owner", "_right", "_own", F.posexplode("_left").alias("_i", "_x"))
-    start = F.when(F.col("_own"), F.col("_i") + 2).otherwise(1)
-    second = first.select("owner", "_x", F.explode(F.slice("_right", start, F.lit(LINE_BLOCK))).alias("_y"))
-    a, b = unordered_pair(F.col("_x"), F.col("_y"))
-    cols = [a.alias("a"), b.alias("b")] + ([F.col("owner")] if keep_owner else [])
-    return second.select(*cols)
+    blocks = spread_lines(cut.select(
+        "owner", block("_b").alias("others"), block("_c").alias("_names"), (F.col("_b") == F.col("_c")).alias("_own")))
+    named = blocks.select("owner", "others", "_own", F.posexplode("_names").alias("_i", "a"))
+    if both:
+        return named.select("a", "others", "owner")
+    before = F.when(F.col("_own"), F.slice("others", F.lit(1), F.col("_i"))).otherwise(F.col("others"))
+    return named.filter(~F.col("_own") | (F.col("_i") > 0)).select("a", before.alias("others"), "owner")
+
+
+def gathered_pairs(adjacency: DataFrame, direct: bool = True, both: bool = False) -> DataFrame:
+    """``(first, a, b, owner, listed)``: co-listed pairs and, with ``direct``, direct ones, which have ``listed = 1``.
+
+    With ``both``, each pair of different names comes from both sides. All pairs of one ``a`` are in one task, so
+    aggregations by ``first``, ``a`` and more move no rows. ``first`` is the part of ``a`` before its first ``-``.
+    The tasks have ascending ranges of it, so the labels ``a-b`` ascend from task to task too.
+
+    Only the groups of :func:`co_listed_groups` are moved, which name ``a`` once for many pairs. Those of one line
+    repeat its friends and often lie side by side, where they compress well. There is a task for every
+    ``PAIRS_PER_TASK`` pairs.
+    """
+    groups = co_listed_groups(adjacency, both).withColumn("listed", F.lit(0))
+    if direct:
+        sides = [(F.col("owner"), F.col("friend")), (F.col("friend"), F.col("owner"))]
+        for a, b in sides if both else [unordered_pair(*sides[0])]:
+            groups = groups.unionByName(listings(adjacency).select(
+                a.alias("a"), F.array(b).alias("others"), F.lit(None).cast("string").alias("owner"),
+                F.lit(1).alias("listed")))
+    n = F.size("friends").cast("double")
+    pairs = adjacency.agg(F.sum(n * (n + 1) / (1 if both else 2))).first()[0] or 0
+    tasks = max(int(adjacency.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(pairs / PAIRS_PER_TASK))
+    first = F.concat(F.substring_index("a", "-", 1), F.lit("-"))
+    gathered = groups.withColumn("first", first).repartitionByRange(tasks, "first").select(
+        "first", "a", F.explode("others").alias("b"), "owner", "listed")
+    return gathered.filter(F.col("a") != F.col("b")) if both else gathered
 
 
 def direct_pair_counts(adjacency: DataFrame) -> DataFrame:
@@ -103,7 +133,8 @@ def direct_pair_counts(adjacency: DataFrame) -> DataFrame:
 
 def co_listing_counts(adjacency: DataFrame) -> DataFrame:
     """``(a, b, co_listed)``: co-listings per pair, before direct links are removed."""
-    return co_listed_pairs(adjacency).groupBy("a", "b").agg(F.count("*").alias("co_listed"))
+    return gathered_pairs(adjacency, direct=False).groupBy("first", "a", "b").agg(
+        F.count("*").alias("co_listed")).drop("first")
 
 
 def exclude_pairs(candidates: DataFrame, direct: DataFrame) -> DataFrame:
@@ -111,21 +142,21 @@ def exclude_pairs(candidates: DataFrame, direct: DataFrame) -> DataFrame:
     return candidates.join(direct.select("a", "b"), on=["a", "b"], how="left_anti")
 
 
-def pair_stats(adjacency: DataFrame) -> DataFrame:
-    """``(a, b, listings, co_listed)`` for every pair that is direct or co-listed.
+def pair_stats(adjacency: DataFrame, both: bool = False) -> DataFrame:
+    """``(first, a, b, listings, co_listed)`` for every pair that is direct or co-listed.
 
-    Direct and co-listed rows are tagged and aggregated together, so one shuffle on ``(a, b)``
-    does the count and the direct-link test that an anti join would otherwise need. The partial
-    aggregation before the shuffle combines repeats of a pair within each task.
+    Direct and co-listed pairs are tagged and aggregated together where :func:`gathered_pairs` puts them, which
+    does the count and the direct-link test that an anti join would otherwise need.
     """
-    direct = direct_pairs(adjacency).select("a", "b", F.lit(1).alias("_d"), F.lit(0).alias("_c"))
-    co = co_listed_pairs(adjacency).select("a", "b", F.lit(0).alias("_d"), F.lit(1).alias("_c"))
-    return direct.unionByName(co).groupBy("a", "b").agg(
-        F.sum("_d").cast("bigint").alias("listings"), F.sum("_c").cast("bigint").alias("co_listed"))
+    return gathered_pairs(adjacency, both=both).groupBy("first", "a", "b").agg(
+        F.sum("listed").alias("listings"), F.sum(1 - F.col("listed")).alias("co_listed"))
 
 
 def suggest_friends(adjacency: DataFrame) -> DataFrame:
-    """``(a, b, mutual)``: pairs co-listed at least once and never directly linked."""
+    """``(a, b, mutual)``: pairs co-listed at least once and never directly linked.
+
+    The tasks have ascending ranges of the labels ``a-b``.
+    """
     stats = pair_stats(adjacency)
     return stats.filter((F.col("listings") == 0) & (F.col("co_listed") > 0)).select(
         "a", "b", F.col("co_listed").alias("mutual"))
@@ -141,62 +172,53 @@ def linked_pair_mutuals(adjacency: DataFrame) -> DataFrame:
 def suggestion_mutual_names(adjacency: DataFrame) -> DataFrame:
     """``(a, b, mutual, via)``: each suggestion with the owners of the lines that co-list it.
 
-    ``via`` has one entry per co-listing, sorted by UTF-8 bytes, so its size equals ``mutual``.
-    Direct listings (with no owner) and co-listings (with their owner) are counted per
-    ``(a, b, owner)`` first, with a partial count before that shuffle, so repeated deliveries of
-    a line collapse where they are read. The second aggregation, on ``(a, b)``, then does the
-    direct-link test, the count and the owner list in one pass.
+    ``via`` has one entry per co-listing, sorted by UTF-8 bytes, so its size equals ``mutual``. Direct listings
+    have no owner. One aggregation does the direct-link test and the owner list, where :func:`gathered_pairs`
+    puts the pairs.
     """
-    direct = direct_pairs(adjacency).select(
-        "a", "b", F.lit(None).cast("string").alias("owner"), F.lit(1).alias("_d"))
-    co = co_listed_pairs(adjacency, keep_owner=True).select("a", "b", "owner", F.lit(0).alias("_d"))
-    per_owner = direct.unionByName(co).groupBy("a", "b", "owner").agg(
-        F.sum("_d").alias("_d"), F.sum(1 - F.col("_d")).alias("_n"))
-    per_pair = per_owner.groupBy("a", "b").agg(
-        F.sum("_d").alias("_listings"),
-        F.sum("_n").cast("bigint").alias("mutual"),
-        F.collect_list(F.when(F.col("_n") > 0, F.array_repeat("owner", F.col("_n").cast("int"))))
-        .alias("_via"),
-    )
-    return per_pair.filter((F.col("_listings") == 0) & (F.col("mutual") > 0)).select(
-        "a", "b", "mutual", F.array_sort(F.flatten("_via")).alias("via"))
+    per_pair = gathered_pairs(adjacency).groupBy("first", "a", "b").agg(
+        F.max("listed").alias("_listed"), F.sort_array(F.collect_list("owner")).alias("via"))
+    return per_pair.filter(F.col("_listed") == 0).select(
+        "a", "b", F.size("via").cast("bigint").alias("mutual"), "via")
 
 
-def suggestions_top_n(suggestions: DataFrame, n: int = 10) -> DataFrame:
+def suggestions_top_n(suggestions: DataFrame, n: int = 10, by: tuple[str, ...] = ("person",)) -> DataFrame:
     """``(person, rank, suggested, mutual)``: each person's best ``n`` suggestions.
 
-    A pair suggests each side to the other; ``(x, x)`` suggests nothing. Ranked by mutual count
-    descending, then suggested name ascending.
+    Ranked by mutual count descending, then suggested name ascending. ``suggestions`` has either pairs
+    ``(a, b, mutual)``, which suggest each side to the other, or rows ``(person, suggested, mutual)``. ``(x, x)`` suggests nothing.
     """
-    s = suggestions.filter(F.col("a") != F.col("b"))
-    # One generator emits both directions, so the suggestions are computed once.
-    sides = F.array(F.struct(F.col("a").alias("person"), F.col("b").alias("suggested")),
-                    F.struct(F.col("b").alias("person"), F.col("a").alias("suggested")))
-    both = s.select(F.explode(sides).alias("_s"), "mutual").select("_s.person", "_s.suggested", "mutual")
-    ranked = top_n_per_group(both, ["person"], [F.col("mutual").desc(), F.col("suggested").asc()], n)
+    if "person" not in suggestions.columns:
+        sides = F.array(F.struct(F.col("a").alias("person"), F.col("b").alias("suggested")),
+                        F.struct(F.col("b").alias("person"), F.col("a").alias("suggested")))
+        suggestions = suggestions.filter(F.col("a") != F.col("b")).select(F.inline(sides), "mutual")
+    ranked = top_n_per_group(suggestions, by, [F.col("mutual").desc(), F.col("suggested").asc()], n)
     return ranked.select("person", F.col("rank").cast("int").alias("rank"), "suggested", "mutual")
 
 
-def suggestion_backtest(stats: DataFrame, n: int = 10) -> DataFrame:
+def best_suggestions(adjacency: DataFrame, n: int = 10) -> DataFrame:
+    """:func:`suggestions_top_n` of friend lists, ranked where the pairs of each person are counted."""
+    stats = pair_stats(adjacency, both=True)
+    found = stats.filter((F.col("listings") == 0) & (F.col("co_listed") > 0)).select(
+        "first", F.col("a").alias("person"), F.col("b").alias("suggested"), F.col("co_listed").alias("mutual"))
+    return suggestions_top_n(found, n, by=("first", "person"))
+
+
+def suggestion_backtest(adjacency: DataFrame, n: int = 10) -> DataFrame:
     """``(person, links, co_listed, found)``: how many existing links the suggestions would have found.
 
-    ``stats`` has the columns of :func:`pair_stats` and is read twice. A linked person counts as found if
-    they would rank among the first ``n`` suggestions with that one link unknown, which is the case when
-    they come before the present ``n``-th suggestion or there are fewer.
+    A linked person counts as found if they would rank among the first ``n`` suggestions with that one link
+    unknown, which is the case when fewer than ``n`` of the present suggestions come before them.
     """
-    open_pairs = stats.filter((F.col("listings") == 0) & (F.col("co_listed") > 0))
-    best = suggestions_top_n(open_pairs.select("a", "b", F.col("co_listed").alias("mutual")), n)
-    last = best.filter(F.col("rank") == n).select("person", "suggested", "mutual")
-    sides = F.array(F.struct(F.col("a").alias("person"), F.col("b").alias("friend")),
-                    F.struct(F.col("b").alias("person"), F.col("a").alias("friend")))
-    linked = stats.filter((F.col("listings") > 0) & (F.col("a") != F.col("b"))).select(
-        F.inline(sides), "co_listed")
-    ahead = (F.col("mutual").isNull() | (F.col("co_listed") > F.col("mutual"))
-             | ((F.col("co_listed") == F.col("mutual")) & (F.col("friend") < F.col("suggested"))))
+    stats = pair_stats(adjacency, both=True)
+    linked = F.col("listings") > 0
+    ranks = Window.partitionBy("first", "a").orderBy(F.col("co_listed").desc(), "b").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    ranked = stats.withColumn("_ahead", F.count_if(~linked).over(ranks))
     listed = F.col("co_listed") > 0
-    return linked.join(last, "person", "left").groupBy("person").agg(
+    return ranked.filter(linked).groupBy("first", F.col("a").alias("person")).agg(
         F.count("*").alias("links"), F.count_if(listed).alias("co_listed"),
-        F.count_if(listed & ahead).alias("found"))
+        F.count_if(listed & (F.col("_ahead") < n)).alias("found")).drop("first")
 
 
 def friend_degrees(adjacency: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linecraft.functions.pairs import pair_label
 from linecraft.operators import graph as ops
 from linecraft.operators import graph_algos as algos
-from linecraft.session import scratch_folder, stored
+from linecraft.session import scratch_folder
 from linecraft.sources.lines import read_lines, read_table, visible_lines
 from linecraft.sources.sinks import read_written_lines, refuse_overlap, write_kv_text
 
@@ -49,7 +49,7 @@ def suggestion_mutual_names(spark: SparkSession, tables: str) -> DataFrame:
 
 def friend_suggestions_top_n(spark: SparkSession, tables: str, n: int = 10) -> DataFrame:
     """Each person's ``n`` best suggestions."""
-    return ops.suggestions_top_n(friend_suggestions(spark, tables), n)
+    return ops.best_suggestions(adjacency(spark, tables), n)
 
 
 def friend_degrees(spark: SparkSession, tables: str) -> DataFrame:
@@ -93,7 +93,7 @@ def friend_influence(spark: SparkSession, tables: str) -> DataFrame:
 
 def suggestion_backtest(spark: SparkSession, tables: str) -> DataFrame:
     """How many of each person's links their first ten suggestions would have proposed."""
-    return ops.suggestion_backtest(stored(ops.pair_stats(adjacency(spark, tables)), "pair-stats"))
+    return ops.suggestion_backtest(adjacency(spark, tables))
 
 
 def run_friend_suggestion_job(spark: SparkSession, input_path: str, output_path: str,

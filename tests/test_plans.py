@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from linecraft.plans import friends, readings, words
 
 
@@ -43,4 +45,13 @@ def test_scan_reads_only_needed_columns(spark, tables):
 
 def test_suggestions_use_one_shuffle_on_pairs(spark, tables):
     p = plan(friends.friend_suggestions(spark, tables))
-    assert p.count("Exchange hashpartitioning(a") == 1
+    assert p.count("Exchange rangepartitioning(first") == 1 and "Exchange hashpartitioning" not in p
+
+
+@pytest.mark.parametrize("query", [
+    friends.co_listing_counts, friends.friend_suggestions, friends.suggestion_mutual_names,
+    friends.friend_suggestions_top_n, friends.suggestion_backtest])
+def test_co_listed_pairs_are_not_moved(spark, tables, query):
+    # The plan reads from the result down: the pairs are made above the first exchange.
+    above = plan(query(spark, tables)).split("Exchange")[0]
+    assert "explode(others" in above
