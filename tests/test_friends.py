@@ -218,6 +218,17 @@ def test_job_writes_labels_in_byte_order(spark):
     assert text == ["a-B\t1", "b-a\t1", "é-a\t1"]
 
 
+def test_job_orders_names_with_hyphens_over_many_files(spark):
+    # Made-up names, of which one is often the start of another.
+    names = [a + b for a in ("x", "x-1", "x-1-y", "x!", "x1", "é") for b in ("", "-", "-5", "0")]
+    tables = write_tables(spark, friend_lines=file_rows("g/a.txt", ["o " + " ".join(names), "p " + " ".join(names[::2])]))
+    written = rows_of(friends.friend_suggestion_job_lines(spark, tables))
+    lines = [line for _, line in written]
+    assert [position for position, _ in written] == list(range(1, len(names) * (len(names) - 1) // 2 + 1))
+    keys = [(line.split("\t")[0].encode(), int(line.split("\t")[1])) for line in lines]
+    assert keys == sorted(keys)
+
+
 def test_exclude_pairs_anti_joins_on_both_names(spark):
     cand = spark.createDataFrame([("c", "b", 2), ("d", "a", 1)], "a string, b string, n bigint")
     direct = spark.createDataFrame([("c", "b")], "a string, b string")
