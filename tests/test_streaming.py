@@ -142,6 +142,16 @@ def test_many_batches_merge_in_one_pass_as_one_by_one(spark):
     assert rows_of(kept) == sorted(changes)
 
 
+def test_friend_stream_keeps_only_its_log(spark):
+    root = tempfile.mkdtemp()
+    for number in range(12):  # more batches than are merged at once
+        deliver(spark, file_rows(f"g/{number}", [f"o{number} b c d", "c d"][: 2 if number == 11 else 1]), LINES, f"{root}/src")
+        fstream.run_friend_suggestion_stream(spark, f"{root}/src", f"{root}/t", f"{root}/ck")
+    assert rows_of(fstream.suggestion_table(spark, f"{root}/t")) == [("c", "b", 12), ("d", "b", 12)]
+    assert last_merge(spark, f"{root}/t") == 9
+    assert not os.path.exists(f"{root}/ck/state")
+
+
 def test_stream_counts_equal_batch_counts(spark, tables):
     root = tempfile.mkdtemp()
     lines = spark.read.parquet(os.path.join(tables, "text_lines.parquet"))
