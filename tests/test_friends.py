@@ -7,6 +7,7 @@ import random
 from collections import Counter, defaultdict, deque
 
 import pytest
+from pyspark.sql import functions as F
 
 from linecraft.operators import graph as ops
 from linecraft.operators import graph_algos as algos
@@ -233,6 +234,8 @@ def test_exclude_pairs_anti_joins_on_both_names(spark):
     cand = spark.createDataFrame([("c", "b", 2), ("d", "a", 1)], "a string, b string, n bigint")
     direct = spark.createDataFrame([("c", "b")], "a string, b string")
     assert rows_of(ops.exclude_pairs(cand, direct)) == [("d", "a", 1)]
+    repeated = cand.unionAll(cand).withColumn("part", F.lit(0))
+    assert rows_of(ops.exclude_pairs(repeated, direct.withColumn("part", F.lit(0)), by="part")) == [("d", "a", 2)]
 
 
 def plain_circles(edges):

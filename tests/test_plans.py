@@ -55,3 +55,8 @@ def test_co_listed_pairs_are_not_moved(spark, tables, query):
     # The plan reads from the result down: the pairs are made above the first exchange.
     above = plan(query(spark, tables)).split("Exchange")[0]
     assert "explode(others" in above
+
+
+def test_neighbour_pairs_are_not_moved(spark, tables):
+    above = plan(friends.suggest_friends_distinct(spark, tables)).split("Exchange")[0]
+    assert "explode(others" in above
