@@ -150,6 +150,20 @@ def test_wide_center_is_split_into_blocks(spark):
     assert hub_pairs.distinct().count() == 300 * 299 // 2
 
 
+def test_reach_through_hubs_equals_plain_sets(spark):
+    rng = random.Random(5)
+    # Made-up people, of whom three are linked to many others, also to each other.
+    lines = [f"h{i} " + " ".join(f"p{j}" for j in rng.sample(range(120), 60)) for i in range(3)] + ["h0 h1", "h1 h2", "lone"]
+    lines += [f"p{rng.randrange(120)} q{rng.randrange(80)}" for _ in range(150)]
+    people, nbr = brute_graph(lines)
+    want = sorted((p, len(nbr[p]), len((nbr[p] | set().union(*[nbr[q] for q in nbr[p]])) - {p})) for p in people)
+    for hubs in (0, 2, 62):
+        assert rows_of(algos.friends_of_friends_reach(adj(spark, lines), block=7, hubs=hubs)) == want
+    links = algos.edges(adj(spark, lines))
+    beside = algos.arcs_beside_hubs(links, algos.hub_bits(links, 3))
+    assert rows_of(beside.filter("src LIKE 'h%'")) == [("h0", "h1"), ("h1", "h0"), ("h1", "h2"), ("h2", "h1")]
+
+
 def test_degrees_and_asymmetry(spark):
     df = adj(spark, ["a b b a", "a c", "b a", "c d"])
     assert rows_of(ops.friend_degrees(df)) == [("a", 2, 4, 3, 1), ("b", 1, 1, 1, 1), ("c", 1, 1, 1, 1)]
