@@ -292,3 +292,19 @@ def test_close_circles_equal_plain_peeling(spark, tables):
     assert got == plain_circles(edges) and len({row[1] for row in got}) >= 3
     links = duck_rows(friends._ADJ_CTE + "SELECT a, b FROM e", tables)
     assert rows_of(friends.close_friend_circles(spark, tables)) == plain_circles(links)
+
+
+def test_listing_blocks_name_everyone_who_lists_a_person(spark):
+    # Made-up people in two parts; nobody lists d, and c lists nobody.
+    people = [("a", 2, 0, 0), ("b", 1, 0, 1), ("c", None, 1, 0), ("d", 2, 1, 1)]
+    listed = [("a", "b"), ("a", "c"), ("b", "c"), ("d", "b"), ("d", "c")]
+    sources, targets = algos.listing_blocks(
+        spark.createDataFrame(listed, "owner string, friend string"),
+        spark.createDataFrame(people, "person string, links bigint, part int, at int"), 8)
+    name = {(part, at): person for person, _, part, at in people}
+    sent = defaultdict(list)
+    for part, to_part, places in rows_of(sources, "part", "to_part", "places"):
+        sent[to_part] += [name[part, at] for at in places]
+    rows = rows_of(targets, "part", "links", "picks")
+    assert sorted((sent[part][i], name[part, at]) for part, _, picks in rows for at, p in enumerate(picks) for i in p) == listed
+    assert [links for _, links, _ in rows] == [[2, 1], [None, 2]]
