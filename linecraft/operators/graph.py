@@ -26,6 +26,8 @@ from linecraft.operators.relational import top_n_per_group
 LINE_BLOCK = 512
 #: Pairs that one task counts.
 PAIRS_PER_TASK = 1_000_000
+#: Pairs whose names one task sends to the tasks that count them. It holds them all before it writes them.
+PAIRS_PER_SENDER = 4_000_000
 
 
 def parse_adjacency(lines: DataFrame, line: str = "line") -> DataFrame:
@@ -52,8 +54,8 @@ def direct_pairs(adjacency: DataFrame) -> DataFrame:
     return listings(adjacency).select(a.alias("a"), b.alias("b"))
 
 
-def spread_lines(adjacency: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Spread friend lines evenly over ``partitions`` tasks.
+def spread_lines(adjacency: DataFrame, pairs: float = 0) -> DataFrame:
+    """Spread friend lines evenly over tasks, at least one for every ``PAIRS_PER_SENDER`` of their ``pairs``.
 
     A line of ``d`` friends expands into ``d (d - 1) / 2`` co-listed pairs, so the cost of a task
     depends on which lines it holds, not on its input bytes. Spreading the lines before the
@@ -61,18 +63,16 @@ def spread_lines(adjacency: DataFrame, partitions: int | None = None) -> DataFra
     spread is round-robin rather than hashed on a key: repeated copies of one line share every
     key, and a delivery repeated many times would otherwise land in a single task. Spark sorts
     each input partition before a round-robin shuffle, so a retried task sends every row to the
-    same place again. The count defaults to ``spark.sql.shuffle.partitions``, or the tasks of the input
-    if they are more; it is explicit, so
+    same place again. There are at least ``spark.sql.shuffle.partitions`` tasks and as many as the input
+    has; the count is explicit, so
     adaptive execution does not merge the small input back into a few tasks.
     """
-    if partitions is None:
-        shuffled = int(adjacency.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        tasks = 0 if adjacency.isStreaming else adjacency.rdd.getNumPartitions()
-        partitions = max(shuffled, tasks)
-    return adjacency.repartition(partitions)
+    shuffled = int(adjacency.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = 0 if adjacency.isStreaming else adjacency.rdd.getNumPartitions()
+    return adjacency.repartition(max(shuffled, tasks, math.ceil(pairs / PAIRS_PER_SENDER)))
 
 
-def co_listed_groups(adjacency: DataFrame, both: bool = False) -> DataFrame:
+def co_listed_groups(adjacency: DataFrame, both: bool = False, pairs: float = 0) -> DataFrame:
     """``(a, others, owner)``: each friend of a line with the friends of it that sort before them.
 
     Every two positions of one friend list are in one group exactly once; a repeated friend has itself among
@@ -91,14 +91,30 @@ def co_listed_groups(adjacency: DataFrame, both: bool = False) -> DataFrame:
         return F.slice("friends", F.col(number) * LINE_BLOCK + 1, F.lit(LINE_BLOCK))
 
     blocks = spread_lines(cut.select(
-        "owner", block("_b").alias("others"), block("_c").alias("_names"), (F.col("_b") == F.col("_c")).alias("_own")))
-    named = blocks.select("owner", "others", "_own", F.posexplode("_names").alias("_i", "a"))
+        "owner", block("_b").alias("others"), F.when(F.col("_b") != F.col("_c"), block("_c")).alias("_names")), pairs)
+    named = blocks.select("owner", "others", F.isnull("_names").alias("_own"), F.posexplode(
+        F.coalesce("_names", "others")).alias("_i", "a"))
     if both:
         return named.select("a", "others", "owner")
     before = F.when(F.col("_own"), F.slice("others", F.lit(1), F.col("_i"))).otherwise(F.col("others"))
     return named.filter(~F.col("_own") | (F.col("_i") > 0)).select("a", before.alias("others"), "owner")
 
 
+def direct_groups(adjacency: DataFrame, both: bool = False, pairs: float = 0) -> DataFrame:
+    """``(a, others)``: the direct pairs, those of an owner in one row for each line.
+
+    The others sort before ``a`` or are equal to it. With ``both``, each pair comes from both sides.
+    """
+    lines = spread_lines(adjacency.select("owner", "friends"), pairs)
+    before, after = F.col("friends"), F.col("friends")
+    if not both:
+        before = F.filter("friends", lambda friend: friend <= F.col("owner"))
+        after = F.filter("friends", lambda friend: friend > F.col("owner"))
+    of_owner = F.array(F.struct(F.col("owner").alias("a"), before.alias("others")))
+    of_friends = F.transform(after, lambda friend: F.struct(friend.alias("a"), F.array("owner").alias("others")))
+    return lines.select(F.inline(F.concat(of_owner, of_friends)))
+
+
 def gathered_pairs(adjacency: DataFrame, direct: bool = True, both: bool = False) -> DataFrame:
     """``(first, a, b, owner, listed)``: co-listed pairs and, with ``direct``, direct ones, which have ``listed = 1``.
 
@@ -110,15 +126,12 @@ def gathered_pairs(adjacency: DataFrame, direct: bool = True, both: bool = False
     repeat its friends and often lie side by side, where they compress well. There is a task for every
     ``PAIRS_PER_TASK`` pairs.
     """
-    groups = co_listed_groups(adjacency, both).withColumn("listed", F.lit(0))
-    if direct:
-        sides = [(F.col("owner"), F.col("friend")), (F.col("friend"), F.col("owner"))]
-        for a, b in sides if both else [unordered_pair(*sides[0])]:
-            groups = groups.unionByName(listings(adjacency).select(
-                a.alias("a"), F.array(b).alias("others"), F.lit(None).cast("string").alias("owner"),
-                F.lit(1).alias("listed")))
     n = F.size("friends").cast("double")
     pairs = adjacency.agg(F.sum(n * (n + 1) / (1 if both else 2))).first()[0] or 0
+    groups = co_listed_groups(adjacency, both, pairs).withColumn("listed", F.lit(0))
+    if direct:
+        groups = groups.unionByName(direct_groups(adjacency, both, pairs).select(
+            "a", "others", F.lit(None).cast("string").alias("owner"), F.lit(1).alias("listed")))
     tasks = max(int(adjacency.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(pairs / PAIRS_PER_TASK))
     first = F.concat(F.substring_index("a", "-", 1), F.lit("-"))
     gathered = groups.withColumn("first", first).repartitionByRange(tasks, "first").select(

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
+from linecraft.operators import graph
 from linecraft.plans import friends, readings, words
+from tests.builders import file_rows, write_tables
 
 
 def plan(df) -> str:
@@ -57,6 +61,16 @@ def test_co_listed_pairs_are_not_moved(spark, tables, query):
     assert "explode(others" in above
 
 
+@pytest.mark.parametrize("query", [
+    friends.co_listing_counts, friends.friend_suggestions, friends.friend_suggestions_top_n, friends.suggestion_backtest])
+def test_more_pairs_are_sent_by_more_tasks(spark, monkeypatch, query):
+    line = " ".join(f"p{i}" for i in range(101))
+    tables = write_tables(spark, friend_lines=file_rows("g/a.txt", [line]))
+    monkeypatch.setattr(graph, "PAIRS_PER_SENDER", 100, raising=False)
+    senders = re.findall(r"RoundRobinPartitioning\((\d+)\)", plan(query(spark, tables)))
+    assert senders and min(map(int, senders)) >= 50
+
+
 def test_neighbour_pairs_are_not_moved(spark, tables):
     above = plan(friends.suggest_friends_distinct(spark, tables)).split("Exchange")[0]
     assert "explode(others" in above
